@@ -1,0 +1,45 @@
+"""Laying out training rows for MLlib's tree learners."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabreg.errors import SchemaError
+from tabreg.operators.encoding import Encoding
+from tabreg.sources.storage import cached, shared_folder
+
+_MIN_ROWS_PER_TASK = 12_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+
+def partitions_for(spark: SparkSession, n_rows: int, fits_at_once: int = 1) -> int:
+    """How many partitions a tree fit on ``n_rows`` should have.
+
+    Every partition sends a histogram per tree node through a shuffle, so partitions beyond those
+    that keep the cores busy, and the tasks of moderate size, only add work.
+    """
+    cores = math.ceil(spark.sparkContext.defaultParallelism / fits_at_once)
+    return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
+@contextmanager
+def tree_input(indexed: DataFrame, encoding: Encoding, n_rows: int, partitions: int) -> Iterator[DataFrame]:
+    """Cache ``indexed`` rows with their ``features``, placed and ordered by their content alone.
+
+    MLlib samples by position, so a fixed layout makes fits repeatable, also where a lost
+    partition is computed again. Similar rows end up adjacent, which speeds up their walk down a tree.
+    """
+    if not encoding.slots:
+        raise SchemaError("trees need a numeric predictor, or a categorical one with two levels")
+    shared_folder(indexed.sparkSession)
+    content = [*encoding.index_columns, *encoding.number_columns, "label"]
+    table = encoding.assemble(indexed.drop("status").repartition(partitions, *content).sortWithinPartitions(*content))
+    if n_rows == 1:
+        # MLlib refuses slots marked as having two categories when it has fewer rows than that.
+        table = table.withMetadata("features", {"ml_attr": {"num_attrs": len(encoding.slots)}})
+    with cached(table):
+        yield table
