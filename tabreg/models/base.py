@@ -22,7 +22,7 @@ class Model(ABC):
     encoding: Encoding
 
     def score(self, rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-        """``keep``, ``status`` and ``prediction`` for each row of a table or stream, without a shuffle.
+        """``keep``, ``status`` and ``prediction`` for each row of a table or stream.
 
         The prediction is null unless the status, which ``Encoding.index`` explains, is ``scored``.
         """

@@ -6,6 +6,7 @@ of them to any of the table's parts.
 
 from __future__ import annotations
 
+import math
 import operator
 from abc import ABC, abstractmethod
 from collections import Counter
@@ -134,10 +135,14 @@ class IterativeFitter(LinearFitter):
         label = as_number(self._roles.target).alias("label")
         if not used.slots:
             return [], train.agg(F.avg(label)).first()[0] if penalty.fit_intercept else 0.0
+        # MLlib's iterative solver scales by sample standard deviations, and ``Penalty`` by population ones.
+        ratio = math.sqrt(1 - 1 / self.count(parts)) or 1.0
+        lasso = penalty.lasso * (ratio if penalty.standardize else 1)
+        ridge = penalty.ridge * (ratio if penalty.standardize else 1 / ratio)
         fitted = LinearRegression(
             solver="l-bfgs",
-            regParam=penalty.reg_param,
-            elasticNetParam=penalty.elastic_net,
+            regParam=lasso + ridge,
+            elasticNetParam=lasso / (lasso + ridge) if lasso else 0.0,
             standardization=penalty.standardize,
             fitIntercept=penalty.fit_intercept,
             maxIter=penalty.max_iter,

@@ -10,6 +10,7 @@ from tabreg.config import Settings
 from tabreg.models.moments import Moments
 
 _TOLERANCE = 1e-10
+_DAMPING = 1e-11
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,16 @@ class Penalty:
     fit_intercept: bool = True
     max_iter: int = 100
 
+    @property
+    def lasso(self) -> float:
+        """The strength of the L1 share."""
+        return self.reg_param * self.elastic_net
+
+    @property
+    def ridge(self) -> float:
+        """The strength of the L2 share."""
+        return self.reg_param * (1 - self.elastic_net)
+
     @classmethod
     def linear(cls, settings: Settings = Settings()) -> Penalty:
         """The penalty of the elastic-net linear model."""
@@ -46,10 +57,9 @@ def minimise(moments: Moments, label: int, features: list[int], penalty: Penalty
     """
     mean, varies = moments.mean, moments.varies
     deviation = np.sqrt(np.maximum(moments.scatter.diagonal(), 0) / moments.n)
-    ridge = penalty.reg_param * (1 - penalty.elastic_net)
     weights = np.zeros(len(mean))
     free = [term for term in features if varies[term]]
-    if not varies[label] and (penalty.fit_intercept or ridge):
+    if not varies[label] and (penalty.fit_intercept or penalty.ridge):
         return weights[features], float(moments.low[label]) if penalty.fit_intercept else 0.0
 
     # Solving for weights per standard deviation keeps the system well scaled, whatever the units.
@@ -57,10 +67,10 @@ def minimise(moments: Moments, label: int, features: list[int], penalty: Penalty
     scale = deviation[free]
     cost = np.ones(len(free)) if penalty.standardize else 1 / scale
     curvature = products[np.ix_(free, free)] / np.outer(scale, scale)
-    if ridge:
-        curvature += np.diag(ridge / deviation[label] * cost**2)
+    if penalty.ridge:
+        curvature += np.diag(penalty.ridge / deviation[label] * cost**2)
     pull = products[free, label] / scale
-    lasso = penalty.reg_param * penalty.elastic_net * cost
+    lasso = penalty.lasso * cost
     solution = _descend(curvature, pull, lasso, penalty.max_iter) if lasso.any() else solve(curvature, pull)
     weights[free] = solution / scale
     return weights[features], float(mean[label] - weights @ mean) if penalty.fit_intercept else 0.0
@@ -95,11 +105,17 @@ def _descend(curvature: np.ndarray, pull: np.ndarray, lasso: np.ndarray, max_ite
 
 
 def _best_with_signs(curvature: np.ndarray, pull: np.ndarray, lasso: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Walk from ``start`` towards the optimum for its signs, dropping each weight that reaches 0."""
+    """Walk from ``start`` towards the optimum for its signs, dropping each weight that reaches 0.
+
+    Collinear features may have no such optimum. Damping then turns the step into a long one in
+    the direction that only saves penalty, which ends when one of them is dropped.
+    """
     weights = start.copy()
     while (active := np.flatnonzero(weights)).size:
         current, signs = weights[active], np.sign(weights[active])
-        goal = solve(curvature[np.ix_(active, active)], pull[active] - lasso[active] * signs)
+        block = curvature[np.ix_(active, active)]
+        downhill = pull[active] - lasso[active] * signs - block @ current
+        goal = current + np.linalg.solve(block + np.diag(_DAMPING * block.diagonal()), downhill)
         crossing = np.flatnonzero(goal * signs < 0)
         if not crossing.size:
             weights[active] = goal

@@ -1,18 +1,16 @@
-"""Laying out training rows for MLlib's tree learners."""
+"""Laying out rows for MLlib's tree learners."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.errors import SchemaError
 from tabreg.operators.encoding import Encoding
-from tabreg.sources.storage import cached, shared_folder
+from tabreg.sources.storage import pin
 
-_MIN_ROWS_PER_TASK = 12_000
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -26,20 +24,22 @@ def partitions_for(spark: SparkSession, n_rows: int, fits_at_once: int = 1) -> i
     return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
-@contextmanager
-def tree_input(indexed: DataFrame, encoding: Encoding, n_rows: int, partitions: int) -> Iterator[DataFrame]:
-    """Cache ``indexed`` rows with their ``features``, placed and ordered by their content alone.
+def mark_slots(table: DataFrame, n_slots: int, binary: list[int]) -> DataFrame:
+    """Tell MLlib to treat only the slots in ``binary`` as categories, and all others as numbers."""
+    attributes = {"num_attrs": n_slots, "attrs": {"binary": [{"idx": slot} for slot in binary]}}
+    return table.withMetadata("features", {"ml_attr": attributes if binary else {"num_attrs": n_slots}})
 
-    MLlib samples by position, so a fixed layout makes fits repeatable, also where a lost
-    partition is computed again. Similar rows end up adjacent, which speeds up their walk down a tree.
+
+def tree_input(indexed: DataFrame, encoding: Encoding, n_rows: int, partitions: int) -> DataFrame:
+    """Store ``indexed`` rows with their ``features``, placed and ordered by their content alone.
+
+    MLlib samples by position, so a fixed layout makes fits repeatable. Similar rows end up
+    adjacent, which speeds up their walk down a tree. Storing the rows also keeps the query that
+    made them out of the thousands of tasks that follow.
     """
     if not encoding.slots:
         raise SchemaError("trees need a numeric predictor, or a categorical one with two levels")
-    shared_folder(indexed.sparkSession)
     content = [*encoding.index_columns, *encoding.number_columns, "label"]
     table = encoding.assemble(indexed.drop("status").repartition(partitions, *content).sortWithinPartitions(*content))
-    if n_rows == 1:
-        # MLlib refuses slots marked as having two categories when it has fewer rows than that.
-        table = table.withMetadata("features", {"ml_attr": {"num_attrs": len(encoding.slots)}})
-    with cached(table):
-        yield table
+    # MLlib refuses slots with two categories when it has fewer rows than that.
+    return pin(table if n_rows > 1 else mark_slots(table, len(encoding.slots), []))

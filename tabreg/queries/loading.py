@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from tabreg.operators.profiling import content_summary
 from tabreg.operators.roles import assign_roles, describe_roles
 from tabreg.queries.tables import (
-    BILLING_EXPORT_SCHEMA,
+    BILLING_DECLARED_SCHEMA,
+    BILLING_IMPORT_SCHEMA,
     CATEGORIES,
     ID,
     NUMBERS,
@@ -34,7 +35,7 @@ def csv_files(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the billing system's CSV files into one table, a row per data line, inferring the types."""
-    expected = StructType.fromDDL(BILLING_EXPORT_SCHEMA.lower())
+    expected = StructType.fromDDL(BILLING_IMPORT_SCHEMA)
     return load_expected(spark, csv_files(spark, data_dir, "billing_csv"), expected)
 
 
@@ -47,7 +48,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_declared_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the billing lines that fit their declared types, and return the quarantined others."""
     output = output or standing_folder(spark, "declared-load", data_dir)
-    return load_declared(read(spark, data_dir, "billing_csv"), StructType.fromDDL(BILLING_EXPORT_SCHEMA), output).rejected
+    declared = StructType.fromDDL(BILLING_DECLARED_SCHEMA)
+    return load_declared(read(spark, data_dir, "billing_csv"), declared, output).rejected
 
 
 def format_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tabreg.queries.evaluation import ESTIMATES_AS_SCORES, SCORED_ESTIMATES_SQL
 from tabreg.queries.loading import csv_files
 from tabreg.queries.profiling import SUMMARY_OF_STACKED_SQL
 from tabreg.queries.tables import (
-    BILLING_EXPORT_SCHEMA,
+    BILLING_IMPORT_SCHEMA,
     ESTIMATE_SCHEMA,
     FEED_SCHEMA,
     FILLED_MESSAGES_SQL,
@@ -52,7 +52,7 @@ def _destination(spark: SparkSession, folder: str | None) -> Destination:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pick up the billing system's CSV files as they land, and keep one clean table across all of them."""
-    exports = watch_files(spark, csv_files(spark, data_dir, "billing_csv"), BILLING_EXPORT_SCHEMA.lower(), "csv")
+    exports = watch_files(spark, csv_files(spark, data_dir, "billing_csv"), BILLING_IMPORT_SCHEMA, "csv")
     return keep_clean_table(exports, _destination(spark, folder)).finish()
 
 

@@ -25,7 +25,8 @@ _PREDICTOR_SCHEMA = (
     "device string, support_calls int, voice_minutes double, data_gb double, roaming_mb double, discount_pct double"
 )
 SUBSCRIBER_SCHEMA = f"id bigint, {_PREDICTOR_SCHEMA}, avgbill double"
-BILLING_EXPORT_SCHEMA = f"id bigint, {_PREDICTOR_SCHEMA}, rating string, AvgBill double"
+BILLING_IMPORT_SCHEMA = f"id bigint, {_PREDICTOR_SCHEMA}, rating string, avgbill double"
+BILLING_DECLARED_SCHEMA = f"id bigint, {_PREDICTOR_SCHEMA}, rating int, AvgBill double"
 OBSERVATION_SCHEMA = f"billed_at timestamp_ntz, account_id bigint, cell_site string, {SUBSCRIBER_SCHEMA}"
 FEED_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {OBSERVATION_SCHEMA}"
 ESTIMATE_SCHEMA = "id bigint, estimator string, made_at timestamp_ntz, estimate double, avgbill double"

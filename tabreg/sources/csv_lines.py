@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
+from tabreg.sources.files import WHOLE_NUMBER
 from tabreg.sources.snapshots import SnapshotStore
 from tabreg.sources.storage import cached
 
 LINES_PER_FILE = 250_000
 
 # Spark's casts trim white space and accept suffixes such as '1d'; a declared load does not.
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _REAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 
@@ -55,7 +55,7 @@ def _parse_strictly(text: Column, field: StructField) -> Column:
     """``text`` as the field's type, or null if it isn't written as one."""
     value = text.try_cast(field.dataType)
     if isinstance(field.dataType, IntegralType):
-        return F.when(text.rlike(_WHOLE_NUMBER), value)
+        return F.when(text.rlike(WHOLE_NUMBER), value)
     if isinstance(field.dataType, FractionalType):
         return F.when(text.rlike(_REAL_NUMBER), value)
     return value

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from tabreg.errors import SchemaError
 from tabreg.functions.columns import column
 from tabreg.sources.filesystem import read_document, write_document
 
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_DATED = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _DESCRIPTION = "_table.json"
 
 READ_OPTIONS = {"csv": {"header": "true"}}
@@ -39,7 +42,36 @@ def load_table(
         schema = schema or StructType.fromJson(description["schema"])
         options = {**description["options"], **options}
     reader = spark.read.format(source_format).options(**{**READ_OPTIONS.get(source_format.lower(), {}), **options})
-    return (reader.schema(schema) if schema else reader.option("inferSchema", "true")).load(path)
+    if schema is None and source_format.lower() == "csv":
+        schema = _infer_csv_schema(reader, path)
+    return reader.load(path, schema=schema)
+
+
+def _infer_csv_schema(reader: DataFrameReader, path: str) -> StructType:
+    """Spark's inferred schema, with its decimal and timestamp columns checked against their text.
+
+    Spark takes '12:30' and '2024-03' for timestamps, and even '2024' if a timestamp came before
+    it. It takes '1.5E1' for a whole number, and pads decimals to the width of a bigint.
+    """
+    inferred = reader.option("inferSchema", "true").load(path).schema
+    doubtful = [field for field in inferred if isinstance(field.dataType, (DecimalType, TimestampType))]
+    if not doubtful:
+        return inferred
+    checks = [
+        F.struct(
+            F.bool_and(column(field.name).rlike(WHOLE_NUMBER if isinstance(field.dataType, DecimalType) else _DATED)),
+            F.max(F.length(F.ltrim(column(field.name), F.lit("+-0")))),
+        )
+        for field in doubtful
+    ]
+    texts = reader.load(path, schema=StructType([StructField(name, StringType()) for name in inferred.names]))
+    types = {field.name: field.dataType for field in inferred}
+    for field, (confirmed, digits) in zip(doubtful, texts.agg(*checks).first()):
+        if isinstance(field.dataType, DecimalType):
+            types[field.name] = DecimalType(digits, 0) if confirmed else DoubleType()
+        elif not confirmed:
+            types[field.name] = StringType()
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 def load_expected(spark: SparkSession, path: str, expected: StructType) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.brute_force import PERCENTS, is_missing
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -50,3 +57,40 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         expected = database.sql(sql)
         assert actual.columns == expected.columns
         assert_rows(actual, expected.fetchall())
+
+
+def assert_records(actual: DataFrame, expected: Iterable[dict], tolerance: float = 1e-7) -> None:
+    """Like ``assert_rows``, taking the columns of ``actual`` from each dictionary."""
+    assert_rows(actual, [[record[name] for name in actual.columns] for record in expected], tolerance)
+
+
+def assert_ranks_within(quantiles: DataFrame, rows: Sequence[dict], columns: Sequence[str], rank_error: float) -> None:
+    """Assert that each estimated percentile is a value of its column at nearly the right rank."""
+    estimates = sorted(quantiles.collect())
+    assert [(row.column_name, row.pct) for row in estimates] == list(itertools.product(sorted(columns), PERCENTS))
+    for name, percent, n_values, quantile in estimates:
+        values = sorted(row[name] for row in rows if not is_missing(row[name]))
+        first, last = bisect_left(values, quantile) + 1, bisect_right(values, quantile)
+        slack = math.ceil(rank_error * len(values))
+        assert n_values == len(values)
+        assert first <= last
+        assert first - slack <= math.ceil(percent * len(values) / 100) <= last + slack
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that ``action`` starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def plan_of(table: DataFrame) -> str:
+    """The text of a table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
