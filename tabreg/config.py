@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 # Each rule accepts a Python value as well as a Spark column, so that a single ``Settings``
@@ -47,6 +48,8 @@ class Settings:
         elastic_net: L1 share of the elastic net's penalty.
         reg_param: Strength of the penalty of the two linear models.
         split_mode: ``keyed`` keeps all rows of an id together; ``random`` draws row by row.
+        bootstrap_units: The forest resamples up to this many training rows one by one. Of more, it
+            resamples blocks of rows that no tree can tell apart, each at most the rows over this number.
     """
 
     train_split: float = 0.8
@@ -60,11 +63,12 @@ class Settings:
     elastic_net: float = 0.8
     reg_param: float = 0.4
     split_mode: str = "keyed"
+    bootstrap_units: int = 200_000
 
     def __post_init__(self) -> None:
         require_choice("split_mode", self.split_mode, SPLIT_MODES)
         faults = []
-        for name, in_range in SETTING_RULES.items():
+        for name, in_range in {**SETTING_RULES, "bootstrap_units": lambda units: units >= 1}.items():
             value = getattr(self, name)
             if value is None or not math.isfinite(value) or not in_range(value):
                 faults.append(f"{name}={value!r}")
@@ -87,6 +91,9 @@ class RunConfig:
         predictors: Columns to predict from; all usable ones when ``None``.
         exclude: Columns never to predict from.
         categorical: Columns to treat as categories although they are not strings.
+        source_schema: Column names and types such as ``id bigint, bill double``. Without them, CSV
+            and JSON sources are read an extra time to infer them.
+        source_options: Options for Spark's reader, such as ``{"sep": ";"}``.
     """
 
     source_path: str
@@ -99,6 +106,8 @@ class RunConfig:
     predictors: tuple[str, ...] | None = None
     exclude: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
+    source_schema: str | None = None
+    source_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_choice("label_mode", self.label_mode, LABEL_MODES)

@@ -61,7 +61,9 @@ class LinearModel(Model):
     def lookup_tables(self) -> tuple[list[list[float]], list[float]]:
         """The weights by categorical column and level number, and by continuous column."""
         weight = dict(zip(self.encoding.slots, self.weights))
-        by_level = [[weight.get((name, level), 0.0) for level in levels] for name, levels in self.encoding.levels.items()]
+        by_level = [
+            [weight.get((name, level), 0.0) for level in levels] for name, levels in self.encoding.levels.items()
+        ]
         return by_level, [weight[name, None] for name in self.encoding.continuous]
 
     def _predict(self, indexed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tabreg.operators.encoding import MISSING, SCORED, UNSEEN
 from tabreg.operators.levels import look_up
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import TRAIN, Samples
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,9 @@ class ManyLevelModel:
         return joined.selectExpr("kept.*", status, "prediction + weight AS prediction")
 
 
-def fit_many_levels(samples: Samples, roles: Roles, column: str, reg_param: float = Settings.reg_param) -> ManyLevelModel:
+def fit_many_levels(
+    samples: Samples, roles: Roles, column: str, reg_param: float = Settings.reg_param
+) -> ManyLevelModel:
     """Fit the generalized linear model, with an intercept, where ``column`` has very many levels."""
     holdout = Holdout(samples, replace(roles, categorical=tuple(name for name in roles.categorical if name != column)))
     holdout.require_training_rows()
@@ -69,7 +71,7 @@ def fit_many_levels(samples: Samples, roles: Roles, column: str, reg_param: floa
     moments = holdout.fitter.moments[TRAIN_PART].over(indicators)
     label = len(roles.continuous)
 
-    levels = pin(_sum_by_level(holdout, column, moments))
+    levels = checkpointed(_sum_by_level(holdout, column, moments))
     sums = ["n_train", *(f"sum_{term}" for term in range(len(moments.sums)))]
     n_levels, rarest = levels.agg(F.count("*"), F.expr("max(struct(-n_rows, column_value)).column_value")).first()
     if not moments.varies[label]:

@@ -12,21 +12,19 @@ alone would be over a thousand expressions.
 from __future__ import annotations
 
 import pickle
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.functions.batches import in_chunks, ship_with_tasks
 from tabreg.functions.columns import as_level, as_number
 
-# Tasks receive this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MAX_CELLS = 2**22
 _MERGERS = 16
@@ -147,11 +145,12 @@ def _summarize_block(numbers: np.ndarray, codes: list[np.ndarray], levels: list[
 def _summarize_batches(
     batches: Iterable[pa.RecordBatch], n_parts: int, n_numbers: int, categories: list[str]
 ) -> Iterator[tuple[int, Moments] | None]:
-    for batch in batches:
+    for batch in in_chunks(batches):
         numbers = np.array([values.to_numpy() for values in batch.columns[n_parts : n_parts + n_numbers]])
         coded = [values.dictionary_encode() for values in batch.columns[n_parts + n_numbers :]]
         if (n_numbers + sum(len(values.dictionary) for values in coded)) ** 2 > MAX_CELLS:
             yield None
+            return
         codes = [values.indices.to_numpy().astype(np.intp) for values in coded]
         levels = [[(name, level) for level in values.dictionary.to_pylist()] for name, values in zip(categories, coded)]
         for membership in (values.to_numpy() for values in batch.columns[:n_parts]):

@@ -1,29 +1,33 @@
 """A separate generalized linear model for every group of a table.
 
-A group's rows are never brought together. Spark aggregates them into one row of means and
-covariances, combining before the shuffle, so a group with a third of all rows costs no more than
-one with three. The small systems are then solved a whole batch of groups at a time.
+A group's rows are never brought together. Each task condenses its share of them into a *summary*,
+summaries are shuffled and condensed again, and the small systems are solved a whole batch of
+groups at a time. A group with a third of all rows thus shuffles a few summaries per task.
+
+A summary holds the number of rows, one of the rows as ``anchor``, and their ``spread``: how far
+their means lie from the anchor, then their centred cross products. Measuring from a member is exact
+for a constant column and precise for a nearly constant one. A lone row has no spread and shuffles
+just its own values, where the buffers of SQL's ``covar_pop`` would be twenty times as large.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tabreg.config import Settings
-from tabreg.functions.columns import as_number, column, constant_array
+from tabreg.functions.batches import in_chunks, ship_with_tasks
+from tabreg.functions.columns import as_number, constant_array
+from tabreg.functions.validity import canonical
 from tabreg.models.linear import INTERCEPT
 
-# Tasks receive this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LEAST_RIDGE = 1e-10
 
@@ -36,45 +40,93 @@ def fit_glm_per_group(
     ``rows`` must be valid in the predictors and the target. A predictor that is constant within a
     group weighs 0 there, and so do all predictors of a group whose labels are equal.
     """
-    terms = [f"term_{position}" for position in range(len(predictors) + 1)]
-
-    def each(aggregate: str, name: str):
-        return F.expr(f"array({', '.join(aggregate.format(term) for term in terms)}) AS {name}")
-
-    pairs = [f"covar_pop({terms[first]}, {terms[second]})" for first, second in zip(*np.triu_indices(len(terms)))]
-    groups = rows.select(column(key), *map(as_number, [*predictors, target])).toDF("key", *terms).groupBy("key")
-    statistics = groups.agg(
-        F.count("*").alias("n_rows"),
-        each("if(min({0}) < max({0}), avg({0}), min({0}))", "means"),
-        each("min({0}) < max({0})", "varies"),
-        F.expr(f"array({', '.join(pairs)}) AS covariances"),
+    lone_rows = rows.select(
+        canonical(rows.schema[key]).alias("key"),
+        F.expr("1L AS n_rows"),
+        F.array(*map(as_number, [*predictors, target])).alias("anchor"),
+        F.expr("CAST(array() AS ARRAY<DOUBLE>) AS spread"),
     )
-    schema = StructType(statistics.schema.fields[:2]).add("weights", ArrayType(DoubleType()))
-    fitted = statistics.mapInArrow(partial(_solve_task, n_terms=len(terms), reg_param=reg_param), schema)
+    summaries = lone_rows.mapInArrow(_condense_task, lone_rows.schema).repartition("key").sortWithinPartitions("key")
+    schema = StructType(lone_rows.schema.fields[:2]).add("weights", ArrayType(DoubleType()))
+    fitted = summaries.mapInArrow(partial(_solve_task, reg_param=reg_param), schema)
     names = constant_array([*predictors, INTERCEPT], "string")
     return fitted.selectExpr("key", "n_rows", "posexplode(weights) AS (term, weight)").select(
         F.col("key").alias(key), names[F.col("term")].alias("column_name"), "n_rows", "weight"
     )
 
 
-def _solve_task(batches: Iterable[pa.RecordBatch], n_terms: int, reg_param: float) -> Iterator[pa.RecordBatch]:
-    first, second = np.triu_indices(n_terms)
+def _condense_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_condense, in_chunks(batches))
+
+
+def _solve_task(batches: Iterable[pa.RecordBatch], reg_param: float) -> Iterator[pa.RecordBatch]:
+    """Solve summaries that are sorted by key. The last group of a batch may go on in the next."""
+    unfinished = []
     for batch in batches:
-        means, varies, packed = (
-            batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            for name in ("means", "varies", "covariances")
-        )
-        covariances = np.empty((batch.num_rows, n_terms, n_terms))
-        covariances[:, first, second] = covariances[:, second, first] = packed
-        variances = packed[:, first == second]
-        # An infinite deviation turns a constant term's correlations, and then its weight, into 0.
-        deviations = np.sqrt(np.where(varies & (variances > 0), variances, np.inf))
-        feature_deviations, label_deviations = deviations[:, :-1], deviations[:, -1:]
-        correlations = covariances[:, :-1, :-1] / feature_deviations[:, :, None] / feature_deviations[:, None, :]
-        ridges = np.maximum(reg_param / label_deviations, _LEAST_RIDGE)[:, :, None] * np.eye(n_terms - 1)
-        pulls = covariances[:, :-1, -1] / feature_deviations * varies[:, -1:]
-        weights = np.linalg.solve(correlations + ridges, pulls[:, :, None])[:, :, 0] / feature_deviations + 0.0
-        intercepts = means[:, -1] - (weights * means[:, :-1]).sum(axis=1)
-        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * n_terms
-        solutions = pa.ListArray.from_arrays(offsets, np.column_stack([weights, intercepts]).ravel())
-        yield batch.select(["key", "n_rows"]).append_column("weights", solutions)
+        groups = _condense(pa.concat_batches([*unfinished, batch]))
+        unfinished = [groups[-1:]]
+        if groups.num_rows > 1:
+            yield _solve(groups[:-1], reg_param)
+    for groups in unfinished:
+        yield _solve(groups, reg_param)
+
+
+def _unpack(summaries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, anchors and shifts of the means, and the upper triangles of cross products of those that have any."""
+    n_rows = summaries["n_rows"].to_numpy()
+    anchors = summaries["anchor"].flatten().to_numpy().reshape(len(n_rows), -1)
+    n_terms = anchors.shape[1]
+    spreads = summaries["spread"].flatten().to_numpy().reshape(-1, n_terms + n_terms * (n_terms + 1) // 2)
+    shifts = np.zeros_like(anchors)
+    shifts[n_rows > 1] = spreads[:, :n_terms]
+    return n_rows, anchors, shifts, spreads[:, n_terms:]
+
+
+def _lists(matrix: np.ndarray, filled: np.ndarray) -> pa.ListArray:
+    """Each row of ``matrix`` as a list, which is empty unless the row is ``filled``."""
+    offsets = np.concatenate([[0], np.cumsum(filled) * matrix.shape[1]]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix[filled].ravel())
+
+
+def _condense(summaries: pa.RecordBatch) -> pa.RecordBatch:
+    """One summary per key, in the order in which the keys first appear."""
+    keys = summaries["key"].dictionary_encode(null_encoding="encode")
+    group = keys.indices.to_numpy().astype(np.intp)
+    n_rows, anchors, shifts, scatters = _unpack(summaries)
+    total = np.bincount(group, n_rows)
+    anchor = np.empty((len(total), anchors.shape[1]))
+    anchor[group] = anchors
+
+    distances = anchors - anchor[group] + shifts
+    shift = np.column_stack([np.bincount(group, n_rows * distance) / total for distance in distances.T])
+    gaps = np.ascontiguousarray((distances - shift[group]).T) * np.sqrt(n_rows)
+    scatter = np.column_stack([np.bincount(group, gaps[i] * gaps[j]) for i, j in zip(*np.triu_indices(len(gaps)))])
+    np.add.at(scatter, group[n_rows > 1], scatters)
+
+    spread = _lists(np.hstack([shift, scatter]), total > 1)
+    columns = [keys.dictionary, total.astype(np.int64), _lists(anchor, total > 0), spread]
+    return pa.record_batch(columns, schema=summaries.schema)
+
+
+def _solve(groups: pa.RecordBatch, reg_param: float) -> pa.RecordBatch:
+    """Each group's ``weights``, the intercept last, from its one summary. The last term is the label."""
+    n_rows, anchors, shifts, scatters = _unpack(groups)
+    means = anchors + shifts
+    n_groups, n_terms = means.shape
+    first, second = np.triu_indices(n_terms)
+    packed = np.zeros((n_groups, len(first)))
+    packed[n_rows > 1] = scatters / n_rows[n_rows > 1, None]
+    covariances = np.empty((n_groups, n_terms, n_terms))
+    covariances[:, first, second] = covariances[:, second, first] = packed
+
+    # An infinite deviation turns a constant term's correlations, and then its weight, into 0.
+    variances = packed[:, first == second]
+    deviations = np.sqrt(np.where(variances > 0, variances, np.inf))
+    feature_deviations, label_deviations = deviations[:, :-1], deviations[:, -1:]
+    correlations = covariances[:, :-1, :-1] / feature_deviations[:, :, None] / feature_deviations[:, None, :]
+    ridges = np.maximum(reg_param / label_deviations, _LEAST_RIDGE)[:, :, None] * np.eye(n_terms - 1)
+    pulls = covariances[:, :-1, -1] / feature_deviations
+    weights = np.linalg.solve(correlations + ridges, pulls[:, :, None])[:, :, 0] / feature_deviations + 0.0
+    intercepts = means[:, -1] - (weights * means[:, :-1]).sum(axis=1)
+    solutions = _lists(np.column_stack([weights, intercepts]), n_rows > 0)
+    return groups.select(["key", "n_rows"]).append_column("weights", solutions)

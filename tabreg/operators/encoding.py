@@ -80,27 +80,17 @@ class Encoding:
         need no special cases. Nothing is shuffled, and streams are accepted.
         """
         complete = all_valid(rows, [find_column(rows.schema, name) for name in self.predictors])
-        finite = "CAST(if(abs(CAST({0} AS DOUBLE)) < double('inf'), CAST({0} AS DOUBLE), 0) AS DOUBLE) AS {1}"
         table = rows.select(
             *keep,
-            complete.alias("status"),
+            complete.alias("_complete"),
             *[as_level(name).alias(index) for name, index in zip(self.levels, self.index_columns)],
-            *[F.expr(finite.format(quoted(name), number)) for name, number in zip(self.continuous, self.number_columns)],
+            *[_finite_or_zero(name).alias(number) for name, number in zip(self.continuous, self.number_columns)],
         )
-        positions = {}
-        for index, levels in zip(self.index_columns, self.levels.values()):
-            if len(levels) <= _MAX_INLINE_LEVELS:
-                positions[index] = F.array_position(constant_array(levels, "string"), F.col(index))
-            else:
-                # A vocabulary is measured against MAX_VOCABULARY_BYTES when it is fitted.
-                known = small_table(rows.sparkSession, enumerate(levels, start=1), f"_at{index} bigint, {index} string")
-                table = table.join(F.broadcast(known), index, "left")
-                positions[index] = F.col(f"_at{index}")
-        all_known = " AND ".join(f"{index} > 0" for index in positions) or "true"
-        status = f"CASE WHEN NOT status THEN '{MISSING}' WHEN {all_known} THEN '{SCORED}' ELSE '{UNSEEN}' END"
-        indexes = {index: F.expr(f"CAST(greatest({index} - 1, 0) AS INT)") for index in positions}
-        located = table.withColumns(positions) if positions else table
-        return located.withColumns({"status": F.expr(status), **indexes}).drop(*[f"_at{index}" for index in positions])
+        located = _locate_levels(table, dict(zip(self.index_columns, self.levels.values())))
+        all_known = " AND ".join(f"{index} > 0" for index in self.index_columns) or "true"
+        status = f"CASE WHEN NOT _complete THEN '{MISSING}' WHEN {all_known} THEN '{SCORED}' ELSE '{UNSEEN}' END"
+        indexes = {index: F.expr(f"CAST(greatest({index} - 1, 0) AS INT)") for index in self.index_columns}
+        return located.withColumns({"status": F.expr(status), **indexes}).drop("_complete")
 
     def assemble(self, indexed: DataFrame) -> DataFrame:
         """Replace the columns that ``index`` made by one MLlib vector called ``features``."""
@@ -119,60 +109,47 @@ class Encoding:
         return assembler.transform(indexed).drop(*self.index_columns, *blocks, *self.number_columns)
 
 
-def _gather_counts(counts: DataFrame) -> dict[tuple[str, str], int]:
-    """The result of ``count_levels`` as a dictionary, once it is known to be small enough."""
-    with cached(counts):
+def _finite_or_zero(name: str) -> Column:
+    number = f"CAST({quoted(name)} AS DOUBLE)"
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, 0)")
+
+
+def _locate_levels(table: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace each column's text by its place in the column's vocabulary: from 1, and 0 or null if absent."""
+    places = {}
+    for name, levels in vocabularies.items():
+        if len(levels) <= _MAX_INLINE_LEVELS:
+            places[name] = F.array_position(constant_array(levels, "string"), F.col(name))
+        else:
+            # A vocabulary is measured against MAX_VOCABULARY_BYTES when it is fitted.
+            known = small_table(table.sparkSession, enumerate(levels, start=1), f"_place bigint, {name} string")
+            table = table.join(F.broadcast(known), name, "left").drop(name).withColumnRenamed("_place", name)
+    return table.withColumns(places) if places else table
+
+
+def fit_encoding(rows: DataFrame, roles: Roles) -> Encoding:
+    """Count the levels of all categorical predictors in one pass and lay out the vector.
+
+    An encoding travels with every model, so its size is measured before it is gathered. Levels
+    beyond ``MAX_VOCABULARY_BYTES`` are for ``encode_rows`` and ``fit_many_levels``.
+    """
+    with cached(count_levels(rows, roles.categorical)) as counts:
         weight = F.sum(F.octet_length("column_value") + _LEVEL_BYTES)
         sizes = Counter(dict(counts.groupBy("column_name").agg(weight).collect()))
         if sizes.total() > MAX_VOCABULARY_BYTES:
             raise TooManyLevelsError(
-                f"the column {sizes.most_common(1)[0][0]!r} has too many levels for a feature vector; "
+                f"the column {sizes.most_common(1)[0][0]!r} has too many levels for a model to carry; "
                 "exclude it, or model it with fit_many_levels"
             )
         names, levels, n_rows = counts.select(*LEVEL, "n_rows").toArrow().to_pydict().values()
-    return dict(zip(zip(names, levels), n_rows))
+    return Encoding.from_counts(roles, dict(zip(zip(names, levels), n_rows)))
 
 
-def fit_encoding(rows: DataFrame, roles: Roles) -> Encoding:
-    """Count the levels of all categorical predictors in one pass and lay out the vector."""
-    return Encoding.from_counts(roles, _gather_counts(count_levels(rows, roles.categorical)))
+def label_column(roles: Roles) -> Column:
+    """The target as the double column ``label``."""
+    return as_number(roles.target).alias("label")
 
 
 def id_and_label(roles: Roles) -> list[Column]:
     """The columns ``id`` and ``label`` with which model tables and scored tables begin."""
-    return [column(roles.id).alias("id"), as_number(roles.target).alias("label")]
-
-
-def model_table(rows: DataFrame, roles: Roles, encoding: Encoding) -> DataFrame:
-    """``id``, ``label`` and ``features`` for each row. Reading it fails on a row that can't be encoded."""
-    indexed = encoding.index(rows, id_and_label(roles))
-    complaint = F.concat_ws(" ", F.lit("cannot encode a row with"), "status", F.lit("values; its id is"), "id")
-    encodable = F.assert_true(F.col("status") == SCORED, complaint).isNull()
-    return encoding.assemble(indexed.where(encodable)).select("id", "label", "features")
-
-
-def list_features(table: DataFrame) -> DataFrame:
-    """A model table as plain rows, one per non-zero slot: ``n_slots``, ``slot`` and ``slot_value``.
-
-    Sparse vectors are read as they are stored, so the cost doesn't grow with their width.
-    """
-    others = [quoted(name) for name in table.columns if name != "features"]
-    unwrapped = table.select(*others, F.unwrap_udt("features").alias("_vector"))
-    entries = unwrapped.selectExpr("*", "posexplode(_vector.values) AS (_position, slot_value)")
-    return entries.where("slot_value != 0").selectExpr(
-        *others,
-        "coalesce(_vector.size, size(_vector.values)) AS n_slots",
-        "coalesce(_vector.indices[_position], _position) AS slot",
-        "slot_value",
-    )
-
-
-def feature_layout(rows: DataFrame, roles: Roles) -> DataFrame:
-    """What each ``slot`` of the vector stands for, and in how many rows it isn't 0, from one pass."""
-    marks = [f"if(CAST({quoted(name)} AS DOUBLE) != 0, '', NULL) AS {quoted(name)}" for name in roles.continuous]
-    counts = _gather_counts(count_levels(rows.selectExpr(*map(quoted, roles.categorical), *marks), roles.predictors))
-    non_zero = {(name, None): counts.pop((name, ""), 0) for name in roles.continuous}
-    slots = Encoding.from_counts(roles, counts).slots
-    non_zero.update(counts)
-    layout = [(number, *slot, non_zero[slot]) for number, slot in enumerate(slots)]
-    return small_table(rows.sparkSession, layout, "slot int, column_name string, column_value string, n_non_zero bigint")
+    return [column(roles.id).alias("id"), label_column(roles)]

@@ -15,7 +15,7 @@ from tabreg.operators.levels import LEVEL, look_up
 from tabreg.operators.profiling import DISTRIBUTION, cover_columns, profile_groups
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import Samples
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 NO_PREDICTOR = "(none)"
 
@@ -77,7 +77,7 @@ def level_mean_baseline(samples: Samples, roles: Roles) -> DataFrame:
     label = [as_number(roles.target).alias("label")]
     train, test = (stack(side, levels, "column_value", "string", label) for side in (samples.train, samples.test))
 
-    means = pin(train.groupBy(*LEVEL).agg(F.count("*").alias("n_rows"), F.avg("label").alias("level_mean")))
+    means = checkpointed(train.groupBy(*LEVEL).agg(F.count("*").alias("n_rows"), F.avg("label").alias("level_mean")))
     is_overall = F.col("column_name") == NO_PREDICTOR
     overall = means.where(is_overall).agg(F.max("level_mean")).first()[0]
     scored = look_up(test, means, LEVEL).withColumn("prediction", F.coalesce("level_mean", F.lit(overall)))

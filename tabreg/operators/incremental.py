@@ -4,13 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.errors import SchemaError
 from tabreg.functions.columns import column, small_table
 from tabreg.operators.profiling import merge_frequencies, profile_frequencies, value_frequencies
+from tabreg.sources.filesystem import list_names
 from tabreg.sources.snapshots import Snapshot, SnapshotStore
+from tabreg.sources.storage import new_folder
+
+_LOAD = "tabreg_load"
+
+
+def separate_loads(backlog: DataFrame, name: Column) -> dict[str, DataFrame]:
+    """Store each load of a ``backlog`` on its own, in one pass, so that reading one reads no other.
+
+    ``name`` gives each row the name of its load, which must be fit for a folder.
+    """
+    spark = backlog.sparkSession
+    folder = new_folder(spark, "loads")
+    backlog.withColumn(_LOAD, name).write.partitionBy(_LOAD).parquet(folder)
+    return {
+        entry.removeprefix(f"{_LOAD}="): spark.read.schema(backlog.schema).parquet(f"{folder}/{entry}")
+        for entry in list_names(spark, folder)
+        if entry.startswith(_LOAD)
+    }
 
 
 class IncrementalProfile:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.columns import as_level, as_number, column, stack_levels
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 LEVEL = ("column_name", "column_value")
 BROADCAST_BYTES = 32 * 2**20
@@ -36,7 +36,8 @@ def index_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     in_order = count_levels(table, columns).orderBy("column_name", F.desc("n_rows"), "column_value")
     # The bounds of the runs come from a sample, so the runs are stored before they are counted.
-    runs = pin(in_order.withColumns({"run": F.spark_partition_id(), "position": F.monotonically_increasing_id()}))
+    places = {"run": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    runs = checkpointed(in_order.withColumns(places))
     sizes = runs.groupBy("column_name", "run").agg(F.count("*").alias("size"), F.min("position").alias("start"))
     whole_column = Window.partitionBy("column_name")
     offsets = sizes.select(
@@ -66,7 +67,7 @@ def look_up(rows: DataFrame, levels: DataFrame, keys: Sequence[str], budget: int
     compact = levels.where(row_bytes <= _FREQUENT_ROW_BYTES)
     frequent = compact.orderBy(F.desc("n_rows"), *keys).limit(budget // _FREQUENT_ROW_BYTES)
     served = rows.join(F.broadcast(frequent.select(*keys, F.struct(*found).alias("_frequent"))), keys, "left")
-    scatter = 1 + F.pmod(F.xxhash64(*map(column, rows.columns)), F.lit(_SALTS))
+    scatter = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, rows.columns)), F.lit(_SALTS))
     salted = served.withColumn("_salt", F.when(F.col("_frequent").isNull(), 0).otherwise(scatter))
     # The salt must not be a literal, or Spark turns it into a filter and drops it from the shuffle key.
     unsalted = levels.select(*keys, F.least(F.col("n_rows"), F.lit(0)).alias("_salt"), F.struct(*found).alias("_rare"))

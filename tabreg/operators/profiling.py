@@ -26,7 +26,7 @@ from tabreg.functions.columns import (
 )
 from tabreg.functions.validity import all_missing, fields_of, is_invalid, is_missing
 from tabreg.operators.percentiles import has_value, summarize_groups
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 # The percentiles of a numeric profile, by column name, and the profile's figures in report order.
 PERCENTILES = {"p01": 1, "p05": 5, "p10": 10, "p25": 25, "median": 50, "p75": 75, "p85": 85, "p95": 95, "p99": 99}
@@ -126,7 +126,7 @@ def numeric_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     Null and NaN are missing, and each counts as one distinct value. Percentiles skip both. Range
     and mean skip only null, so that a NaN shows up as the maximum and the mean.
     """
-    return profile_frequencies(pin(value_frequencies(table, columns)), columns)
+    return profile_frequencies(checkpointed(value_frequencies(table, columns)), columns)
 
 
 def _list_percentiles(figures: DataFrame, quantiles: Column, percents: Sequence[int]) -> DataFrame:
@@ -139,7 +139,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per column and ``pct``: ``n_values`` and the exact ``quantile`` among them."""
     named = {f"p{percent}": percent for percent in percents}
-    figures = summarize_groups(pin(value_frequencies(table, columns)), ["column_name"], named, _group_statistics())
+    frequencies = checkpointed(value_frequencies(table, columns))
+    figures = summarize_groups(frequencies, ["column_name"], named, _group_statistics())
     return _list_percentiles(cover_columns(figures, columns), F.array(*named), list(named.values()))
 
 
@@ -175,7 +176,7 @@ def profile_groups(
     group = [*keys, "column_name"]
     values = stack_numbers(table, columns, keep=[column(key) for key in keys])
     frequencies = values.groupBy(*map(column, group), "value").agg(F.count("*").alias("n"))
-    return summarize_groups(pin(frequencies), group, percents, _group_statistics())
+    return summarize_groups(checkpointed(frequencies), group, percents, _group_statistics())
 
 
 def profile_months(

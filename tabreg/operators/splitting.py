@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.config import Settings
-from tabreg.functions.columns import as_level, as_number, column, small_table, stack
+from tabreg.functions.columns import as_number, column, small_table, stack
 from tabreg.functions.draws import keyed_draw, row_draw
 from tabreg.operators.roles import Roles
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 TRAIN, TEST, REJECTED = "train", "test", "rejected"
 
@@ -76,16 +76,19 @@ def split_sizes(rows: DataFrame, id_column: str, settings: Settings = Settings()
 
 def split_balance(samples: Samples, roles: Roles) -> DataFrame:
     """``train_mean`` and ``test_mean`` of the target and each number, and each level's share of its side."""
-    no_level = F.lit(None).cast("string")
-    cells = {name: (as_level(name), F.lit(1.0)) for name in roles.categorical}
-    cells |= {name: (no_level, as_number(name)) for name in (*roles.continuous, roles.target)}
-    structs = {name: F.struct(level.alias("column_value"), value.alias("value")) for name, (level, value) in cells.items()}
-    stacked = stack(samples.rows, structs, "cell", "struct<column_value:string,value:double>", [samples.side.alias("side")])
+
+    def cell(level: Column, value: Column) -> Column:
+        return F.struct(level.cast("string").alias("column_value"), value.alias("value"))
+
+    cells = {name: cell(column(name), F.lit(1.0)) for name in roles.categorical}
+    cells |= {name: cell(F.lit(None), as_number(name)) for name in (*roles.continuous, roles.target)}
+    side = samples.side.alias("side")
+    stacked = stack(samples.rows, cells, "cell", "struct<column_value:string,value:double>", keep=[side])
 
     sides = (TRAIN, TEST)
     sums = [F.expr(f"sum(if(side = '{side}', cell.value, 0)) AS {side}_sum") for side in sides]
     counts = [F.expr(f"count(if(side = '{side}', cell.value, NULL)) AS {side}_rows") for side in sides]
-    levels = pin(stacked.groupBy("column_name", "cell.column_value").agg(*sums, *counts))
+    levels = checkpointed(stacked.groupBy("column_name", "cell.column_value").agg(*sums, *counts))
     columns = levels.groupBy("column_name").agg(*[F.sum(f"{side}_rows").alias(f"{side}_total") for side in sides])
     means = [F.try_divide(f"{side}_sum", f"{side}_total").alias(f"{side}_mean") for side in sides]
     return levels.join(F.broadcast(columns), "column_name").select("column_name", "column_value", *means)

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.config import Settings
-from tabreg.functions.columns import as_number, column, small_table
+from tabreg.functions.columns import column, small_table
 from tabreg.functions.draws import keyed_draw
 from tabreg.functions.metrics import METRICS, metric_columns
 from tabreg.models.comparison import BOOSTING, FOREST, GLM, SUMMARY_SCHEMA, Learner, assess
 from tabreg.models.holdout import TEST_PART, TRAIN_PART, Holdout
 from tabreg.models.linear import LinearFitter, linear_fitter, weighted_sum
 from tabreg.models.penalty import Penalty
+from tabreg.operators.encoding import Encoding, label_column
 from tabreg.operators.levels import rank_labels, with_ranked_target
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import Samples, split_rows
@@ -45,28 +46,14 @@ class Trial:
 def run_trials(
     rows: DataFrame, roles: Roles, parts: Sequence[Column], fitter: LinearFitter, trials: Sequence[Trial]
 ) -> list[tuple]:
-    """Each trial's key, ``n_train``, ``n_test`` and unrounded metrics, which are null if a side is empty.
-
-    Rows meet the models that are tested on their part in a broadcast join, whose size depends on
-    the number of trials and slots but not on the number of rows.
-    """
+    """Each trial's key, ``n_train``, ``n_test`` and unrounded metrics, which are null if a side is empty."""
     weights = []
     for number, trial in enumerate(trials):
         if fitter.count(trial.train) and fitter.count(trial.test):
             model = fitter.fit(trial.train, trial.penalty, trial.without)
             weights += [(part, number, model.intercept, *model.lookup_tables()) for part in trial.test]
 
-    metrics = {}
-    if weights:
-        tested = sorted({part for part, *_ in weights})
-        if len(parts) == 1:
-            rows = rows.where(parts[0].isin(tested))
-        indexed = fitter.encoding.index(rows, [F.array(*parts).alias("parts"), as_number(roles.target).alias("label")])
-        models = F.broadcast(small_table(rows.sparkSession, weights, _WEIGHTS_SCHEMA))
-        prediction = weighted_sum(fitter.encoding, F.col("intercept"), F.col("by_level"), F.col("by_number"))
-        scored = indexed.withColumn("part", F.explode("parts")).join(models, "part").withColumn("prediction", prediction)
-        metrics = {number: figures for number, *figures in scored.groupBy("trial").agg(*metric_columns()).collect()}
-
+    metrics = _test_together(rows, roles, parts, fitter.encoding, weights) if weights else {}
     untested = [None] * len(METRICS)
     return [
         (*trial.key, fitter.count(trial.train), fitter.count(trial.test), *metrics.get(number, untested))
@@ -74,6 +61,25 @@ def run_trials(
     ]
 
 
+def _test_together(
+    rows: DataFrame, roles: Roles, parts: Sequence[Column], encoding: Encoding, weights: Sequence[tuple]
+) -> dict[int, list]:
+    """The metrics of each trial, given the ``weights`` of its model for each part that it is tested on.
+
+    Rows meet their part's models in a broadcast join. Its size is that of the weights, which
+    depends on the trials and on the encoding's checked size but not on the number of rows.
+    """
+    if len(parts) == 1:
+        rows = rows.where(parts[0].isin(sorted({part for part, *_ in weights})))
+    indexed = encoding.index(rows, [F.array(*parts).alias("parts"), label_column(roles)])
+    # For a plain ``explode``, Spark would compute the parts a second time just to test that there are some.
+    by_part = indexed.withColumn("part", F.explode_outer("parts"))
+    paired = by_part.join(F.broadcast(small_table(rows.sparkSession, weights, _WEIGHTS_SCHEMA)), "part")
+    prediction = weighted_sum(encoding, F.col("intercept"), F.col("by_level"), F.col("by_number"))
+    metrics = paired.withColumn("prediction", prediction).groupBy("trial").agg(*metric_columns())
+    return {number: figures for number, *figures in metrics.collect()}
+
+
 def _run_on_holdout(holdout: Holdout, trials: Sequence[Trial]) -> list[tuple]:
     return run_trials(holdout.samples.rows, holdout.roles, [holdout.part], holdout.fitter, trials)
 

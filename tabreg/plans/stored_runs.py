@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from dataclasses import dataclass
 
@@ -66,6 +67,6 @@ def run_configurations(rows: DataFrame, roles: Roles, configurations: DataFrame)
     checked = check_settings(configurations).select("run_id", "is_valid", "faults", *SETTING_RULES)
     runs = side_by_side(spark, run, checked.toLocalIterator(), _RUNS_AT_ONCE)
     return StoredRuns(
-        summaries=small_table(spark, [row for summaries in runs for row in summaries], f"run_id bigint, {SUMMARY_SCHEMA}"),
+        summaries=small_table(spark, itertools.chain(*runs), f"run_id bigint, {SUMMARY_SCHEMA}"),
         rejected=checked.where("NOT is_valid").select("run_id", "faults"),
     )

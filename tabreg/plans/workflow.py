@@ -21,8 +21,9 @@ from tabreg.models.base import Model
 from tabreg.models.comparison import LEARNERS, Learner, Summary, assess, leaderboard
 from tabreg.models.holdout import Holdout
 from tabreg.operators.cleaning import audit_tally, clean_tally, drop_invalid_rows, require_valid, tally_rows
-from tabreg.operators.encoding import Encoding, fit_encoding, model_table
+from tabreg.operators.encoding import Encoding, fit_encoding
 from tabreg.operators.levels import rank_labels, with_ranked_target
+from tabreg.operators.model_tables import model_table
 from tabreg.operators.profiling import category_profile, numeric_profile
 from tabreg.operators.roles import Roles, assign_roles, describe_roles, empty_predictors
 from tabreg.operators.splitting import TRAIN, Samples, split_rows
@@ -127,7 +128,8 @@ class Workflow:
         """Compute or reuse ``stages``, a prefix of ``STAGES``. The models are fitted at the same time."""
         config, settings = self.config, self.config.settings
         attempt = Attempt(self.spark, self.folder)
-        source = [config.source_path, config.source_format, files_fingerprint(self.spark, config.source_path)]
+        files = files_fingerprint(self.spark, config.source_path)
+        source = [files, config.source_path, config.source_format, config.source_schema, dict(config.source_options)]
         columns = [config.id_column, config.target_column, config.predictors, config.exclude, config.categorical]
         preparation = [
             ("clean", None, source, self._clean),
@@ -171,7 +173,10 @@ class Workflow:
         return drop_invalid_rows(self._clean_rows.selectExpr(*map(quoted, roles.columns)))
 
     def _clean(self, stage: Snapshot) -> None:
-        source = load_table(self.spark, self.config.source_path, self.config.source_format)
+        config = self.config
+        source = load_table(
+            self.spark, config.source_path, config.source_format, config.source_schema, **config.source_options
+        )
         log.info("the source has the schema %s and the roles %s", source.schema.simpleString(), self._roles_of(source))
         audit = audit_tally(stage.write("tally", tally_rows(source))).first()
         log.info("cleaning counted %s", audit.asDict())
@@ -184,17 +189,20 @@ class Workflow:
         stage.facts["n_rows"] = self._finished["clean"].facts["n_rows"]
 
     def _encode(self, stage: Snapshot) -> None:
-        roles = self._roles_of(self._clean_rows)
-        empty = empty_predictors(self._clean_rows, roles)
-        roles = roles.without_empty(empty)
-        if self.config.on_invalid == "error":
+        roles, empty = self._roles_of(self._clean_rows), []
+        n_rows = self._valid_rows(roles).count()
+        if not n_rows:
+            empty = empty_predictors(self._clean_rows, roles)
+            roles = roles.without_empty(empty)
+            n_rows = self._valid_rows(roles).count()
+        left_out = self._finished["clean"].facts["n_rows"] - n_rows
+        if left_out and self.config.on_invalid == "error":
             require_valid(self._clean_rows, roles.columns)
+        log.info("%d rows are left out for missing values, and the columns %s", left_out, dict(roles.left_out))
         rows = self._valid_rows(roles)
         if self.config.label_mode == "rank":
             stage.write("ranks", rank_labels(rows, roles.target))
-        stage.facts.update(n_rows=rows.count(), empty=empty, encoding=asdict(fit_encoding(rows, roles)))
-        left_out = self._finished["clean"].facts["n_rows"] - stage.facts["n_rows"]
-        log.info("%d rows are left out for missing values, and the columns %s", left_out, dict(roles.left_out))
+        stage.facts.update(n_rows=n_rows, empty=empty, encoding=asdict(fit_encoding(rows, roles)))
 
     def _split(self, stage: Snapshot) -> None:
         roles = self.roles

@@ -68,10 +68,10 @@ def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.find_conflicts(read(spark, data_dir, "subscribers"), ID)
 
 
+_DIFFERING_NAMES_SQL = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _SUBSCRIBER_TYPES)
 CONFLICTING_IDS_SQL = f"""
     SELECT id, count(*) AS n_rows, count(DISTINCT subscribers) AS n_versions,
-           concat_ws(',', {", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _SUBSCRIBER_TYPES)})
-               AS differing_columns
+           concat_ws(',', {_DIFFERING_NAMES_SQL}) AS differing_columns
     FROM subscribers WHERE id IS NOT NULL GROUP BY id HAVING n_versions > 1
 """
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.operators import encoding, levels
+from tabreg.operators import levels, model_tables
 from tabreg.operators.cleaning import drop_invalid_rows, modelling_rows
 from tabreg.operators.roles import Roles, assign_roles, empty_predictors
 from tabreg.queries.tables import (
@@ -23,7 +23,7 @@ from tabreg.queries.tables import (
     stacked_sql,
     valid_subscribers,
 )
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ LABEL_INDEX_SQL = f"""
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each modelling row its ``rank`` mode label beside the bill that the label stands for."""
-    rows = pin(valid_subscribers(spark, data_dir).select(ID, TARGET))
+    rows = checkpointed(valid_subscribers(spark, data_dir).select(ID, TARGET))
     return levels.with_ranked_target(rows.withColumn("label", F.col(TARGET)), "label", levels.rank_labels(rows, TARGET))
 
 
@@ -91,14 +91,13 @@ def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which column and level each slot of the usage panel's feature vector stands for."""
     panel = read(spark, data_dir, "usage_panel")
     roles = assign_roles(panel.schema, ID, TARGET)
-    return encoding.feature_layout(modelling_rows(panel, roles.columns), roles)
+    return model_tables.feature_layout(modelling_rows(panel, roles.columns), roles)
 
 
 def _listed_model_table(table: DataFrame, roles: Roles) -> DataFrame:
-    rows = pin(modelling_rows(table, roles.columns))
-    vectors = encoding.model_table(rows, roles, encoding.fit_encoding(rows, roles))
-    log.info("the model table has the schema %s and leaves out %s", vectors.schema.simpleString(), dict(roles.left_out))
-    return encoding.list_features(vectors)
+    vectors = model_tables.encode_rows(checkpointed(modelling_rows(table, roles.columns)), roles)
+    log.info("the model table is a %s and leaves out %s", vectors.schema.simpleString(), dict(roles.left_out))
+    return model_tables.list_features(vectors)
 
 
 def _model_table_sql(rows: str, categories: tuple[str, ...], numbers: tuple[str, ...]) -> str:
@@ -106,7 +105,8 @@ def _model_table_sql(rows: str, categories: tuple[str, ...], numbers: tuple[str,
         WITH rows AS ({rows}),
         stacked AS ({stacked_sql("rows", categories, "column_value", "TEXT", "id, avgbill")}),
         slots AS (
-            SELECT *, row_number() OVER (ORDER BY list_position({list(categories)}, column_name), level_index) - 1 AS slot
+            SELECT *,
+                   row_number() OVER (ORDER BY list_position({list(categories)}, column_name), level_index) - 1 AS slot
             FROM ({_INDEX_OF_STACKED_SQL}) WHERE level_index < width
         ),
         entries AS (

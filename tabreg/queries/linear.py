@@ -19,7 +19,7 @@ from tabreg.operators.splitting import split_rows
 from tabreg.queries.loading import csv_files
 from tabreg.queries.tables import CATEGORIES, ID, NUMBERS, ROLES, TARGET, each_message, read, subscriber_holdout
 from tabreg.sources.files import load_table
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 DEALER_NUMBERS = ("usage.gb", "label", "auto_pay")
 DEALER_CATEGORIES = ("Tariff Name", "features")
@@ -68,7 +68,8 @@ def csv_chosen_predictors_model(spark: SparkSession, data_dir: str) -> DataFrame
 def many_level_glm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and test the generalized linear model on the feed, with a weight for each of thousands of masts."""
     roles = replace(ROLES, categorical=("cell_site", *CATEGORIES))
-    samples = split_rows(pin(drop_invalid_rows(each_message(read(spark, data_dir, "bill_feed"), roles.columns))), ID)
+    messages = drop_invalid_rows(each_message(read(spark, data_dir, "bill_feed"), roles.columns))
+    samples = split_rows(checkpointed(messages.drop("message_id")), ID)
     model = fit_many_levels(samples, roles, "cell_site")
     metrics = regression_metrics(model.score(samples.test, [F.col(TARGET).alias("label")]))
     return metrics.selectExpr(

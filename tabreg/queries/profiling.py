@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.operators import profiling
-from tabreg.operators.cleaning import AUDIT_COUNTS, clean
+from tabreg.operators.cleaning import AUDIT_COUNTS, clean, drop_empty_rows
 from tabreg.operators.incremental import IncrementalProfile
 from tabreg.operators.profiling import COUNTS, DISTRIBUTION, PERCENTILES
 from tabreg.operators.roles import assign_roles
@@ -17,6 +17,7 @@ from tabreg.queries.tables import (
     ID,
     MESSAGES_SQL,
     NUMBERS,
+    OBSERVATION,
     SORTED_VALUES_SQL,
     TARGET,
     clean_sql,
@@ -190,8 +191,9 @@ MONTHLY_PROFILE_SQL = f"""
 def incremental_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each quarter's load of the feed into the exact profile stored in ``folder``, and return it."""
     profile = IncrementalProfile(spark, folder or new_folder(spark, "feed-profile"), NUMBERS)
-    for name, load in quarterly_loads(read(spark, data_dir, "bill_feed")):
-        profile.merge(name, each_filled_message(load, NUMBERS))
+    filled = drop_empty_rows(read(spark, data_dir, "bill_feed"), OBSERVATION)
+    for name, load in quarterly_loads(filled, NUMBERS).items():
+        profile.merge(name, each_message(load, NUMBERS))
     return profile.read().select("column_name", *COUNTS, "min", "median", "mean", "max")
 
 

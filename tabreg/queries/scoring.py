@@ -8,7 +8,7 @@ from tabreg.models.holdout import fit_glm
 from tabreg.operators.cleaning import clean
 from tabreg.operators.incremental import LatestRows
 from tabreg.plans.scoring import merge_latest_scores, publish_model, score_into_table
-from tabreg.queries.tables import ID, quarterly_loads, read, subscriber_holdout
+from tabreg.queries.tables import ID, ROLES, quarterly_loads, read, subscriber_holdout
 from tabreg.sources.storage import new_folder
 
 
@@ -22,8 +22,9 @@ def applicant_scoring(spark: SparkSession, data_dir: str, folder: str | None = N
 def latest_score_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each quarter's load of the feed into a table of the prediction for each subscriber's latest bill."""
     model = fit_glm(subscriber_holdout(spark, data_dir))
-    table = LatestRows(spark, folder or new_folder(spark, "latest-scores"), ID, ["billed_at", "received_at", "message_id"])
+    folder = folder or new_folder(spark, "latest-scores")
+    table = LatestRows(spark, folder, ID, ["billed_at", "received_at", "message_id"])
     feed = read(spark, data_dir, "bill_feed")
-    for load in [load for _, load in quarterly_loads(feed)] or [feed]:
+    for load in quarterly_loads(feed, [ID, "billed_at", *ROLES.predictors]).values() or [feed]:
         merge_latest_scores(table, model, load)
     return table.read().select(ID, "message_id", "billed_at", "status", "prediction")

@@ -22,7 +22,7 @@ from tabreg.queries.tables import (
     stacked_sql,
     valid_subscribers,
 )
-from tabreg.sources.storage import pin
+from tabreg.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ KEYED_SPLIT_SQL = f"""
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a seeded side for each modelling row on its own, and log the size of each sample."""
     samples = splitting.split_rows(valid_subscribers(spark, data_dir), ID, Settings(split_mode="random"))
-    sides = pin(samples.rows.select(ID, TARGET, samples.side.alias("side")))
+    sides = checkpointed(samples.rows.select(ID, TARGET, samples.side.alias("side")))
     log.info("the samples have these numbers of rows: %s", splitting.Samples(sides, sides.side).counts())
     return sides
 

@@ -66,7 +66,8 @@ CLEAN_OBSERVATIONS_SQL = f"SELECT DISTINCT {', '.join(OBSERVATION)} FROM ({FILLE
 
 def stream_numeric_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep running counts, range and mean of the feed's numeric predictors."""
-    return keep_numeric_summary(_filled_messages(spark, data_dir, NUMBERS), NUMBERS, _destination(spark, folder)).finish()
+    messages = _filled_messages(spark, data_dir, NUMBERS)
+    return keep_numeric_summary(messages, NUMBERS, _destination(spark, folder)).finish()
 
 
 FEED_SUMMARY_SQL = f"""
@@ -90,7 +91,8 @@ FEED_CATEGORY_PROFILE_SQL = f"""
 
 def stream_approx_quantiles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Track percentiles of the feed's numeric predictors, to within 1% of the rows, without keeping the values."""
-    return keep_approx_quantiles(_filled_messages(spark, data_dir, NUMBERS), NUMBERS, _destination(spark, folder)).finish()
+    messages = _filled_messages(spark, data_dir, NUMBERS)
+    return keep_approx_quantiles(messages, NUMBERS, _destination(spark, folder)).finish()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

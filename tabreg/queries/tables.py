@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.config import Settings
 from tabreg.models.holdout import Holdout
 from tabreg.operators.cleaning import drop_empty_rows, modelling_rows
+from tabreg.operators.incremental import separate_loads
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import split_rows
-from tabreg.sources.storage import pin
 
 ID = "id"
 TARGET = "avgbill"
@@ -51,12 +50,9 @@ def valid_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling_rows(subscribers, subscribers.columns)
 
 
-def subscriber_holdout(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), pinned: bool = False
-) -> Holdout:
-    """The valid subscribers, by default split 80/20 by id. Jobs that read them many times want them ``pinned``."""
-    rows = valid_subscribers(spark, data_dir)
-    return Holdout(split_rows(pin(rows) if pinned else rows, ID, settings), ROLES)
+def subscriber_holdout(spark: SparkSession, data_dir: str) -> Holdout:
+    """The valid subscribers, split 80/20 by id."""
+    return Holdout(split_rows(valid_subscribers(spark, data_dir), ID), ROLES)
 
 
 def each_message(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,18 +68,16 @@ def each_filled_message(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return each_message(drop_empty_rows(feed, OBSERVATION), columns)
 
 
-def quarterly_loads(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The feed as it was delivered: a named load per calendar quarter of receipt, oldest first."""
-    quarter = F.trunc(F.to_date("received_at"), "quarter")
-    for (first_day,) in sorted(feed.select(quarter.alias("day")).distinct().selectExpr("string(day)").collect()):
-        start = f"CAST('{first_day}' AS TIMESTAMP_NTZ)"
-        yield first_day, feed.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 3 MONTHS")
+def quarterly_loads(feed: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """The feed's ``message_id``, ``received_at`` and ``columns``, as a load per calendar quarter of receipt."""
+    messages = feed.select("message_id", "received_at", *columns)
+    return separate_loads(messages, F.expr("concat(year(received_at), '-Q', quarter(received_at))"))
 
 
 def any_value_sql(schema: str) -> str:
     """An SQL test that some column of ``schema`` is neither null nor NaN."""
     fields = (field.split(maxsplit=1) for field in schema.split(", "))
-    return " OR ".join(f"NOT isnan({name})" if kind in ("double", "float") else f"{name} IS NOT NULL" for name, kind in fields)
+    return " OR ".join(f"NOT isnan({name})" if kind == "double" else f"{name} IS NOT NULL" for name, kind in fields)
 
 
 def stacked_sql(source: str, columns: Sequence[str], value: str, value_type: str, keep: str = "") -> str:

@@ -10,7 +10,7 @@ from tabreg.plans.stored_runs import check_settings, run_configurations
 from tabreg.plans.workflow import Workflow, run_workflow
 from tabreg.queries.loading import csv_files
 from tabreg.queries.tables import ID, ROLES, TARGET, read, table_path, valid_subscribers
-from tabreg.sources.storage import new_folder, pin
+from tabreg.sources.storage import checkpointed, new_folder
 
 QUICK_LOOK = Settings(n_trees=20, max_iter=10, max_depth=5)
 
@@ -67,5 +67,5 @@ SETTINGS_CHECK_SQL = """
 
 def configured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four models on the subscribers once per valid stored configuration; log the invalid ones."""
-    runs = run_configurations(pin(valid_subscribers(spark, data_dir)), ROLES, read(spark, data_dir, "run_settings"))
-    return runs.summaries.drop("minutes")
+    rows = checkpointed(valid_subscribers(spark, data_dir))
+    return run_configurations(rows, ROLES, read(spark, data_dir, "run_settings")).summaries.drop("minutes")

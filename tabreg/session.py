@@ -18,6 +18,10 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was made would slow down building the plans of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -40,7 +40,7 @@ def standing_folder(spark: SparkSession, purpose: str, source: str) -> str:
     return f"{shared_folder(spark)}/tabreg/{purpose}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
-def pin(table: DataFrame) -> DataFrame:
+def checkpointed(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
     return table.checkpoint()

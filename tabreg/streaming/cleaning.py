@@ -2,27 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tabreg.functions.batches import in_chunks, ship_with_tasks
 from tabreg.functions.columns import quoted
 from tabreg.functions.validity import canonical
 from tabreg.operators.cleaning import drop_empty_rows
 from tabreg.streaming.job import Destination, StreamJob
 
+ship_with_tasks(__name__)
+
+_DIGEST = "_tabreg_digest"
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Pass on the first of each set of equal rows.
 
-    Streaming state compares bytes, so values that are equal must first be spelled alike.
+def once_per_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``key`` and ``columns`` of the first delivery of each message. Only the keys are kept as state.
+
+    Spark sends every copy of a key to the one task that holds its state. So each task first drops
+    the copies among its own rows, and a message that floods the stream is shuffled just a few times.
     """
-    return stream.select(*map(canonical, stream.schema)).dropDuplicates()
+    messages = stream.selectExpr(*map(quoted, dict.fromkeys([key, *columns])))
+    return messages.mapInArrow(partial(_first_of_each, key=key), messages.schema).dropDuplicates([key])
 
 
-def once_per_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """``key`` and ``columns`` of the first delivery of each message. Only the keys are kept as state."""
-    return stream.selectExpr(*map(quoted, dict.fromkeys([key, *columns]))).dropDuplicates([key])
+def _first_of_each(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        _, firsts = np.unique(chunk[key].dictionary_encode(null_encoding="encode").indices, return_index=True)
+        yield chunk.take(firsts)
+
+
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Pass on the first of each set of equal rows.
+
+    The state is the SHA-256 digest of each whole row, which unlike the row is small however long
+    its texts are. Values that are equal are first spelled alike.
+    """
+    rows = stream.select(*map(canonical, stream.schema))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
+    return once_per_key(rows.withColumn(_DIGEST, digest), _DIGEST, rows.columns).drop(_DIGEST)
 
 
 def keep_clean_table(stream: DataFrame, destination: Destination) -> StreamJob:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -97,7 +98,9 @@ class Destination:
         query = self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", table))
         return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
-    def publish(self, aggregate: DataFrame, present: Callable[[DataFrame], DataFrame] = lambda table: table) -> StreamJob:
+    def publish(
+        self, aggregate: DataFrame, present: Callable[[DataFrame], DataFrame] = lambda table: table
+    ) -> StreamJob:
         """After each batch, replace the result by ``present`` of a streaming aggregate's current rows."""
 
         def replace(store: SnapshotStore, current: DataFrame, batch_id: int) -> None:
@@ -114,8 +117,9 @@ class Destination:
         The last batch is handled again if the job stopped before it was recorded as done.
         """
         store = SnapshotStore(stream.sparkSession, f"{self.folder}/published")
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: handle(store, batch, batch_id))
-        return StreamJob(self._start(stream.sparkSession, writer), lambda: store.read(RESULT) if store.latest() else nothing)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(partial(handle, store))
+        query = self._start(stream.sparkSession, writer)
+        return StreamJob(query, lambda: store.read(RESULT) if store.latest() else nothing)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

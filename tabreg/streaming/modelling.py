@@ -18,6 +18,7 @@ from tabreg.operators.evaluation import regression_metrics
 from tabreg.operators.roles import Roles
 from tabreg.plans.scoring import publish_model, published_model
 from tabreg.sources.snapshots import SnapshotStore
+from tabreg.streaming.cleaning import once_per_key
 from tabreg.streaming.job import RESULT, Destination, StreamJob
 
 
@@ -33,7 +34,7 @@ def keep_scores(
     if SnapshotStore(spark, model_folder).latest() is None:
         publish_model(spark, fit(), model_folder)
     scores = published_model(spark, model_folder).score(stream, [column(name) for name in (key, *keep)])
-    return destination.append(scores.dropDuplicates([key]))
+    return destination.append(once_per_key(scores, key, scores.columns))
 
 
 def keep_daily_metrics(scored: DataFrame, time_column: str, by: Sequence[str], destination: Destination) -> StreamJob:

@@ -26,7 +26,9 @@ def keep_numeric_summary(stream: DataFrame, columns: Sequence[str], destination:
     )
 
 
-def keep_category_profile(stream: DataFrame, columns: Sequence[str], target: str, destination: Destination) -> StreamJob:
+def keep_category_profile(
+    stream: DataFrame, columns: Sequence[str], target: str, destination: Destination
+) -> StreamJob:
     """Keep the number of rows and the mean target of every level, old or new."""
     return destination.publish(category_profile(stream, columns, target))
 

@@ -126,7 +126,8 @@ class Design:
     def coefficients(self, train=None, **penalty) -> list[tuple]:
         train = self.trains if train is None else train
         weights, intercept = fit(self.features[train], self.labels[train], **penalty)
-        return [(*slot, float(weight)) for slot, weight in zip([*self.slots, ("(intercept)", None)], [*weights, intercept])]
+        rows = [(*slot, float(weight)) for slot, weight in zip(self.slots, weights)]
+        return [*rows, ("(intercept)", None, intercept)]
 
     def predictions(self, train=None, **penalty) -> np.ndarray:
         *weights, intercept = (weight for *_, weight in self.coefficients(train, **penalty))

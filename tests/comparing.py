@@ -19,9 +19,9 @@ from tests.brute_force import PERCENTS, is_missing
 
 def _sort_key(row: Sequence) -> tuple:
     """Order rows by their exact cells first, so that noise in a float rarely changes the order."""
-    exact = tuple(repr(cell) for cell in row if not isinstance(cell, float))
-    floats = tuple((math.isnan(cell), 0 if math.isnan(cell) else float(f"{cell:.7e}")) for cell in row if isinstance(cell, float))
-    return exact, floats
+    exact = ["" if isinstance(cell, float) else repr(cell) for cell in row]
+    floats = [cell for cell in row if isinstance(cell, float)]
+    return exact, [(True, 0) if math.isnan(cell) else (False, float(f"{cell:.7e}")) for cell in floats]
 
 
 def _same(actual, expected, tolerance: float) -> bool:
@@ -31,7 +31,9 @@ def _same(actual, expected, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """Assert that both hold the same rows, each as often. NaN equals NaN."""
     got, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)

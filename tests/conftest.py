@@ -50,3 +50,12 @@ def uncoalesced(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    """Hand tasks their rows a few at a time, as happens to large partitions."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "4")
+    yield
+    spark.conf.unset(setting)

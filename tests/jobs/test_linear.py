@@ -22,7 +22,7 @@ def design(data_dir) -> plain.Design:
 
 def holdout_scores(design: plain.Design, **penalty) -> list[dict]:
     scored = zip(design.rows, design.predictions(**penalty).tolist(), design.trains)
-    return [{**row, "label": row["avgbill"], "prediction": prediction} for row, prediction, trains in scored if not trains]
+    return [{**row, "label": row["avgbill"], "prediction": guess} for row, guess, trains in scored if not trains]
 
 
 @pytest.mark.parametrize(
@@ -117,7 +117,8 @@ def test_penalty_sweep(spark, data_dir, design):
 def test_ablation(spark, data_dir, design):
     expected = []
     for removed in CATEGORIES + NUMBERS:
-        reduced = plain.Design(design.rows, *([name for name in kind if name != removed] for kind in (CATEGORIES, NUMBERS)))
+        kept = [[name for name in kind if name != removed] for kind in (CATEGORIES, NUMBERS)]
+        reduced = plain.Design(design.rows, *kept)
         context = {"column_name": removed, "n_slots": len(reduced.slots), "full_rmse": design.outcome()["rmse"]}
         expected.append({**context, **reduced.outcome()})
     assert_records(evaluation.predictor_ablation(spark, data_dir), expected)
@@ -141,7 +142,8 @@ def test_split_sensitivity(spark, data_dir, design):
 def test_monthly_backtest(spark, data_dir):
     design = plain.Design(plain.valid(plain.load(data_dir, "bill_feed"), ["billed_at", *OBSERVED]))
     months = np.array([datetime.date(row["billed_at"].year, row["billed_at"].month, 1) for row in design.rows])
-    expected = [{"bill_month": month, **design.outcome(months < month, months == month)} for month in sorted(set(months))[1:]]
+    _, *tested = sorted(set(months))
+    expected = [{"bill_month": month, **design.outcome(months < month, months == month)} for month in tested]
     assert_records(evaluation.monthly_backtest(spark, data_dir), expected)
 
 
@@ -156,7 +158,8 @@ def test_latest_scores(spark, data_dir, design):
     messages = plain.valid(plain.load(data_dir, "bill_feed"), ["id", "billed_at"])
     messages.sort(key=lambda row: (row["billed_at"], row["received_at"], row["message_id"]))
     latest = list({row["id"]: row for row in messages}.values())
-    expected = [(row["id"], row["message_id"], row["billed_at"], *score) for row, score in zip(latest, design.scores(latest))]
+    scored = zip(latest, design.scores(latest))
+    expected = [(row["id"], row["message_id"], row["billed_at"], *score) for row, score in scored]
     assert_rows(scoring.latest_score_upsert(spark, data_dir), expected, 1e-7)
 
 

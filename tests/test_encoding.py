@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tabreg import TooManyLevelsError, assign_roles
 from tabreg.functions.columns import small_table
 from tabreg.operators import encoding
-from tabreg.operators.encoding import Encoding, fit_encoding, list_features, model_table
+from tabreg.operators.encoding import Encoding, fit_encoding
 from tabreg.operators.levels import index_levels, look_up, one_hot, rank_labels, with_ranked_target
+from tabreg.operators.model_tables import encode_rows, feature_layout, list_features, model_table
 from tests.comparing import assert_rows
 
 
@@ -93,6 +94,21 @@ def test_a_vocabulary_is_measured_before_it_is_gathered(spark, monkeypatch):
         fit_encoding(table, assign_roles(table.schema, "id", "bill"))
 
 
+@pytest.mark.parametrize("exclude", [[], ["tenure", "usage"]])
+def test_a_vocabulary_too_large_to_gather_gives_the_same_vectors(bills, monkeypatch, exclude):
+    roles = assign_roles(bills.schema, "id", "bill", exclude=exclude)
+    expected = list_features(encode_rows(bills, roles)).collect()
+    monkeypatch.setattr(encoding, "MAX_VOCABULARY_BYTES", 0)
+    assert_rows(list_features(encode_rows(bills, roles)), expected)
+
+
+def test_layout_with_and_without_rows(bills):
+    roles = assign_roles(bills.schema, "id", "bill", predictors=["usage", "region", "plan"])
+    levels = [(0, "plan", "basic", 3), (1, "plan", "plus", 2), (2, "region", "north", 3), (3, "region", "south", 2)]
+    assert_rows(feature_layout(bills, roles), [*levels, (4, "usage", None, 6)])
+    assert_rows(feature_layout(bills.limit(0), roles), [(0, "usage", None, 0)])
+
+
 def test_levels_are_numbered_across_partitions(spark, uncoalesced):
     table = spark.range(3000).selectExpr("if(id < 1000, 7, id) AS account", "string(id % 2) AS half", "'x' AS brand")
     expected = [("account", level, number) for number, level in enumerate(["7", *map(str, range(1000, 3000))])]
@@ -110,7 +126,7 @@ def test_one_hot_of_the_rarest_and_of_the_only_level(spark):
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_dominant_key(spark, uncoalesced):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id, 1)) AS key")
-    levels = rows.where("key < 8000").groupBy("key").agg(F.count("*").alias("n_rows"), (F.col("key") * 2).alias("twice"))
+    levels = rows.where("key < 8000").groupBy("key").agg(F.count("*").alias("n_rows"), F.expr("key * 2 AS twice"))
     joined = look_up(rows, levels, ["key"], budget=4096)
     assert_rows(joined.select("id", "key", "twice"), rows.selectExpr("*", "if(key < 8000, key * 2, NULL)"))
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("twice").alias("n")).agg(F.max("n")).first()[0] < 1500

@@ -2,7 +2,6 @@
 
 from math import inf, nan
 
-import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
@@ -39,4 +38,5 @@ def test_a_level_without_training_rows_falls_back_on_the_overall_mean(spark):
     rows = [("train", "a", 10.0), ("train", "b", 30.0), ("test", "a", 11.0), ("test", "c", 21.0)]
     samples = Samples(small_table(spark, rows, "side string, plan string, bill double"), F.col("side"))
     baseline = level_mean_baseline(samples, Roles("id", "bill", ("plan",)))
-    assert_rows(baseline.select("column_name", "n_test", "n_fallback", "mae"), [("plan", 2, 1, 1.0), ("(none)", 2, 2, 5.0)])
+    expected = [("plan", 2, 1, 1.0), ("(none)", 2, 2, 5.0)]
+    assert_rows(baseline.select("column_name", "n_test", "n_fallback", "mae"), expected)

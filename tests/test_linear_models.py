@@ -15,8 +15,9 @@ from tabreg.models.many_levels import fit_many_levels
 from tabreg.models.moments import Moments, gather_moments
 from tabreg.models.penalty import Penalty, minimise
 from tabreg.models.per_group import fit_glm_per_group
-from tabreg.operators.encoding import model_table
+from tabreg.operators.model_tables import model_table
 from tabreg.plans.experiments import cross_validate, penalty_sweep
+from tests import brute_force as plain
 from tests.comparing import assert_rows, count_jobs
 
 
@@ -77,7 +78,8 @@ def test_weights_meet_the_conditions_for_an_optimum_on_collinear_features(seed,
     errors, spread = labels - features @ weights - intercept, features.std(axis=0)
     unit = spread if penalty.standardize else np.ones(8)
     lasso = penalty.reg_param * penalty.elastic_net * unit
-    pull = features.T @ errors / n_rows - penalty.reg_param * (1 - penalty.elastic_net) * unit**2 * weights / labels.std()
+    ridge = penalty.reg_param * (1 - penalty.elastic_net) * unit**2 / labels.std()
+    pull = features.T @ errors / n_rows - ridge * weights
     excess = np.where(weights == 0, np.maximum(np.abs(pull) - lasso, 0), pull - lasso * np.sign(weights))
     assert excess[:7] / spread[:7] == pytest.approx(0, abs=1e-6)
     assert errors.mean() == pytest.approx(0, abs=1e-8) if penalty.fit_intercept else intercept == 0
@@ -157,7 +159,8 @@ def test_absorbing_a_column_changes_no_prediction(noisy, site, label):
 def test_one_group_never_affects_another(spark):
     rows = [("line", float(x), 7.0, 1.0 + 2 * x) for x in range(5)]
     rows += [("single", 1.0, 2.0, 3.0), ("flat", 1.0, 2.0, 0.1), ("flat", 5.0, 1.0, 0.1), ("flat", 2.0, 1.0, 0.1)]
-    rows += [("twins", 0.0, 0.0, 0.0), ("twins", 1.0, 1.0, 4.0), ("huge", 1e300, 1.0, 1e300), ("huge", -1e300, 2.0, 0.0)]
+    rows += [("twins", 0.0, 0.0, 0.0), ("twins", 1.0, 1.0, 4.0)]
+    rows += [("huge", 1e300, 1.0, 1e300), ("huge", -1e300, 2.0, 0.0)]
     table = small_table(spark, rows, "`the key` string, x double, weight double, y double")
     fitted = fit_glm_per_group(table, "the key", ["x", "weight"], "y", reg_param=0.0).drop("n_rows")
     expected = {"line": [2.0, 0.0, 1.0], "single": [0.0, 0.0, 3.0], "flat": [0.0, 0.0, 0.1], "twins": [2.0, 2.0, 0.0]}
@@ -166,3 +169,16 @@ def test_one_group_never_affects_another(spark):
         [(key, *pair) for key, weights in expected.items() for pair in zip(["x", "weight", "(intercept)"], weights)],
         1e-5,
     )
+
+
+def test_groups_that_span_tasks_and_batches_are_fitted_whole(spark, tiny_batches):
+    inputs = spark.range(0, 600, 1, 9).selectExpr("id", "if(id % 3 = 0, NULL, id % 40) AS key", "hash(id) % 50 AS x")
+    table = inputs.selectExpr("*", "0.1D AS fixed", "1e9 + id % 7 AS far", "x + id % 7 + hash(id, 1) % 9D AS y")
+    predictors, rows = ["x", "fixed", "far"], [row.asDict() for row in table.collect()]
+    expected = []
+    for key in {row["key"] for row in rows}:
+        design = plain.Design([row for row in rows if row["key"] == key], [], predictors, "y")
+        expected += [(key, name, len(design.rows), weight) for name, _, weight in design.coefficients(slice(None))]
+    fitted = fit_glm_per_group(table, "key", predictors, "y").collect()
+    assert_rows(fitted, expected, 1e-6)
+    assert {row.weight for row in fitted if row.column_name == "fixed"} == {0}

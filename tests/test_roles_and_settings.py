@@ -12,7 +12,9 @@ from tabreg.operators.roles import empty_predictors
 
 @pytest.fixture
 def schema(spark) -> StructType:
-    return StructType.fromDDL("ID string, plan string, zone int, paid boolean, day date, note string, Bill decimal(9,2)")
+    return StructType.fromDDL(
+        "ID string, plan string, zone int, paid boolean, day date, note string, Bill decimal(9,2)"
+    )
 
 
 def test_roles_follow_types_and_the_choices_of_the_user(schema):

@@ -2,7 +2,7 @@
 
 import datetime
 import random
-from math import nan
+from math import nan, nextafter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -74,7 +74,8 @@ def check_quantiles(result, rows) -> None:
 
 
 def check_daily_metrics(result, rows) -> None:
-    assert_rows(result, regression_metrics(rows.selectExpr("*", "date(made_at) AS day"), ["day", "plan"]).drop("n_skipped"))
+    dated = rows.selectExpr("*", "date(made_at) AS day")
+    assert_rows(result, regression_metrics(dated, ["day", "plan"]).drop("n_skipped"))
 
 
 def check_weights(result, rows) -> None:
@@ -121,14 +122,32 @@ def test_a_job_that_fails_right_after_publishing_does_not_count_that_batch_twice
 
 
 def test_a_clean_table_takes_each_row_once_across_restarts(feed):
-    signed = [[(None, None, "zero", zero, not_a_number)] for zero, not_a_number in [(0.0, nan), (-0.0, -nan), (0.0, None)]]
-    for rows, extra in zip(deliveries(), signed):
-        feed.deliver([*rows, *extra, (None, None, None, nan, None)])
+    for rows, signed in zip(deliveries(), [(0.0, nan), (-0.0, -nan), (0.0, None)]):
+        feed.deliver([*rows, (None, None, "zero", *signed), (None, None, None, nan, None)])
         assert_rows(keep_clean_table(feed.stream(), feed.destination).finish(), clean(feed.so_far()))
 
 
+def test_rows_that_differ_in_the_least_are_all_kept(feed):
+    moment = datetime.datetime(2024, 3, 1)
+    rows = [(1, moment + datetime.timedelta(microseconds=gap), "a", 1.0, 1.0) for gap in (0, 1)]
+    rows += [(1, moment, plan, 1.0, 1.0) for plan in (None, "", "null", "A", "a ", "\u00e4", "a\u0308")]
+    rows += [(1, moment, "a", *pair) for pair in [(nextafter(1, 2), 1.0), (None, 1.0), (1.0, None), (nan, 1.0)]]
+    feed.deliver(rows * 2)
+    assert_rows(keep_clean_table(feed.stream(), feed.destination).finish(), rows)
+
+
+def test_a_flood_of_copies_never_reaches_the_task_that_holds_their_state(feed):
+    first, *others = deliveries()[0]
+    feed.deliver([*others, *[first] * 30_000])
+    job = keep_clean_table(feed.stream(), feed.destination)
+    assert_rows(job.finish(), [first, *others])
+    (state,) = job.query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_resumed_scorer_keeps_its_first_model(feed):
-    models = [LinearModel(Encoding({"plan": ["a", "b"]}, ["prediction"]), [1.0, 2.0], start) for start in (3.0, 50.0, 70.0)]
+    encoding = Encoding({"plan": ["a", "b"]}, ["prediction"])
+    models = [LinearModel(encoding, [1.0, 2.0], start) for start in (3.0, 50.0, 70.0)]
     unused = iter(models)
     for rows in deliveries():
         feed.deliver(rows)
@@ -161,6 +180,7 @@ def test_latest_rows_ignore_the_order_and_repeats_of_loads_and_survive_a_failure
     newer, older = [("new", 1, 5), (None, 2, 9)], [("old", 1, 4), ("old", 2, 1), ("only", 3, 1)]
     for rows in (newer, older, newer):
         table.merge(small_table(spark, rows, schema))
+    damaged = spark.range(1).selectExpr("string(raise_error('damaged load')) AS note", "1 AS key", "9 AS version")
     with pytest.raises(Exception, match="damaged load"):
-        table.merge(spark.range(1).selectExpr("string(raise_error('damaged load')) AS note", "1 AS key", "9 AS version"))
+        table.merge(damaged)
     assert_rows(table.read(), [*newer, older[-1]])

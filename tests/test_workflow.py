@@ -87,7 +87,7 @@ def test_faults_are_named(spark, config, changes, error, complaint):
 
 
 def test_command_line(spark, source, capsys):
-    main([str(source), "--on-invalid", "skip", "--n-trees", "2", "--max-iter", "2", "--max-depth", "1", "--standardize"])
+    main([str(source), *"--on-invalid skip --n-trees 2 --max-iter 2 --max-depth 1 --standardize".split()])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("usage.gb", "rows_before", "1 rows left out", "Gradient Boosting"))
     with pytest.raises(SystemExit):
