@@ -20,6 +20,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("source_path", help="file, folder or glob to load")
     parser.add_argument("--format", dest="source_format", default=RunConfig.source_format, help="default: %(default)s")
+    parser.add_argument("--schema", dest="source_schema", help="such as 'id bigint, bill double'; default: inferred")
+    parser.add_argument(
+        "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="option of Spark's reader"
+    )
     parser.add_argument("--id", dest="id_column", default=RunConfig.id_column, help="default: %(default)s")
     parser.add_argument("--target", dest="target_column", default=RunConfig.target_column, help="default: %(default)s")
     parser.add_argument("--predictors", nargs="+", help="columns to predict from; default: all usable ones")
@@ -64,6 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     folder = options.pop("folder")
+    options["source_options"] = dict(options.pop("option"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabreg").setLevel(logging.INFO)
     try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 
@@ -18,6 +19,8 @@ from tabreg.operators.encoding import id_and_label
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import TRAIN, Samples, split_rows
 
+log = logging.getLogger(__name__)
+
 TRAIN_PART, TEST_PART = 0, 1
 
 
@@ -30,6 +33,7 @@ class Holdout:
 
     def __init__(self, samples: Samples, roles: Roles) -> None:
         started = time.perf_counter()
+        self.spark = samples.rows.sparkSession
         self.samples = samples
         self.roles = roles
         self.part = F.when(samples.side == TRAIN, TRAIN_PART).otherwise(TEST_PART)
@@ -68,3 +72,17 @@ def fit_linear(holdout: Holdout, settings: Settings = Settings()) -> LinearModel
 def fit_glm(holdout: Holdout, settings: Settings = Settings()) -> LinearModel:
     """Fit the Gaussian, identity-link generalized linear model to the training rows."""
     return holdout.fitter.fit([TRAIN_PART], Penalty.glm(settings))
+
+
+def list_weights(holdout: Holdout, penalty: Penalty) -> DataFrame:
+    """The ``coefficients`` of the linear model fitted under ``penalty``.
+
+    A wide table may have no complete row at all. Only the penalty is then left to minimise, so
+    every weight is listed as 0, with a warning.
+    """
+    if holdout.n_train:
+        model = holdout.fitter.fit([TRAIN_PART], penalty)
+    else:
+        log.warning("there are no training rows, so all weights are 0")
+        model = LinearModel.from_slots(holdout.encoding, {}, 0.0)
+    return model.coefficients(holdout.spark)

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from tabreg.errors import InvalidRowsError
 from tabreg.functions.columns import column, names_where, quoted
 from tabreg.functions.validity import all_missing, all_valid, fields_of, is_invalid
+from tabreg.operators.levels import look_up
 from tabreg.sources.snapshots import SnapshotStore
+from tabreg.sources.storage import checkpointed
 
 AUDIT_COUNTS = ("rows_before", "distinct_before", "rows_after", "distinct_after")
 
 _COPIES = "_tabreg_copies"
 _EMPTY = "_tabreg_empty"
+_ID = "_tabreg_id"
+_REPEATED = "_tabreg_repeated"
 
 
 def drop_duplicate_rows(table: DataFrame) -> DataFrame:
@@ -75,10 +79,14 @@ def audit_duplicates(table: DataFrame) -> DataFrame:
 def find_conflicts(table: DataFrame, id_column: str) -> DataFrame:
     """The ids that have several different rows, with the columns in which these disagree.
 
-    A column disagrees if its least and greatest values differ or it is null in only some rows.
+    Most ids have a single row, which a pass over the id column alone rules out. Among the others,
+    a column disagrees if its least and greatest values differ or it is null in only some rows.
     That takes constant space per id, however many rows the id has.
     """
-    versions = tally_rows(table.where(column(id_column).isNotNull()))
+    rows = table.withColumn(_ID, column(id_column))
+    repeated = rows.groupBy(_ID).agg(F.count("*").alias("n_rows"), F.lit(True).alias(_REPEATED)).where("n_rows > 1")
+    suspects = look_up(rows.where(F.col(_ID).isNotNull()), checkpointed(repeated), [_ID]).where(_REPEATED)
+    versions = tally_rows(suspects.drop(_ID, _REPEATED))
     n_versions = F.count("*")
     disagrees = {
         name: (F.min(column(name)) != F.max(column(name))) | F.count(column(name)).between(1, n_versions - 1)

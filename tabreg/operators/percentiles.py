@@ -47,19 +47,28 @@ def summarize_groups(
         keys: The columns that name a group; null is a group like any other.
         percents: Whole percentages from 1 to 100, by the name of their output column.
         statistics: Further named aggregates over ``value`` and ``n``; at least one.
-        sortable_rows: Groups with more rows than this are searched. If there are more than
-            ``MAX_SEARCHED_GROUPS`` of them, the smallest are sorted after all; each of those
-            holds less than that fraction of the table.
+        sortable_rows: Groups with more rows than this are searched, as far as ``split_by_size`` allows.
     """
-    sizes = values.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
+    small, large = split_by_size(values, keys, sortable_rows)
+    summary = summarize_small_groups(small, keys, percents, statistics)
+    return summary if large is None else summary.unionByName(_by_searching(large, keys, percents, statistics))
+
+
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], sortable_rows: int = SORTABLE_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups of at most ``sortable_rows``, and those of the larger groups if there are any.
+
+    Only the ``MAX_SEARCHED_GROUPS`` largest count as large, which bounds what is broadcast. Any
+    further group holds less than that fraction of the table, and is sorted after all.
+    """
+    sizes = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
     largest = sizes.where(F.col("_rows") > sortable_rows).orderBy(F.desc("_rows")).limit(MAX_SEARCHED_GROUPS)
     large_keys = largest.drop("_rows").toArrow()
     if not large_keys.num_rows:
-        return _by_sorting(values, keys, percents, statistics)
-    large = values.sparkSession.createDataFrame(large_keys)
-    small_groups = _by_sorting(_match(values, large, keys, "anti"), keys, percents, statistics)
-    large_groups = _by_searching(_match(values, large, keys, "semi"), keys, percents, statistics)
-    return small_groups.unionByName(large_groups)
+        return rows, None
+    large = rows.sparkSession.createDataFrame(large_keys)
+    return _match(rows, large, keys, "anti"), _match(rows, large, keys, "semi")
 
 
 def _match(values: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -77,9 +86,10 @@ def _picks(percents: Mapping[str, int]) -> list[Column]:
     ]
 
 
-def _by_sorting(
+def summarize_small_groups(
     values: DataFrame, keys: Sequence[str], percents: Mapping[str, int], statistics: Sequence[Column]
 ) -> DataFrame:
+    """``summarize_groups`` for groups that are known to be small enough to sort, in one pass."""
     in_order = Window.partitionBy(*map(column, keys)).orderBy("value")
     counted = F.sum(F.when(has_value(), F.col("n")))
     ranked = values.select(

@@ -6,7 +6,6 @@ on how many columns it has.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +23,14 @@ from tabreg.functions.columns import (
     stack_levels,
     stack_numbers,
 )
-from tabreg.functions.validity import all_missing, fields_of, is_invalid, is_missing
-from tabreg.operators.percentiles import has_value, summarize_groups
+from tabreg.functions.validity import all_missing, fields_of, is_invalid
+from tabreg.operators.percentiles import (
+    SORTABLE_ROWS,
+    has_value,
+    split_by_size,
+    summarize_groups,
+    summarize_small_groups,
+)
 from tabreg.sources.storage import checkpointed
 
 # The percentiles of a numeric profile, by column name, and the profile's figures in report order.
@@ -33,9 +38,6 @@ PERCENTILES = {"p01": 1, "p05": 5, "p10": 10, "p25": 25, "median": 50, "p75": 75
 COUNTS = ("n_non_null", "n_distinct", "n_missing")
 DISTRIBUTION = ("min", "p01", "p05", "p10", "p25", "median", "mean", "p75", "p85", "p95", "p99", "max")
 
-_SKETCH_PRECISION = 14
-_SKETCH_MERGERS = 256
-
 
 def cover_columns(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give ``figures`` a row for each of ``columns``, numbered by ``ordinal``, even without input.
@@ -129,7 +131,8 @@ def numeric_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile_frequencies(checkpointed(value_frequencies(table, columns)), columns)
 
 
-def _list_percentiles(figures: DataFrame, quantiles: Column, percents: Sequence[int]) -> DataFrame:
+def list_percentiles(figures: DataFrame, quantiles: Column, percents: Sequence[int]) -> DataFrame:
+    """Turn each column's row of ``figures`` into one row per ``pct``, given the array of its ``quantiles``."""
     listed = figures.select("*", F.posexplode(constant_array(percents, "int")).alias("_position", "pct"))
     return listed.select("column_name", "pct", "n_values", quantiles[F.col("_position")].alias("quantile"))
 
@@ -141,29 +144,7 @@ def exact_quantiles(
     named = {f"p{percent}": percent for percent in percents}
     frequencies = checkpointed(value_frequencies(table, columns))
     figures = summarize_groups(frequencies, ["column_name"], named, _group_statistics())
-    return _list_percentiles(cover_columns(figures, columns), F.array(*named), list(named.values()))
-
-
-def sketch_quantiles(table: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
-    """Per column, ``n_values`` and the array of its approximate ``PERCENTILES``. It accepts streams.
-
-    The sketch's error bound is deterministic. It is asked for half of ``rank_error``, which leaves
-    room for the way it turns a percentage into a rank.
-    """
-    shares = [percent / 100 for percent in PERCENTILES.values()]
-    quantiles = F.percentile_approx("value", shares, math.ceil(2 / rank_error))
-    values = stack_numbers(table, columns).where(has_value())
-    return values.groupBy("column_name").agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
-
-
-def list_sketched_quantiles(sketched: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The result of ``sketch_quantiles`` in the shape of ``exact_quantiles``."""
-    return _list_percentiles(cover_columns(sketched, columns), F.sort_array("quantiles"), list(PERCENTILES.values()))
-
-
-def approx_quantiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Like ``exact_quantiles``, but off by up to ``rank_error`` of the rows and shuffling only sketches."""
-    return list_sketched_quantiles(sketch_quantiles(table, columns, rank_error), columns)
+    return list_percentiles(cover_columns(figures, columns), F.array(*named), list(named.values()))
 
 
 def profile_groups(
@@ -171,7 +152,7 @@ def profile_groups(
 ) -> DataFrame:
     """Per group and column: ``n_values``, ``n_missing``, and the values' range, mean and exact percentiles.
 
-    Groups may be many and tiny, or few and huge, or both.
+    Equal values are counted before they are shuffled, which pays off when the groups are large.
     """
     group = [*keys, "column_name"]
     values = stack_numbers(table, columns, keep=[column(key) for key in keys])
@@ -179,6 +160,26 @@ def profile_groups(
     return summarize_groups(checkpointed(frequencies), group, percents, _group_statistics())
 
 
+def profile_many_groups(
+    table: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    percents: Mapping[str, int] = PERCENTILES,
+    sortable_rows: int = SORTABLE_ROWS,
+) -> DataFrame:
+    """The result of ``profile_groups``, for a table in which most groups are tiny and a few may be huge.
+
+    Tiny groups have few equal values to combine, so their rows are shuffled just once, and only then stacked.
+    """
+    small, large = split_by_size(checkpointed(table.select(*map(column, [*keys, *columns]))), keys, sortable_rows)
+    # Unlike ``unpivot``, ``inline`` lets Spark remember that a group's rows are already together.
+    cells = [F.struct(F.lit(name).alias("column_name"), as_number(name).alias("value")) for name in columns]
+    values = small.repartition(*map(column, keys)).select(*map(column, keys), F.inline(F.array(*cells)))
+    group = [*keys, "column_name"]
+    profile = summarize_small_groups(values.withColumn("n", F.lit(1)), group, percents, _group_statistics())
+    return profile if large is None else profile.unionByName(profile_groups(large, keys, columns, percents))
+
+
 def profile_months(
     table: DataFrame, time_column: str, columns: Sequence[str], percents: Mapping[str, int] = PERCENTILES
 ) -> DataFrame:
@@ -265,25 +266,3 @@ def content_summary(table: DataFrame) -> DataFrame:
         *_range_and_mean(finite),
     )
     return cover_columns(figures, table.columns).drop("ordinal", "min", "max")
-
-
-def approx_column_counts(table: DataFrame) -> DataFrame:
-    """Exact ``n_missing`` and estimated ``approx_distinct`` (standard error under 1%) per column.
-
-    Only HyperLogLog sketches are shuffled. They are merged in two steps, so that no task
-    receives one from every partition. Hashing first lets null count, and any type be sketched.
-    """
-    sketches = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count_if(is_missing(field)).alias("n_missing"),
-            F.expr(f"hll_sketch_agg(xxhash64({quoted(field.name)}), {_SKETCH_PRECISION}) AS sketch"),
-        )
-        for field in table.schema
-    ]
-    mergers = table.withColumn("_tabreg_merger", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("_tabreg_merger")
-    partial = mergers.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    figures = partial.groupBy("column_name").agg(
-        F.sum("n_missing").alias("n_missing"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct")
-    )
-    return cover_columns(figures, table.columns).drop("ordinal").withColumnRenamed("n_distinct", "approx_distinct")

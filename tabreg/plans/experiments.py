@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime
 import itertools
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.config import Settings
+from tabreg.config import LABEL_MODES, Settings
 from tabreg.functions.columns import column, small_table
 from tabreg.functions.draws import keyed_draw
 from tabreg.functions.metrics import METRICS, metric_columns
@@ -27,6 +27,7 @@ from tabreg.operators.levels import rank_labels, with_ranked_target
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import Samples, split_rows
 from tabreg.session import side_by_side
+from tabreg.sources.storage import cached
 
 _OUTCOME_SCHEMA = "n_train bigint, n_test bigint, r2 double, mse double, rmse double, mae double"
 _WEIGHTS_SCHEMA = "part bigint, trial int, intercept double, by_level array<array<double>>, by_number array<double>"
@@ -84,6 +85,21 @@ def _run_on_holdout(holdout: Holdout, trials: Sequence[Trial]) -> list[tuple]:
     return run_trials(holdout.samples.rows, holdout.roles, [holdout.part], holdout.fitter, trials)
 
 
+def _run_on_parts(
+    rows: DataFrame, roles: Roles, parts: Sequence[Column], trials_for: Callable[[list[int]], Sequence[Trial]]
+) -> list[tuple]:
+    """Run the trials that ``trials_for`` makes from the sorted numbers of the parts that have rows.
+
+    Both passes read all rows, so these are cached, with their parts worked out.
+    """
+    named = {f"_tabreg_part_{number}": part for number, part in enumerate(parts)}
+    needed = [*named, *roles.predictors, roles.target]
+    with cached(rows.withColumns(named).select(*map(column, needed))) as parted:
+        memberships = list(map(column, named))
+        fitter = linear_fitter(parted, roles, memberships)
+        return run_trials(parted, roles, memberships, fitter, trials_for(sorted(fitter.sizes)))
+
+
 def penalty_sweep(
     holdout: Holdout, reg_params: Sequence[float], elastic_nets: Sequence[float], settings: Settings = Settings()
 ) -> DataFrame:
@@ -93,7 +109,7 @@ def penalty_sweep(
         for key in itertools.product(reg_params, elastic_nets, (False, True))
     ]
     schema = f"reg_param double, elastic_net double, standardize boolean, {_OUTCOME_SCHEMA}"
-    return small_table(holdout.samples.rows.sparkSession, _run_on_holdout(holdout, trials), schema)
+    return small_table(holdout.spark, _run_on_holdout(holdout, trials), schema)
 
 
 def predictor_ablation(holdout: Holdout, penalty: Penalty = Penalty.glm()) -> DataFrame:
@@ -104,7 +120,7 @@ def predictor_ablation(holdout: Holdout, penalty: Penalty = Penalty.glm()) -> Da
     ]
     (*_, full_rmse, _), *reduced = _run_on_holdout(holdout, trials)
     schema = f"column_name string, n_slots int, {_OUTCOME_SCHEMA}, full_rmse double"
-    return small_table(holdout.samples.rows.sparkSession, [(*outcome, full_rmse) for outcome in reduced], schema)
+    return small_table(holdout.spark, [(*outcome, full_rmse) for outcome in reduced], schema)
 
 
 def cross_validate(
@@ -113,7 +129,7 @@ def cross_validate(
     """Test on each ``fold`` a model trained on the others. All rows of an id share a fold."""
     parts = [F.floor(keyed_draw(roles.id, seed) * n_folds)]
     trials = [Trial((fold,), set(range(n_folds)) - {fold}, [fold], penalty) for fold in range(n_folds)]
-    outcomes = run_trials(rows, roles, parts, linear_fitter(rows, roles, parts), trials)
+    outcomes = _run_on_parts(rows, roles, parts, lambda _: trials)
     return small_table(rows.sparkSession, outcomes, f"fold int, {_OUTCOME_SCHEMA}")
 
 
@@ -133,20 +149,21 @@ def split_sensitivity(
         rows = rows.withColumn(draw, keyed_draw(roles.id, seed))
         parts.append(sum(((F.col(draw) >= share).cast("int") for share in shares), F.lit(first)))
         trials += [Trial((seed, share), bands[:cut], bands[cut:], penalty) for cut, share in enumerate(shares, start=1)]
-    outcomes = run_trials(rows, roles, parts, linear_fitter(rows, roles, parts), trials)
+    outcomes = _run_on_parts(rows, roles, parts, lambda _: trials)
     return small_table(rows.sparkSession, outcomes, f"seed bigint, train_split double, {_OUTCOME_SCHEMA}")
 
 
 def monthly_backtest(rows: DataFrame, roles: Roles, time_column: str, penalty: Penalty = Penalty.glm()) -> DataFrame:
     """Test on each calendar ``month`` but the first a model trained on all earlier months."""
+
+    def trials_for(months: list[int]) -> list[Trial]:
+        return [
+            Trial((datetime.date(month // 12, month % 12 + 1, 1),), months[:position], [month], penalty)
+            for position, month in enumerate(months[1:], start=1)
+        ]
+
     parts = [F.year(column(time_column)) * 12 + F.month(column(time_column)) - 1]
-    fitter = linear_fitter(rows, roles, parts)
-    months = sorted(fitter.sizes)
-    trials = [
-        Trial((datetime.date(month // 12, month % 12 + 1, 1),), months[:position], [month], penalty)
-        for position, month in enumerate(months[1:], start=1)
-    ]
-    outcomes = run_trials(rows, roles, parts, fitter, trials)
+    outcomes = _run_on_parts(rows, roles, parts, trials_for)
     return small_table(rows.sparkSession, outcomes, f"month date, {_OUTCOME_SCHEMA}")
 
 
@@ -159,12 +176,13 @@ def compare_label_modes(
     def summarize(label_mode: str) -> tuple:
         labelled = sided
         if label_mode == "rank":
-            labelled = with_ranked_target(sided, roles.target, rank_labels(rows, roles.target))
+            labelled = with_ranked_target(sided, roles.target, rank_labels(sided, roles.target))
         holdout = Holdout(Samples(labelled, F.col("_tabreg_side")), roles)
         return label_mode, *assess(learner, holdout, settings, decimals=None).summary
 
-    spark = rows.sparkSession
-    return small_table(spark, side_by_side(spark, summarize, ("value", "rank")), f"label_mode string, {SUMMARY_SCHEMA}")
+    with cached(sided):
+        summaries = side_by_side(rows.sparkSession, summarize, LABEL_MODES)
+    return small_table(rows.sparkSession, summaries, f"label_mode string, {SUMMARY_SCHEMA}")
 
 
 def tree_settings_sweep(
@@ -177,6 +195,5 @@ def tree_settings_sweep(
         assessment = assess(learner, holdout, replace(settings, max_depth=depth, max_bins=bins), decimals=None)
         return depth, bins, *assessment.summary
 
-    spark = holdout.samples.rows.sparkSession
-    outcomes = side_by_side(spark, summarize, itertools.product((BOOSTING, FOREST), max_depths, max_bins))
-    return small_table(spark, outcomes, f"max_depth int, max_bins int, {SUMMARY_SCHEMA}")
+    outcomes = side_by_side(holdout.spark, summarize, itertools.product((BOOSTING, FOREST), max_depths, max_bins))
+    return small_table(holdout.spark, outcomes, f"max_depth int, max_bins int, {SUMMARY_SCHEMA}")

@@ -41,8 +41,7 @@ class Attempt:
         of the stages it reads. It decides where the stage is stored, so one made from other inputs
         is never found. Nor is a half-written one.
         """
-        digest = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:32]
-        store = SnapshotStore(self._spark, f"{self._folder}/{name}/{digest}")
+        store = self._store(name, inputs)
         finished = store.latest()
         if finished is not None:
             log.info("stage %s is reused from attempt %d", name, finished.facts["attempt"])
@@ -53,3 +52,11 @@ class Attempt:
             snapshot.facts["attempt"] = self.number
         log.info("stage %s took %.1f s and is stored in %s", name, time.perf_counter() - started, snapshot.path)
         return snapshot
+
+    def can_reuse(self, name: str, inputs: list) -> bool:
+        """Whether ``stage`` would find its result already stored."""
+        return self._store(name, inputs).latest() is not None
+
+    def _store(self, name: str, inputs: list) -> SnapshotStore:
+        digest = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:32]
+        return SnapshotStore(self._spark, f"{self._folder}/{name}/{digest}")

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
-from functools import cache, cached_property
-from threading import Lock
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,21 +138,18 @@ class Workflow:
         ]
         for name, reads, inputs, compute in preparation[: len(stages)]:
             self._finished[name] = attempt.stage(name, [reads and self._finished[reads].path, inputs], compute)
+        self._run_models(attempt, [learner for learner in LEARNERS if learner.name in stages])
 
-        holdout, once = cache(lambda: Holdout(self.samples, self.roles)), Lock()
+    def _run_models(self, attempt: Attempt, learners: list[Learner]) -> None:
+        split, settings = self._finished["split"].path, asdict(self.config.settings)
+        inputs = {learner.name: [split, *map(settings.get, learner.settings)] for learner in learners}
+        all_stored = all(attempt.can_reuse(*stage) for stage in inputs.items())
+        holdout = None if all_stored else Holdout(self.samples, self.roles)
 
         def model_stage(learner: Learner) -> Snapshot:
-            def compute(stage: Snapshot) -> None:
-                with once:
-                    shared = holdout()
-                self._fit(learner, shared, stage)
+            return attempt.stage(learner.name, inputs[learner.name], partial(self._fit, learner, holdout))
 
-            inputs = [self._finished["split"].path, [getattr(settings, name) for name in learner.settings]]
-            return attempt.stage(learner.name, inputs, compute)
-
-        learners = [learner for learner in LEARNERS if learner.name in stages]
-        for learner, stage in zip(learners, side_by_side(self.spark, model_stage, learners)):
-            self._finished[learner.name] = stage
+        self._finished.update(zip(inputs, side_by_side(self.spark, model_stage, learners)))
 
     @property
     def _model_stages(self) -> dict[str, Snapshot]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import cleaning
-from tabreg.queries.tables import ID, SUBSCRIBER_SCHEMA, clean_sql, empty_rows_sql, read
+from tabreg.queries.sql_parts import clean_sql, empty_rows_sql
+from tabreg.queries.tables import ID, SUBSCRIBER_SCHEMA, read
 from tabreg.sources.snapshots import SnapshotStore
 from tabreg.sources.storage import standing_folder
 

@@ -10,19 +10,8 @@ from pyspark.sql import functions as F
 from tabreg.operators import levels, model_tables
 from tabreg.operators.cleaning import drop_invalid_rows, modelling_rows
 from tabreg.operators.roles import Roles, assign_roles, empty_predictors
-from tabreg.queries.tables import (
-    CATEGORIES,
-    ID,
-    MESSAGES_SQL,
-    NUMBERS,
-    ROLES,
-    TARGET,
-    VALID_SUBSCRIBERS_SQL,
-    each_message,
-    read,
-    stacked_sql,
-    valid_subscribers,
-)
+from tabreg.queries.sql_parts import MESSAGES_SQL, VALID_SUBSCRIBERS_SQL, stacked_sql
+from tabreg.queries.tables import CATEGORIES, ID, NUMBERS, ROLES, TARGET, each_message, read, valid_subscribers
 from tabreg.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)

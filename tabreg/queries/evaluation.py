@@ -12,23 +12,24 @@ from tabreg.operators.cleaning import drop_invalid_rows
 from tabreg.operators.profiling import DISTRIBUTION, PERCENTILES
 from tabreg.operators.splitting import split_rows
 from tabreg.plans import experiments
+from tabreg.queries.sql_parts import (
+    METRICS_SQL,
+    SORTED_VALUES_SQL,
+    TRAINS_SQL,
+    VALID_SUBSCRIBERS_SQL,
+    percentile_sql,
+    stacked_sql,
+)
 from tabreg.queries.tables import (
     CATEGORIES,
     ID,
-    METRICS_SQL,
     ROLES,
-    SORTED_VALUES_SQL,
     TARGET,
-    TRAINS_SQL,
-    VALID_SUBSCRIBERS_SQL,
     each_message,
-    percentile_sql,
     read,
-    stacked_sql,
     subscriber_holdout,
     valid_subscribers,
 )
-from tabreg.sources.storage import cached
 
 ESTIMATES_AS_SCORES = {TARGET: "label", "estimate": "prediction"}
 
@@ -113,8 +114,8 @@ LEVEL_MEAN_BASELINE_SQL = f"""
 
 def label_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicting a bill's amount with predicting its frequency rank, on the same rows and model."""
-    with cached(valid_subscribers(spark, data_dir)) as rows:
-        return experiments.compare_label_modes(rows, ROLES).select("label_mode", "n_test", "r2", "rmse", "mae")
+    comparison = experiments.compare_label_modes(valid_subscribers(spark, data_dir), ROLES)
+    return comparison.select("label_mode", "n_test", "r2", "rmse", "mae")
 
 
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,19 +132,18 @@ def predictor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the generalized linear model on five rotating splits, so that every row is tested once."""
-    with cached(valid_subscribers(spark, data_dir)) as rows:
-        return experiments.cross_validate(rows, ROLES).select("fold", *_TEST_FIGURES)
+    return experiments.cross_validate(valid_subscribers(spark, data_dir), ROLES).select("fold", *_TEST_FIGURES)
 
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the generalized linear model's test accuracy moves with the seed and the training share."""
-    with cached(valid_subscribers(spark, data_dir)) as rows:
-        outcomes = experiments.split_sensitivity(rows, ROLES, range(1234, 1239), (0.5, 0.8, 0.9))
+    rows = valid_subscribers(spark, data_dir)
+    outcomes = experiments.split_sensitivity(rows, ROLES, range(1234, 1239), (0.5, 0.8, 0.9))
     return outcomes.select("seed", "train_split", *_TEST_FIGURES)
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the generalized linear model each month on all earlier bills and test it on that month's."""
     messages = each_message(read(spark, data_dir, "bill_feed"), ["billed_at", *ROLES.predictors, TARGET])
-    with cached(drop_invalid_rows(messages)) as rows:
-        return experiments.monthly_backtest(rows, ROLES, "billed_at").selectExpr("month AS bill_month", *_TEST_FIGURES)
+    backtest = experiments.monthly_backtest(drop_invalid_rows(messages), ROLES, "billed_at")
+    return backtest.selectExpr("month AS bill_month", *_TEST_FIGURES)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tabreg.config import Settings
 from tabreg.models.comparison import GLM, LINEAR, assess
-from tabreg.models.holdout import Holdout, fit_glm, fit_linear
+from tabreg.models.holdout import Holdout, fit_glm, fit_linear, list_weights
 from tabreg.models.many_levels import fit_many_levels
+from tabreg.models.penalty import Penalty
 from tabreg.models.per_group import fit_glm_per_group
 from tabreg.operators.cleaning import drop_invalid_rows
 from tabreg.operators.evaluation import regression_metrics
@@ -37,12 +38,12 @@ def glm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the elastic net's weights by column and level."""
-    return fit_linear(subscriber_holdout(spark, data_dir)).coefficients(spark)
+    return list_weights(subscriber_holdout(spark, data_dir), Penalty.linear())
 
 
 def glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the generalized linear model's weights by column and level."""
-    return fit_glm(subscriber_holdout(spark, data_dir)).coefficients(spark)
+    return list_weights(subscriber_holdout(spark, data_dir), Penalty.glm())
 
 
 def linear_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +52,24 @@ def linear_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.score(fit_linear(holdout))
 
 
+def glm_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the generalized linear model's prediction for every test row."""
+    holdout = subscriber_holdout(spark, data_dir)
+    return holdout.score(fit_glm(holdout))
+
+
 def wide_linear_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the elastic net to the wide, partly collinear usage panel and show which features it keeps."""
     panel = read(spark, data_dir, "usage_panel")
-    model = fit_linear(Holdout.of(panel, assign_roles(panel.schema, ID, TARGET)), Settings(max_iter=10_000))
-    return model.coefficients(spark).withColumn("selected", F.col("weight") != 0)
+    holdout = Holdout.of(panel, assign_roles(panel.schema, ID, TARGET))
+    return list_weights(holdout, Penalty.linear(Settings(max_iter=10_000))).withColumn("selected", F.col("weight") != 0)
 
 
 def csv_chosen_predictors_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the generalized linear model to five chosen columns of the dealers' CSV sheets."""
     sheets = load_table(spark, csv_files(spark, data_dir, "dealer_csv"), "csv")
     roles = assign_roles(sheets.schema, ID, TARGET, DEALER_NUMBERS + DEALER_CATEGORIES, categorical=DEALER_CATEGORIES)
-    return fit_glm(Holdout.of(sheets, roles)).coefficients(spark)
+    return list_weights(Holdout.of(sheets, roles), Penalty.glm())
 
 
 def many_level_glm(spark: SparkSession, data_dir: str) -> DataFrame:

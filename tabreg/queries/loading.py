@@ -10,18 +10,10 @@ from pyspark.sql.types import StructType
 
 from tabreg.operators.profiling import content_summary
 from tabreg.operators.roles import assign_roles, describe_roles
-from tabreg.queries.tables import (
-    BILLING_DECLARED_SCHEMA,
-    BILLING_IMPORT_SCHEMA,
-    CATEGORIES,
-    ID,
-    NUMBERS,
-    TARGET,
-    read,
-    stacked_sql,
-)
+from tabreg.queries.sql_parts import stacked_sql
+from tabreg.queries.tables import BILLING_DECLARED_SCHEMA, BILLING_IMPORT_SCHEMA, CATEGORIES, ID, NUMBERS, TARGET, read
 from tabreg.session import side_by_side
-from tabreg.sources.csv_lines import load_declared, restore_files
+from tabreg.sources.csv_lines import load_declared, write_csv_files
 from tabreg.sources.files import export_table, load_expected, load_table
 from tabreg.sources.storage import new_folder, standing_folder
 
@@ -29,8 +21,8 @@ FORMATS = ("csv", "json", "orc", "parquet")
 
 
 def csv_files(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """Restore the CSV files that the table ``archive`` holds line by line, and return their path."""
-    return restore_files(read(spark, data_dir, archive), new_folder(spark, archive))
+    """Write the lines that the table ``archive`` holds as CSV files, and return their folder."""
+    return write_csv_files(read(spark, data_dir, archive), new_folder(spark, archive))
 
 
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:

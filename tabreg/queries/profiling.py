@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabreg.operators import profiling
+from tabreg.operators import profiling, sketches
 from tabreg.operators.cleaning import AUDIT_COUNTS, clean, drop_empty_rows
 from tabreg.operators.incremental import IncrementalProfile
 from tabreg.operators.profiling import COUNTS, DISTRIBUTION, PERCENTILES
 from tabreg.operators.roles import assign_roles
 from tabreg.plans.exploration import explore
 from tabreg.queries.cleaning import CLEAN_SUBSCRIBERS_SQL, DUPLICATE_AUDIT_SQL
+from tabreg.queries.sql_parts import (
+    FILLED_MESSAGES_SQL,
+    MESSAGES_SQL,
+    SORTED_VALUES_SQL,
+    clean_sql,
+    missing_sql,
+    percentile_sql,
+    stacked_sql,
+)
 from tabreg.queries.tables import (
     CATEGORIES,
-    FILLED_MESSAGES_SQL,
     ID,
-    MESSAGES_SQL,
     NUMBERS,
     OBSERVATION,
-    SORTED_VALUES_SQL,
     TARGET,
-    clean_sql,
     each_filled_message,
     each_message,
-    missing_sql,
-    percentile_sql,
     quarterly_loads,
     read,
-    stacked_sql,
 )
 from tabreg.sources.storage import new_folder
 
@@ -125,12 +127,12 @@ EXACT_QUANTILES_SQL = f"""
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate nine percentiles of the usage panel's numbers, to within 0.1% of the rows."""
     panel = clean(read(spark, data_dir, "usage_panel"))
-    return profiling.approx_quantiles(panel, assign_roles(panel.schema, ID, TARGET).continuous, rank_error=0.001)
+    return sketches.approx_quantiles(panel, assign_roles(panel.schema, ID, TARGET).continuous, rank_error=0.001)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of each column of the raw feed, to spot those too varied to encode."""
-    return profiling.approx_column_counts(read(spark, data_dir, "bill_feed"))
+    return sketches.approx_column_counts(read(spark, data_dir, "bill_feed"))
 
 
 def target_mean_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +151,7 @@ def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each account's usage and bills, with exact quartiles however large the account."""
     messages = each_filled_message(read(spark, data_dir, "bill_feed"), ["account_id", *ACCOUNT_MEASURES])
     quartiles = {"p25": 25, "median": 50, "p75": 75}
-    profile = profiling.profile_groups(messages, ["account_id"], ACCOUNT_MEASURES, quartiles)
+    profile = profiling.profile_many_groups(messages, ["account_id"], ACCOUNT_MEASURES, quartiles)
     return profile.select("account_id", "column_name", "n_values", "n_missing", "min", *quartiles, "max")
 
 

@@ -8,20 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.config import Settings
 from tabreg.operators import splitting
-from tabreg.queries.tables import (
-    CATEGORIES,
-    FILLED_MESSAGES_SQL,
-    ID,
-    NUMBERS,
-    ROLES,
-    TARGET,
-    TRAINS_SQL,
-    VALID_SUBSCRIBERS_SQL,
-    each_filled_message,
-    read,
-    stacked_sql,
-    valid_subscribers,
-)
+from tabreg.queries.sql_parts import FILLED_MESSAGES_SQL, TRAINS_SQL, VALID_SUBSCRIBERS_SQL, stacked_sql
+from tabreg.queries.tables import CATEGORIES, ID, NUMBERS, ROLES, TARGET, each_filled_message, read, valid_subscribers
 from tabreg.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)

@@ -16,18 +16,16 @@ from tabreg.queries.encoding import FEED_CATEGORIES
 from tabreg.queries.evaluation import ESTIMATES_AS_SCORES, SCORED_ESTIMATES_SQL
 from tabreg.queries.loading import csv_files
 from tabreg.queries.profiling import SUMMARY_OF_STACKED_SQL
+from tabreg.queries.sql_parts import FILLED_MESSAGES_SQL, METRICS_SQL, stacked_sql
 from tabreg.queries.tables import (
     BILLING_IMPORT_SCHEMA,
     ESTIMATE_SCHEMA,
     FEED_SCHEMA,
-    FILLED_MESSAGES_SQL,
     ID,
-    METRICS_SQL,
     NUMBERS,
     OBSERVATION,
     ROLES,
     TARGET,
-    stacked_sql,
     subscriber_holdout,
     table_path,
 )

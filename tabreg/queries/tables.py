@@ -72,53 +72,3 @@ def quarterly_loads(feed: DataFrame, columns: Sequence[str]) -> dict[str, DataFr
     """The feed's ``message_id``, ``received_at`` and ``columns``, as a load per calendar quarter of receipt."""
     messages = feed.select("message_id", "received_at", *columns)
     return separate_loads(messages, F.expr("concat(year(received_at), '-Q', quarter(received_at))"))
-
-
-def any_value_sql(schema: str) -> str:
-    """An SQL test that some column of ``schema`` is neither null nor NaN."""
-    fields = (field.split(maxsplit=1) for field in schema.split(", "))
-    return " OR ".join(f"NOT isnan({name})" if kind == "double" else f"{name} IS NOT NULL" for name, kind in fields)
-
-
-def stacked_sql(source: str, columns: Sequence[str], value: str, value_type: str, keep: str = "") -> str:
-    """SQL that stacks ``columns`` of ``source`` into ``keep``, ``column_name`` and ``value``."""
-    return " UNION ALL ".join(
-        f"SELECT {keep}{', ' if keep else ''}'{name}' AS column_name, {name}::{value_type} AS {value} FROM {source}"
-        for name in columns
-    )
-
-
-def percentile_sql(values: str, percent: int | str) -> str:
-    """SQL that picks from the sorted list ``values`` the entry at rank ceil(percent * n / 100)."""
-    return f"{values}[({percent} * len({values}) + 99) // 100]"
-
-
-SORTED_VALUES_SQL = "list(value ORDER BY value) FILTER (WHERE NOT isnan(value))"
-TRAINS_SQL = "('0x' || md5('1234:' || id)[:8])::BIGINT < 0.8 * 4294967296"
-VALID_SUBSCRIBERS_SQL = f"""
-    SELECT DISTINCT * FROM subscribers
-    WHERE COLUMNS(*) IS NOT NULL AND isfinite(COLUMNS({[*NUMBERS, TARGET]})::DOUBLE)
-"""
-MESSAGES_SQL = "SELECT DISTINCT * FROM bill_feed"
-FILLED_MESSAGES_SQL = f"{MESSAGES_SQL} WHERE {any_value_sql(OBSERVATION_SCHEMA)}"
-METRICS_SQL = """
-    CASE WHEN min(label) < max(label) THEN 1 - avg((label - prediction) ** 2) / var_pop(label) END AS r2,
-    avg((label - prediction) ** 2) AS mse,
-    sqrt(avg((label - prediction) ** 2)) AS rmse,
-    avg(abs(label - prediction)) AS mae
-"""
-
-
-def clean_sql(table: str) -> str:
-    """SQL for the distinct rows of any ``table`` that hold something other than null and NaN."""
-    return f"SELECT * FROM {table} EXCEPT {empty_rows_sql(table)}"
-
-
-def empty_rows_sql(table: str) -> str:
-    """SQL for the rows of any ``table`` that hold only null and NaN."""
-    return f"SELECT * FROM {table} WHERE {missing_sql('COLUMNS(*)')}"
-
-
-def missing_sql(value: str) -> str:
-    """An SQL test that ``value``, of any type, is null or NaN."""
-    return f"({value} IS NULL OR (typeof({value}) IN ('FLOAT', 'DOUBLE') AND {value}::VARCHAR LIKE '%nan'))"

@@ -11,36 +11,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
+from tabreg.errors import SchemaError
 from tabreg.sources.files import WHOLE_NUMBER
 from tabreg.sources.snapshots import SnapshotStore
 from tabreg.sources.storage import cached
 
-LINES_PER_FILE = 250_000
+# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
+_IDS_PER_TASK = 2**33
 
 # Spark's casts trim white space and accept suffixes such as '1d'; a declared load does not.
 _REAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Lay the lines out as CSV files under a new ``folder`` and return the path to load them by.
+def write_csv_files(lines: DataFrame, folder: str) -> str:
+    """Lay the data lines out as CSV files in a new ``folder``, and return it.
 
-    A long export is cut into pieces that each repeat its header, so no task writes more than
-    ``lines_per_file`` lines of one export.
+    Records don't depend on their file or their order, so nothing is shuffled: each task writes the
+    lines that it reads as one file, however large a single export is. As when Spark loads a
+    folder, the first export's header stands for all.
     """
-    records = lines.where("line_no > 1").withColumn("piece", F.expr(f"line_no div {lines_per_file}"))
-    pieces = lines.select("file_id", F.expr(f"line_no div {lines_per_file}").alias("piece")).distinct()
-    headers = lines.where("line_no = 1").hint("shuffle_hash").join(pieces, "file_id")
-    (
-        records.unionByName(headers)
-        .select(F.concat_ws("-", "file_id", "piece").alias("export"), "line_no", "line_text")
-        .repartition("export")
-        .sortWithinPartitions("export", "line_no")
-        .drop("line_no")
-        .write.partitionBy("export")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
-    return f"{folder}/export=*"
+    header = lines.where("line_no = 1").orderBy("file_id").first()
+    if header is None:
+        raise SchemaError("the archive holds no header line")
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    texts = F.array(F.when(starts_file, F.lit(header.line_text)), F.expr("if(line_no > 1, line_text, NULL)"))
+    written = lines.select(texts.alias("texts")).select(F.explode("texts").alias("text")).where("text IS NOT NULL")
+    written.write.option("maxRecordsPerFile", 0).text(folder)
+    return folder
 
 
 @dataclass(frozen=True)

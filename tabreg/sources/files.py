@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType, TimestampType
 
 from tabreg.errors import SchemaError
 from tabreg.functions.columns import column
@@ -48,30 +48,32 @@ def load_table(
 
 
 def _infer_csv_schema(reader: DataFrameReader, path: str) -> StructType:
-    """Spark's inferred schema, with its decimal and timestamp columns checked against their text.
-
-    Spark takes '12:30' and '2024-03' for timestamps, and even '2024' if a timestamp came before
-    it. It takes '1.5E1' for a whole number, and pads decimals to the width of a bigint.
-    """
+    """Spark's inferred schema, with any decimal and timestamp columns checked against their text."""
     inferred = reader.option("inferSchema", "true").load(path).schema
     doubtful = [field for field in inferred if isinstance(field.dataType, (DecimalType, TimestampType))]
     if not doubtful:
         return inferred
-    checks = [
-        F.struct(
-            F.bool_and(column(field.name).rlike(WHOLE_NUMBER if isinstance(field.dataType, DecimalType) else _DATED)),
-            F.max(F.length(F.ltrim(column(field.name), F.lit("+-0")))),
-        )
-        for field in doubtful
-    ]
     texts = reader.load(path, schema=StructType([StructField(name, StringType()) for name in inferred.names]))
-    types = {field.name: field.dataType for field in inferred}
-    for field, (confirmed, digits) in zip(doubtful, texts.agg(*checks).first()):
-        if isinstance(field.dataType, DecimalType):
-            types[field.name] = DecimalType(digits, 0) if confirmed else DoubleType()
-        elif not confirmed:
-            types[field.name] = StringType()
-    return StructType([StructField(name, kind) for name, kind in types.items()])
+    verdicts = texts.agg(*map(_checked_type, doubtful)).first()
+    types = {field.name: DataType.fromDDL(verdict) for field, verdict in zip(doubtful, verdicts)}
+    return StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in inferred])
+
+
+def _checked_type(field: StructField) -> Column:
+    """An aggregate that names the type which all texts of a supposed decimal or timestamp column fit.
+
+    Spark takes '12:30' and '2024-03' for timestamps, and even '2024' if a timestamp came before
+    it. It takes '1.5E1' and '2,5' for whole numbers, and pads decimals to the width of a bigint.
+    """
+    text = column(field.name)
+    if isinstance(field.dataType, TimestampType):
+        return F.when(F.bool_and(text.rlike(_DATED)), "timestamp").otherwise("string")
+    digits = F.max(F.length(F.ltrim(text, F.lit("+-0"))))
+    return (
+        F.when(F.bool_and(text.rlike(WHOLE_NUMBER)), F.format_string("decimal(%d,0)", digits))
+        .when(F.count(text.try_cast("double")) == F.count(text), "double")
+        .otherwise("string")
+    )
 
 
 def load_expected(spark: SparkSession, path: str, expected: StructType) -> DataFrame:

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tabreg.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,14 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session that names none gets a temporary folder instead.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tabreg-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()).rstrip("/")
+        if not named and not is_single_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tabreg-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

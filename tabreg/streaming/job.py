@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabreg.functions.columns import small_table
+from tabreg.session import is_single_machine
 from tabreg.sources.files import READ_OPTIONS
 from tabreg.sources.filesystem import is_file
 from tabreg.sources.snapshots import SnapshotStore
@@ -24,13 +25,8 @@ from tabreg.sources.snapshots import SnapshotStore
 BYTES_PER_BATCH = 256 * 2**30
 RESULT = "result"
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_MIN_STATE_PARTITIONS = 200
 
 
 def watch_files(
@@ -68,6 +64,17 @@ class StreamJob:
         return self.read()
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State on disk, in a partition per core. Its partitions are fixed for good, so a cluster gets room to grow."""
+    least = 1 if is_single_machine(spark) else _MIN_STATE_PARTITIONS
+    return {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(max(least, spark.sparkContext.defaultParallelism)),
+    }
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those ``defaults`` that the session doesn't set itself."""
@@ -124,5 +131,5 @@ class Destination:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        with _session_defaults(spark, _STATE_DEFAULTS):
+        with _session_defaults(spark, _state_defaults(spark)):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()

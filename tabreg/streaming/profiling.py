@@ -9,13 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabreg.operators.profiling import (
-    category_profile,
-    cover_columns,
-    list_sketched_quantiles,
-    numeric_summary,
-    sketch_quantiles,
-)
+from tabreg.operators.profiling import category_profile, cover_columns, numeric_summary
+from tabreg.operators.sketches import list_sketched_quantiles, sketch_quantiles
 from tabreg.streaming.job import Destination, StreamJob
 
 

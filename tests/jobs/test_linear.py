@@ -42,6 +42,7 @@ def test_coefficients(spark, data_dir, design, job, penalty):
 
 def test_holdout_scores(spark, data_dir, design):
     assert_records(linear.linear_holdout_scores(spark, data_dir), holdout_scores(design, **ELASTIC_NET))
+    assert_records(linear.glm_holdout_scores(spark, data_dir), holdout_scores(design))
 
 
 def test_wide_selection_keeps_exactly_the_features_of_the_optimum(spark, data_dir):

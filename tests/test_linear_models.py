@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabreg import GLM, EmptySideError, Holdout, Model, Settings, assess, assign_roles, fit_glm, fit_linear
 from tabreg.functions.columns import small_table
 from tabreg.models import moments
+from tabreg.models.holdout import list_weights
 from tabreg.models.linear import IterativeFitter
 from tabreg.models.many_levels import fit_many_levels
 from tabreg.models.moments import Moments, gather_moments
@@ -116,6 +117,14 @@ def test_an_empty_side_is_named(signal, train_split, side):
         assess(GLM, holdout_of(signal, Settings(train_split=train_split)))
 
 
+def test_without_a_complete_row_weights_are_listed_as_zero_but_no_model_is_fitted(signal, caplog):
+    holdout = holdout_of(signal.withColumn("x1", F.expr("double('NaN')")))
+    assert_rows(list_weights(holdout, Penalty.linear()), [(name, None, 0.0) for name in ("x1", "x2", "(intercept)")])
+    assert "no training rows" in caplog.text
+    with pytest.raises(EmptySideError):
+        fit_linear(holdout)
+
+
 def test_a_fold_without_rows_has_no_metrics(signal):
     one_id = signal.withColumn("id", F.lit(1))
     folds = cross_validate(one_id, assign_roles(one_id.schema, "id", "label"))

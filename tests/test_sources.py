@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tabreg import SchemaError, export_table, load_table
 from tabreg.functions.columns import small_table
-from tabreg.sources.csv_lines import check_lines, restore_files
+from tabreg.sources.csv_lines import check_lines, write_csv_files
 from tabreg.sources.files import load_expected
 from tests.comparing import assert_rows
 
@@ -54,6 +54,7 @@ def test_inferred_types_fit_every_value_in_any_order(spark, tmp_path, order):
         ("string", "2024-03-01 10:00:00", "2024"),
         ("string", "12:30", "13:45"),
         ("string", "1", "NA"),
+        ("string", "1", '"2,5"'),
         ("string", "", ""),
     ]
     types, *rows = zip(*columns)
@@ -70,13 +71,20 @@ def test_expected_types_are_parsed_from_the_text(spark, tmp_path):
         load_expected(spark, str(tmp_path), StructType.fromDDL("absent int"))
 
 
-def test_a_long_export_is_restored_in_pieces_that_repeat_its_header(spark, tmp_path):
+def test_each_task_writes_its_lines_under_the_header(spark, tmp_path):
     lines = archive(spark, "n,text", *(f"{number}, x " for number in range(10)))
-    path = restore_files(lines.repartition(3), str(tmp_path / "files"), lines_per_file=4)
-    pieces = [file.read_text().splitlines() for file in sorted(tmp_path.glob("files/*/part-*"))]
+    folder = write_csv_files(lines.repartition(3), str(tmp_path / "files"))
+    pieces = [file.read_text().splitlines() for file in tmp_path.glob("files/part-*")]
     assert [piece[0] for piece in pieces] == ["n,text"] * 3
-    assert [line for piece in pieces for line in piece[1:]] == [f"{number}, x " for number in range(10)]
-    assert_rows(load_table(spark, path), [(number, " x ") for number in range(10)])
+    assert sorted(line for piece in pieces for line in piece[1:]) == [f"{number}, x " for number in range(10)]
+    assert_rows(load_table(spark, folder), [(number, " x ") for number in range(10)])
+
+
+def test_an_archive_needs_a_header_but_no_data(spark, tmp_path):
+    loaded = load_table(spark, write_csv_files(archive(spark, "n,text"), str(tmp_path / "bare")))
+    assert (loaded.columns, loaded.collect()) == (["n", "text"], [])
+    with pytest.raises(SchemaError, match="no header"):
+        write_csv_files(archive(spark), str(tmp_path / "empty"))
 
 
 def test_declared_numbers_are_read_strictly(spark):

@@ -86,6 +86,13 @@ def test_faults_are_named(spark, config, changes, error, complaint):
         run_workflow(spark, replace(config, **changes))
 
 
+def test_a_source_is_read_with_the_given_schema_and_options(spark, tmp_path):
+    (tmp_path / "bills.csv").write_text("id;zone;AvgBill\n1;04;2.5\n2;4;3\n")
+    config = RunConfig(str(tmp_path), source_schema="id int, zone string, AvgBill double", source_options={"sep": ";"})
+    found = run_workflow(spark, config, stop_after="profile").exploration
+    assert_rows(found.categories, [("zone", "04", 1, 2.5), ("zone", "4", 1, 3.0)])
+
+
 def test_command_line(spark, source, capsys):
     main([str(source), *"--on-invalid skip --n-trees 2 --max-iter 2 --max-depth 1 --standardize".split()])
     printed = capsys.readouterr().out
