@@ -138,7 +138,8 @@ class Workflow:
         ]
         for name, reads, inputs, compute in preparation[: len(stages)]:
             self._finished[name] = attempt.stage(name, [reads and self._finished[reads].path, inputs], compute)
-        self._run_models(attempt, [learner for learner in LEARNERS if learner.name in stages])
+        if learners := [learner for learner in LEARNERS if learner.name in stages]:
+            self._run_models(attempt, learners)
 
     def _run_models(self, attempt: Attempt, learners: list[Learner]) -> None:
         split, settings = self._finished["split"].path, asdict(self.config.settings)
