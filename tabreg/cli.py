@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
+
 from tabreg.config import INVALID_ROW_POLICIES, LABEL_MODES, SPLIT_MODES, RunConfig, Settings
 from tabreg.plans.workflow import Workflow, run_workflow
 from tabreg.session import start_session
@@ -21,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("source_path", help="file, folder or glob to load")
     parser.add_argument("--format", dest="source_format", default=RunConfig.source_format, help="default: %(default)s")
     parser.add_argument("--schema", dest="source_schema", help="such as 'id bigint, bill double'; default: inferred")
+    parser.add_argument("--check-schema", action="store_true", help="warn if the files don't look like --schema")
     parser.add_argument(
         "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="option of Spark's reader"
     )
@@ -74,6 +77,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         settings = Settings(**{setting.name: options.pop(setting.name) for setting in fields(Settings)})
         workflow = run_workflow(start_session(), RunConfig(settings=settings, **options), folder)
-    except ValueError as fault:
+    except (ValueError, AnalysisException) as fault:
         parser.exit(1, f"tabreg: {fault}\n")
     print_reports(workflow)

@@ -93,6 +93,8 @@ class RunConfig:
         categorical: Columns to treat as categories although they are not strings.
         source_schema: Column names and types such as ``id bigint, bill double``. Without them, CSV
             and JSON sources are read an extra time to infer them.
+        check_schema: Whether to infer the types in spite of a ``source_schema``, and warn if they
+            differ. Its columns are then found by name, in any order.
         source_options: Options for Spark's reader, such as ``{"sep": ";"}``.
     """
 
@@ -107,6 +109,7 @@ class RunConfig:
     exclude: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     source_schema: str | None = None
+    check_schema: bool = False
     source_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:

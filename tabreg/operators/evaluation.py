@@ -86,4 +86,4 @@ def level_mean_baseline(samples: Samples, roles: Roles) -> DataFrame:
         F.count_if(is_overall | F.col("level_mean").isNull()).alias("n_fallback"),
         *metric_columns(),
     )
-    return cover_columns(figures, list(levels)).drop("ordinal", "mse")
+    return cover_columns(figures, list(levels)).drop("mse")

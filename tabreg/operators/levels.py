@@ -16,8 +16,7 @@ from tabreg.sources.storage import checkpointed
 LEVEL = ("column_name", "column_value")
 BROADCAST_BYTES = 32 * 2**20
 
-_ROW_BYTES = 64
-_FREQUENT_ROW_BYTES = 512
+_FIELD_BYTES = 16
 _SALTS = 4096
 
 
@@ -54,18 +53,19 @@ def index_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def look_up(rows: DataFrame, levels: DataFrame, keys: Sequence[str], budget: int = BROADCAST_BYTES) -> DataFrame:
     """Left-join ``rows`` to ``levels``, a stored table with one row and an ``n_rows`` per key.
 
-    ``levels`` is measured, and broadcast if it fits ``budget`` bytes. Otherwise only its most
-    frequent levels are, and the rows that they serve are scattered while the others meet their
-    level in a shuffle. No task then receives all rows of a dominant level.
+    ``levels`` is measured, and broadcast if it fits ``budget`` bytes. Otherwise a level is broadcast
+    only if it takes no greater share of the budget than it has of the rows. The rows that those
+    serve are scattered, while the others meet their level in a shuffle. No task then receives all
+    rows of a dominant level.
     """
     keys = list(keys)
     found = [name for name in levels.columns if name not in (*keys, "n_rows")]
-    row_bytes = F.octet_length(F.concat_ws("", *map(as_level, keys))) + _ROW_BYTES
-    if (levels.agg(F.sum(row_bytes)).first()[0] or 0) <= budget:
+    row_bytes = F.octet_length(F.concat_ws("", *map(as_level, keys))) + _FIELD_BYTES * len(levels.columns)
+    all_bytes, all_rows = levels.agg(F.sum(row_bytes), F.sum("n_rows")).first()
+    if (all_bytes or 0) <= budget:
         return rows.join(F.broadcast(levels.drop("n_rows")), keys, "left")
 
-    compact = levels.where(row_bytes <= _FREQUENT_ROW_BYTES)
-    frequent = compact.orderBy(F.desc("n_rows"), *keys).limit(budget // _FREQUENT_ROW_BYTES)
+    frequent = levels.where(row_bytes / budget <= F.col("n_rows") / all_rows)
     served = rows.join(F.broadcast(frequent.select(*keys, F.struct(*found).alias("_frequent"))), keys, "left")
     scatter = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, rows.columns)), F.lit(_SALTS))
     salted = served.withColumn("_salt", F.when(F.col("_frequent").isNull(), 0).otherwise(scatter))

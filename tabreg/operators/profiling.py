@@ -40,13 +40,10 @@ DISTRIBUTION = ("min", "p01", "p05", "p10", "p25", "median", "mean", "p75", "p85
 
 
 def cover_columns(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give ``figures`` a row for each of ``columns``, numbered by ``ordinal``, even without input.
-
-    ``figures`` has at most one row per column. Counts that it lacks are 0.
-    """
-    listed = small_table(figures.sparkSession, enumerate(columns, start=1), "ordinal int, column_name string")
+    """Give ``figures`` a row for each of ``columns``, even without input. Counts that it lacks are 0."""
+    listed = small_table(figures.sparkSession, zip(columns), "column_name string")
     counts = [name for name in figures.columns if name.startswith("n_")]
-    return listed.join(F.broadcast(figures), "column_name", "left").fillna(0, counts)
+    return listed.join(figures, "column_name", "left").fillna(0, counts)
 
 
 def _count_where(condition: Column) -> Column:
@@ -80,8 +77,13 @@ def _group_statistics() -> list[Column]:
 def numeric_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_non_null``, ``n_missing``, ``min``, ``mean`` and ``max`` per column, in one scan.
 
-    These are the figures of ``numeric_profile`` that take constant space. It accepts streams.
+    These are the figures of ``numeric_profile`` that take constant space.
     """
+    return cover_columns(aggregate_numbers(table, columns), columns)
+
+
+def aggregate_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The one aggregation behind ``numeric_summary``, which has no rows without input. It accepts streams."""
     return stack_numbers(table, columns).withColumn("n", F.lit(1)).groupBy("column_name").agg(*_column_statistics())
 
 
@@ -119,7 +121,8 @@ def profile_frequencies(frequencies: DataFrame, columns: Sequence[str]) -> DataF
     """The ``numeric_profile`` of ``columns``, from their stored ``value_frequencies``."""
     statistics = [*_column_statistics(), F.count("*").alias("n_distinct")]
     figures = summarize_groups(frequencies, ["column_name"], PERCENTILES, statistics)
-    return cover_columns(figures, columns).select("ordinal", "column_name", *COUNTS, *DISTRIBUTION)
+    ordinal = F.array_position(constant_array(columns, "string"), F.col("column_name")).cast("int").alias("ordinal")
+    return cover_columns(figures, columns).select(ordinal, "column_name", *COUNTS, *DISTRIBUTION)
 
 
 def numeric_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -241,7 +244,7 @@ def column_counts(table: DataFrame, columns: Sequence[str] | None = None) -> Dat
         F.count("*").alias("n_distinct"),
         _count_where(all_missing(frequencies, typed)).alias("n_missing"),
     )
-    return cover_columns(figures, columns).drop("ordinal")
+    return cover_columns(figures, columns)
 
 
 def content_summary(table: DataFrame) -> DataFrame:
@@ -265,4 +268,4 @@ def content_summary(table: DataFrame) -> DataFrame:
         F.count_if(~blank).alias("n_distinct"),
         *_range_and_mean(finite),
     )
-    return cover_columns(figures, table.columns).drop("ordinal", "min", "max")
+    return cover_columns(figures, table.columns).drop("min", "max")

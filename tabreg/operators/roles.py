@@ -79,15 +79,17 @@ def assign_roles(
     predictors: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
     categorical: Sequence[str] = (),
+    check_target: bool = True,
 ) -> Roles:
     """Assign roles by name and type alone, without reading a row.
 
     Strings are categorical, as are the columns named in ``categorical``. Numbers and booleans are
     continuous. Other types are left out, unless ``predictors`` asks for them, which is an error.
+    So is a target that isn't numeric, unless a mere report turns ``check_target`` off.
     """
     id_column, target_column = find_column(schema, id_column), find_column(schema, target_column)
     target_type = schema[target_column].dataType
-    if not isinstance(target_type, NumericType):
+    if check_target and not isinstance(target_type, NumericType):
         raise SchemaError(f"the target {target_column!r} must be numeric, not {target_type.simpleString()}")
     if id_column == target_column:
         raise SchemaError(f"{id_column!r} cannot be both the id and the target")

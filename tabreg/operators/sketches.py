@@ -48,7 +48,7 @@ def approx_column_counts(table: DataFrame) -> DataFrame:
     figures = _first_merge(table, aggregates).agg(
         F.sum("n_missing").alias("n_missing"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct")
     )
-    return cover_columns(figures, table.columns).drop("ordinal").withColumnRenamed("n_distinct", "approx_distinct")
+    return cover_columns(figures, table.columns).withColumnRenamed("n_distinct", "approx_distinct")
 
 
 def approx_quantiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:

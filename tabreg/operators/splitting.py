@@ -15,6 +15,8 @@ from tabreg.sources.storage import checkpointed
 
 TRAIN, TEST, REJECTED = "train", "test", "rejected"
 
+_CELL_TYPE = "struct<column_value:string,value:double>"
+
 
 @dataclass(frozen=True)
 class Samples:
@@ -71,7 +73,7 @@ def split_sizes(rows: DataFrame, id_column: str, settings: Settings = Settings()
     by_side = sides_by_id(rows, id_column, settings).groupBy("side")
     sizes = by_side.agg(F.sum("n_rows").alias("n_rows"), F.count("id").alias("n_ids"))
     sides = small_table(rows.sparkSession, [(TRAIN,), (TEST,), (REJECTED,)], "side string")
-    return sides.join(F.broadcast(sizes), "side", "left").fillna(0)
+    return sides.join(sizes, "side", "left").fillna(0)
 
 
 def split_balance(samples: Samples, roles: Roles) -> DataFrame:
@@ -80,15 +82,18 @@ def split_balance(samples: Samples, roles: Roles) -> DataFrame:
     def cell(level: Column, value: Column) -> Column:
         return F.struct(level.cast("string").alias("column_value"), value.alias("value"))
 
+    numbers = [*roles.continuous, roles.target]
     cells = {name: cell(column(name), F.lit(1.0)) for name in roles.categorical}
-    cells |= {name: cell(F.lit(None), as_number(name)) for name in (*roles.continuous, roles.target)}
-    side = samples.side.alias("side")
-    stacked = stack(samples.rows, cells, "cell", "struct<column_value:string,value:double>", keep=[side])
+    cells |= {name: cell(F.lit(None), as_number(name)) for name in numbers}
+    stacked = stack(samples.rows, cells, "cell", _CELL_TYPE, keep=[samples.side.alias("side")])
+    # A row on neither side lists each number even if the table is empty.
+    listed = small_table(stacked.sparkSession, zip(numbers), "column_name string")
+    by_level = stacked.unionByName(listed, allowMissingColumns=True).groupBy("column_name", "cell.column_value")
 
     sides = (TRAIN, TEST)
     sums = [F.expr(f"sum(if(side = '{side}', cell.value, 0)) AS {side}_sum") for side in sides]
     counts = [F.expr(f"count(if(side = '{side}', cell.value, NULL)) AS {side}_rows") for side in sides]
-    levels = checkpointed(stacked.groupBy("column_name", "cell.column_value").agg(*sums, *counts))
+    levels = checkpointed(by_level.agg(*sums, *counts))
     columns = levels.groupBy("column_name").agg(*[F.sum(f"{side}_rows").alias(f"{side}_total") for side in sides])
     means = [F.try_divide(f"{side}_sum", f"{side}_total").alias(f"{side}_mean") for side in sides]
     return levels.join(F.broadcast(columns), "column_name").select("column_name", "column_value", *means)

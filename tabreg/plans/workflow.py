@@ -13,6 +13,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabreg.config import RunConfig, require_choice
 from tabreg.functions.columns import quoted, small_table
@@ -29,7 +30,7 @@ from tabreg.operators.splitting import TRAIN, Samples, split_rows
 from tabreg.plans.exploration import Exploration
 from tabreg.plans.stages import Attempt, files_fingerprint
 from tabreg.session import side_by_side
-from tabreg.sources.files import load_table
+from tabreg.sources.files import load_expected, load_table
 from tabreg.sources.snapshots import Snapshot
 from tabreg.sources.storage import new_folder
 
@@ -127,8 +128,8 @@ class Workflow:
         """Compute or reuse ``stages``, a prefix of ``STAGES``. The models are fitted at the same time."""
         config, settings = self.config, self.config.settings
         attempt = Attempt(self.spark, self.folder)
-        files = files_fingerprint(self.spark, config.source_path)
-        source = [files, config.source_path, config.source_format, config.source_schema, dict(config.source_options)]
+        reading = [config.source_format, config.source_schema, config.check_schema, dict(config.source_options)]
+        source = [config.source_path, files_fingerprint(self.spark, config.source_path), *reading]
         columns = [config.id_column, config.target_column, config.predictors, config.exclude, config.categorical]
         preparation = [
             ("clean", None, source, self._clean),
@@ -169,11 +170,15 @@ class Workflow:
     def _valid_rows(self, roles: Roles) -> DataFrame:
         return drop_invalid_rows(self._clean_rows.selectExpr(*map(quoted, roles.columns)))
 
-    def _clean(self, stage: Snapshot) -> None:
+    def _load(self) -> DataFrame:
         config = self.config
-        source = load_table(
-            self.spark, config.source_path, config.source_format, config.source_schema, **config.source_options
-        )
+        path, source_format, options = config.source_path, config.source_format, config.source_options
+        if config.source_schema and config.check_schema:
+            return load_expected(self.spark, path, StructType.fromDDL(config.source_schema), source_format, **options)
+        return load_table(self.spark, path, source_format, config.source_schema, **options)
+
+    def _clean(self, stage: Snapshot) -> None:
+        source = self._load()
         log.info("the source has the schema %s and the roles %s", source.schema.simpleString(), self._roles_of(source))
         audit = audit_tally(stage.write("tally", tally_rows(source))).first()
         log.info("cleaning counted %s", audit.asDict())

@@ -34,7 +34,7 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type and modelling role from all of the dealers' CSV sheets."""
     sheets = load_table(spark, csv_files(spark, data_dir, "dealer_csv"), "csv")
-    return describe_roles(sheets, assign_roles(sheets.schema, ID, TARGET))
+    return describe_roles(sheets, assign_roles(sheets.schema, ID, TARGET, check_target=False))
 
 
 def csv_declared_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

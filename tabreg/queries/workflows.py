@@ -9,15 +9,25 @@ from tabreg.config import RunConfig, Settings
 from tabreg.plans.stored_runs import check_settings, run_configurations
 from tabreg.plans.workflow import Workflow, run_workflow
 from tabreg.queries.loading import csv_files
-from tabreg.queries.tables import ID, ROLES, TARGET, read, table_path, valid_subscribers
+from tabreg.queries.tables import BILLING_IMPORT_SCHEMA, ID, ROLES, TARGET, read, table_path, valid_subscribers
 from tabreg.sources.storage import checkpointed, new_folder
 
 QUICK_LOOK = Settings(n_trees=20, max_iter=10, max_depth=5)
 
 
 def _billing_workflow(spark: SparkSession, data_dir: str, settings: Settings, label_mode: str) -> Workflow:
-    files = csv_files(spark, data_dir, "billing_csv")
-    return run_workflow(spark, RunConfig(files, "csv", ID, TARGET, settings, label_mode, on_invalid="skip"))
+    """Types are inferred, but a stray text in one export must not turn a number into a category."""
+    config = RunConfig(
+        source_path=csv_files(spark, data_dir, "billing_csv"),
+        id_column=ID,
+        target_column=TARGET,
+        settings=settings,
+        label_mode=label_mode,
+        on_invalid="skip",
+        source_schema=BILLING_IMPORT_SCHEMA,
+        check_schema=True,
+    )
+    return run_workflow(spark, config)
 
 
 def regression_workflow(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

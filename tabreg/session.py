@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A forest of the default size doesn't fit in Spark's default of 1 GB.
+    "spark.driver.memory": "8g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType, TimestampType
@@ -10,6 +12,8 @@ from tabreg.errors import SchemaError
 from tabreg.functions.columns import column
 from tabreg.sources.filesystem import read_document, write_document
 
+log = logging.getLogger(__name__)
+
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DATED = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _DESCRIPTION = "_table.json"
@@ -76,14 +80,16 @@ def _checked_type(field: StructField) -> Column:
     )
 
 
-def load_expected(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
-    """Load CSV files with inferred types and deliver the ``expected`` names and types.
+def load_expected(
+    spark: SparkSession, path: str, expected: StructType, source_format: str = "csv", **options: str
+) -> DataFrame:
+    """Load text files with inferred types and deliver the ``expected`` names and types.
 
     Header names are matched whatever their case. If a column was inferred as another type, its
     text is parsed again as the expected one, and values that don't fit become null; a cast
     would turn 1.5 into 1 and the code '04' into '4'.
     """
-    table = load_table(spark, path, "csv")
+    table = load_table(spark, path, source_format, **options)
     wanted = {field.name.lower(): field for field in expected}
     absent = wanted.keys() - {name.lower() for name in table.columns}
     if absent:
@@ -91,7 +97,8 @@ def load_expected(spark: SparkSession, path: str, expected: StructType) -> DataF
     found = [wanted.get(field.name.lower(), field) for field in table.schema]
     typed = StructType([StructField(name, field.dataType) for name, field in zip(table.columns, found)])
     if typed != table.schema:
-        table = load_table(spark, path, "csv", typed)
+        log.warning("%s looks like %s but is read as %s", path, table.schema.simpleString(), typed.simpleString())
+        table = load_table(spark, path, source_format, typed, **options)
     return table.toDF(*[field.name for field in found]).select(*map(column, expected.names))
 
 

@@ -9,16 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabreg.operators.profiling import category_profile, cover_columns, numeric_summary
+from tabreg.operators.profiling import aggregate_numbers, category_profile, cover_columns
 from tabreg.operators.sketches import list_sketched_quantiles, sketch_quantiles
 from tabreg.streaming.job import Destination, StreamJob
 
 
 def keep_numeric_summary(stream: DataFrame, columns: Sequence[str], destination: Destination) -> StreamJob:
     """Keep the counts, range and mean of numeric columns."""
-    return destination.publish(
-        numeric_summary(stream, columns), lambda figures: cover_columns(figures, columns).drop("ordinal")
-    )
+    return destination.publish(aggregate_numbers(stream, columns), lambda figures: cover_columns(figures, columns))
 
 
 def keep_category_profile(

@@ -1,5 +1,6 @@
 """Level numbers, labels and feature vectors."""
 
+from collections import Counter
 from math import inf, nan
 
 import pytest
@@ -130,3 +131,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_dominant_key(spark, uncoale
     joined = look_up(rows, levels, ["key"], budget=4096)
     assert_rows(joined.select("id", "key", "twice"), rows.selectExpr("*", "if(key < 8000, key * 2, NULL)"))
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("twice").alias("n")).agg(F.max("n")).first()[0] < 1500
+
+
+def test_a_dominant_level_is_spread_even_if_it_is_long_and_its_rows_are_copies(spark, uncoalesced):
+    rows = spark.range(0, 9000, 1, 30).selectExpr("if(id % 3 = 0, repeat('x', 2000), string(id)) AS key")
+    levels = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.length("key").alias("length"))
+    dominant = look_up(rows, levels, ["key"], budget=8192).select(F.spark_partition_id(), "length").collect()
+    tasks = Counter(task for task, length in dominant if length == 2000)
+    assert tasks.total() == 3000
+    assert max(tasks.values()) < 1500

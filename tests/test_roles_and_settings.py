@@ -70,3 +70,7 @@ def test_a_faulty_setting_is_named(fault):
 def test_an_unknown_mode_is_refused():
     with pytest.raises(ValueError, match="label_mode must be one of value, rank"):
         RunConfig("bills.csv", label_mode="index")
+
+
+def test_a_report_may_name_a_target_that_is_not_numeric(schema):
+    assert assign_roles(schema, "id", "note", check_target=False).by_column()["note"] == "target"
