@@ -7,10 +7,14 @@ from tabreg.models.boosting import fit_boosting
 from tabreg.models.comparison import BOOSTING, FOREST, GLM, LINEAR, assess, compare_models, leaderboard
 from tabreg.models.forest import fit_forest
 from tabreg.models.holdout import Holdout, fit_glm, fit_linear
+from tabreg.models.many_levels import fit_many_levels
+from tabreg.operators.model_tables import encode_rows
 from tabreg.operators.roles import Roles, assign_roles
+from tabreg.operators.splitting import split_rows
 from tabreg.plans.exploration import explore
 from tabreg.plans.workflow import run_workflow
 from tabreg.sources.files import export_table, load_table
+from tabreg.sources.snapshots import SnapshotStore
 
 __all__ = [
     "BOOSTING",
@@ -25,17 +29,21 @@ __all__ = [
     "RunConfig",
     "SchemaError",
     "Settings",
+    "SnapshotStore",
     "TooManyLevelsError",
     "assess",
     "assign_roles",
     "compare_models",
+    "encode_rows",
     "explore",
     "export_table",
     "fit_boosting",
     "fit_forest",
     "fit_glm",
     "fit_linear",
+    "fit_many_levels",
     "leaderboard",
     "load_table",
     "run_workflow",
+    "split_rows",
 ]

@@ -6,6 +6,7 @@ of them to any of the table's parts.
 
 from __future__ import annotations
 
+import itertools
 import math
 import operator
 from abc import ABC, abstractmethod
@@ -30,15 +31,15 @@ INTERCEPT = "(intercept)"
 COEFFICIENT_SCHEMA = "column_name string, column_value string, weight double"
 
 
-def weighted_sum(encoding: Encoding, intercept: Column, by_level: Column, by_number: Column) -> Column:
-    """A linear prediction for indexed rows, from weights laid out as ``LinearModel.lookup_tables``."""
-    terms = [by_level[position][F.col(index)] for position, index in enumerate(encoding.index_columns)]
-    terms += [by_number[position] * F.col(number) for position, number in enumerate(encoding.number_columns)]
-    terms.append(intercept)
+def weighted_sum(encoding: Encoding) -> Column:
+    """A linear prediction for indexed rows that carry an ``intercept`` and the ``LinearModel.lookup_tables``."""
+    terms = [f"by_level[{position}][{index}]" for position, index in enumerate(encoding.index_columns)]
+    terms += [f"by_number[{position}] * {number}" for position, number in enumerate(encoding.number_columns)]
+    terms.append("intercept")
     # Adding in pairs keeps the expression shallow for wide tables.
     while len(terms) > 1:
-        terms = [reduce(operator.add, terms[start : start + 2]) for start in range(0, len(terms), 2)]
-    return terms[0]
+        terms = [f"({' + '.join(pair)})" for pair in itertools.batched(terms, 2)]
+    return F.expr(terms[0])
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class LinearModel(Model):
         return small_table(spark, [*rows, (INTERCEPT, None, self.intercept)], COEFFICIENT_SCHEMA)
 
     def lookup_tables(self) -> tuple[list[list[float]], list[float]]:
-        """The weights by categorical column and level number, and by continuous column."""
+        """The weights ``by_level``, per categorical column and level number, and ``by_number``."""
         weight = dict(zip(self.encoding.slots, self.weights))
         by_level = [
             [weight.get((name, level), 0.0) for level in levels] for name, levels in self.encoding.levels.items()
@@ -68,8 +69,12 @@ class LinearModel(Model):
 
     def _predict(self, indexed: DataFrame) -> DataFrame:
         by_level, by_number = self.lookup_tables()
-        weights = constant_array(by_level, "array<double>"), constant_array(by_number, "double")
-        return indexed.withColumn("prediction", weighted_sum(self.encoding, F.lit(self.intercept), *weights))
+        weights = {
+            "intercept": F.lit(self.intercept),
+            "by_level": constant_array(by_level, "array<double>"),
+            "by_number": constant_array(by_number, "double"),
+        }
+        return indexed.withColumns(weights).withColumn("prediction", weighted_sum(self.encoding))
 
     def _save(self, folder: str) -> dict:
         return {"weights": list(self.weights), "intercept": self.intercept}

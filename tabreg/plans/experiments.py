@@ -76,8 +76,7 @@ def _test_together(
     # For a plain ``explode``, Spark would compute the parts a second time just to test that there are some.
     by_part = indexed.withColumn("part", F.explode_outer("parts"))
     paired = by_part.join(F.broadcast(small_table(rows.sparkSession, weights, _WEIGHTS_SCHEMA)), "part")
-    prediction = weighted_sum(encoding, F.col("intercept"), F.col("by_level"), F.col("by_number"))
-    metrics = paired.withColumn("prediction", prediction).groupBy("trial").agg(*metric_columns())
+    metrics = paired.withColumn("prediction", weighted_sum(encoding)).groupBy("trial").agg(*metric_columns())
     return {number: figures for number, *figures in metrics.collect()}
 
 

@@ -14,7 +14,6 @@ from tabreg.models.holdout import fit_glm
 from tabreg.operators.cleaning import drop_empty_rows, drop_invalid_rows
 from tabreg.queries.encoding import FEED_CATEGORIES
 from tabreg.queries.evaluation import ESTIMATES_AS_SCORES, SCORED_ESTIMATES_SQL
-from tabreg.queries.loading import csv_files
 from tabreg.queries.profiling import SUMMARY_OF_STACKED_SQL
 from tabreg.queries.sql_parts import FILLED_MESSAGES_SQL, METRICS_SQL, stacked_sql
 from tabreg.queries.tables import (
@@ -26,9 +25,11 @@ from tabreg.queries.tables import (
     OBSERVATION,
     ROLES,
     TARGET,
+    read,
     subscriber_holdout,
     table_path,
 )
+from tabreg.sources.csv_lines import write_csv_files
 from tabreg.sources.storage import new_folder
 from tabreg.streaming.cleaning import distinct_rows, keep_clean_table, once_per_key
 from tabreg.streaming.job import Destination, watch_files
@@ -50,8 +51,9 @@ def _destination(spark: SparkSession, folder: str | None) -> Destination:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pick up the billing system's CSV files as they land, and keep one clean table across all of them."""
-    exports = watch_files(spark, csv_files(spark, data_dir, "billing_csv"), BILLING_IMPORT_SCHEMA, "csv")
-    return keep_clean_table(exports, _destination(spark, folder)).finish()
+    destination = _destination(spark, folder)
+    landing = write_csv_files(read(spark, data_dir, "billing_csv"), f"{destination.folder}/landing")
+    return keep_clean_table(watch_files(spark, landing, BILLING_IMPORT_SCHEMA, "csv"), destination).finish()
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

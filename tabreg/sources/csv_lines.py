@@ -24,7 +24,7 @@ _REAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> str:
-    """Lay the data lines out as CSV files in a new ``folder``, and return it.
+    """Add the data lines to ``folder`` as new CSV files, and return the folder.
 
     Records don't depend on their file or their order, so nothing is shuffled: each task writes the
     lines that it reads as one file, however large a single export is. As when Spark loads a
@@ -36,7 +36,7 @@ def write_csv_files(lines: DataFrame, folder: str) -> str:
     starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
     texts = F.array(F.when(starts_file, F.lit(header.line_text)), F.expr("if(line_no > 1, line_text, NULL)"))
     written = lines.select(texts.alias("texts")).select(F.explode("texts").alias("text")).where("text IS NOT NULL")
-    written.write.option("maxRecordsPerFile", 0).text(folder)
+    written.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
     return folder
 
 

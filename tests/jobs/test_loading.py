@@ -15,6 +15,11 @@ def test_streamed_import_gives_the_clean_rows(spark, data_dir):
     assert_records(streams.stream_csv_ingest(spark, data_dir), expected)
 
 
+def test_exports_that_land_again_add_nothing(spark, odd_dir, tmp_path):
+    first = streams.stream_csv_ingest(spark, odd_dir, str(tmp_path)).collect()
+    assert_rows(streams.stream_csv_ingest(spark, odd_dir, str(tmp_path)), first)
+
+
 def test_a_single_line_decides_a_type(spark, data_dir):
     assert [row[1:] for row in loading.csv_schema_inference(spark, data_dir).orderBy("ordinal").collect()] == [
         ("id", "bigint", "id"),
