@@ -48,8 +48,8 @@ class Settings:
         elastic_net: L1 share of the elastic net's penalty.
         reg_param: Strength of the penalty of the two linear models.
         split_mode: ``keyed`` keeps all rows of an id together; ``random`` draws row by row.
-        bootstrap_units: The forest resamples up to this many training rows one by one. Of more, it
-            resamples blocks of rows that no tree can tell apart, each at most the rows over this number.
+        bootstrap_units: The forest resamples up to this many training rows one by one. With k times
+            as many, it resamples blocks of up to k rows that no tree can tell apart.
     """
 
     train_split: float = 0.8

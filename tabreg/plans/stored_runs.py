@@ -47,8 +47,7 @@ def run_configurations(rows: DataFrame, roles: Roles, configurations: DataFrame)
     """Compare the four models on valid ``rows`` once per valid configuration.
 
     Neither an invalid configuration nor one whose split leaves a side empty stops the others; the
-    latter gets null metrics. Each configuration launches its own jobs, so they are fetched one
-    partition at a time.
+    latter gets null metrics. Each configuration launches jobs of its own, a few at a time.
     """
     spark = rows.sparkSession
 

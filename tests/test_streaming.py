@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tabreg import Roles
+from tabreg import Holdout, Roles, Settings, fit_boosting, fit_forest
 from tabreg.functions.columns import small_table
 from tabreg.models.linear import LinearModel
 from tabreg.operators.cleaning import clean
@@ -155,6 +155,14 @@ def test_a_resumed_scorer_keeps_its_first_model(feed):
     assert_rows(scores, models[0].score(feed.so_far(), ["id", "plan"]))
 
 
+@pytest.mark.parametrize("fit", [fit_forest, fit_boosting])
+def test_trees_score_a_stream_as_they_score_a_table(feed, fit):
+    feed.deliver(deliveries()[0])
+    model = fit(Holdout.of(feed.so_far(), ROLES), Settings(n_trees=3, max_iter=2, max_depth=2))
+    scores = keep_scores(feed.stream(), lambda: model, "id", [], feed.destination).finish()
+    assert_rows(scores, model.score(feed.so_far(), ["id"]))
+
+
 def test_a_running_job_serves_its_model_and_leaves_the_session_as_it_was(spark, feed):
     before = spark.conf.getAll
     job = keep_model_fitted(feed.stream(), ROLES, Destination(feed.destination.folder, interval="100 milliseconds"))
