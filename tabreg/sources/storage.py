@@ -46,6 +46,17 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``table`` once, into Parquet files at ``path`` or in a new part of the shared folder.
+
+    The files outlive any executor, and later reads skip the columns and rows that they don't need.
+    """
+    spark = table.sparkSession
+    path = path or new_folder(spark, "table")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache ``table`` for the length of a block. A cache that the caller made is left alone."""
