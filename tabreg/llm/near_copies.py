@@ -24,7 +24,7 @@ from tabreg.llm.arrays import GOLDEN, binary_array, offsets_of, ranges, scramble
 from tabreg.llm.components import connected_components
 from tabreg.llm.documents import document_texts, one_row_per_id, without
 from tabreg.llm.linking import PairTest, link_groups
-from tabreg.llm.recurring import record_type, recurring_records
+from tabreg.llm.recurring import RecordShuffle, keyed_record
 from tabreg.llm.words import hash_grams, hash_words
 from tabreg.llm.workspace import Store, scratch_tables
 from tabreg.sources.storage import stored
@@ -35,7 +35,7 @@ SIGNATURE_BLOCK_BYTES = 2**18
 TEXT_BLOCK_BYTES = 4 * 2**20
 
 _SKETCHES = "doc_id long, n_bytes long, n_shingles long, set_digest binary, signature binary, bands binary"
-_BAND_RECORD = record_type(node="<i8")
+_BAND_RECORD = keyed_record()
 
 
 @dataclass(frozen=True)
@@ -196,20 +196,18 @@ def _candidate_clusters(sketches: DataFrame, n_docs: int, method: MinHash, store
         for batch in batches:
             records = np.zeros(len(batch) * bands, _BAND_RECORD)
             records["key"] = np.frombuffer(b"".join(batch["bands"].to_pylist()), "<u8")
-            records["node"] = np.repeat(batch["doc_id"].to_numpy(), bands)
+            records["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), bands)
             yield records
 
-    def as_rows(records: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([records["key"].astype(np.int64), records["node"].copy()], ["group", "node"])
-
     def signature_test(signatures: Sequence[bytes]) -> PairTest:
         matrix = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, functions)
         return lambda one, others: (matrix[others] == matrix[one]).sum(axis=1, dtype=np.int32) >= least
 
-    keys = sketches.select("doc_id", "bands")
-    shared = recurring_records(keys, band_records, _BAND_RECORD, n_docs * bands, as_rows, "group long, node long")
-    buckets = shared.groupBy("node").agg(F.collect_list("group").alias("groups"), F.count("*").alias("centrality"))
-    suspects = store(buckets.join(sketches.select(F.col("doc_id").alias("node"), "n_bytes", "signature"), "node"))
+    shuffle = RecordShuffle.sized(sketches.sparkSession, _BAND_RECORD, n_docs * bands)
+    shared = shuffle.recurring(sketches.select("doc_id", "bands"), band_records)
+    buckets = shuffle.by_document(shared, "groups", lambda records: [records["key"]])
+    signed = buckets.join(sketches.select("doc_id", "n_bytes", "signature"), "doc_id")
+    suspects = store(signed.withColumnRenamed("doc_id", "node").withColumn("centrality", F.size("groups")))
 
     seats = suspects.select(F.explode("groups").alias("group"), "node", "centrality", F.lit(functions).alias("n_bytes"))
     signatures = suspects.select("node", F.col("signature").alias("payload"))

@@ -1,58 +1,96 @@
-"""Finding the records whose key occurs more than once, when there are very many and most keys don't."""
+"""Shuffling very many small records of documents, and finding those whose key occurs more than once.
+
+Records are NumPy structures with a ``doc_id``. They cross a shuffle packed, one row per sender's buffer and
+shard, and a task holds one shard of about ``SHARD_RECORDS`` at a time.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tabreg.llm.arrays import binary_array, stands_alone, starts_run
+from tabreg.llm.arrays import binary_array, scramble, stands_alone, starts_run
 
 SHARD_RECORDS = 500_000
 
+RecordMaker = Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
+
+_PACKED = "shard long, records binary"
+
+
+def keyed_record(**fields: str) -> np.dtype:
+    """A record with ``doc_id``, ``fields``, a well-mixed ``key`` and the flag ``recurs``, which makers leave unset."""
+    return np.dtype([("key", "<u8"), ("recurs", "?"), ("doc_id", "<i8"), *fields.items()])
+
+
+@dataclass(frozen=True)
+class RecordShuffle:
+    """Moves records of ``dtype`` through a number of ``shards``."""
+
+    dtype: np.dtype
+    shards: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, dtype: np.dtype, expected_records: int) -> RecordShuffle:
+        """With enough shards for the records, and at least one per core."""
+        return cls(dtype, max(spark.sparkContext.defaultParallelism, math.ceil(expected_records / SHARD_RECORDS)))
+
+    def every(self, table: DataFrame, make_records: RecordMaker) -> DataFrame:
+        """All records made from ``table``, packed for ``by_document``."""
+        return table.mapInArrow(lambda batches: map(self._homewards, _buffered(make_records(batches))), _PACKED)
+
+    def recurring(self, table: DataFrame, make_records: RecordMaker) -> DataFrame:
+        """Those keyed records made from ``table`` that share their key with another, packed for ``by_document``.
+
+        Of the records that share a key within a sender's buffer, only one goes to the key's shard. The
+        others are already known to recur and are dealt evenly over all shards, so a frequent key overloads
+        none. Rows are first sorted by their unique ``doc_id``, so that a task that is run again deals alike.
+        """
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in _buffered(make_records(batches)):
+                spread = np.arange(len(records), dtype=np.uint64)
+                spread[_mark_recurring(records)] = 0
+                yield self._pack(records, records["key"] + spread)
+
+        def sift(shard: pa.Table) -> pa.Table:
+            records = self._unpack(shard)
+            _mark_recurring(records)
+            return pa.Table.from_batches([self._homewards(records.compress(records["recurs"]))])
+
+        dealt = table.sortWithinPartitions("doc_id").mapInArrow(deal, _PACKED)
+        return dealt.groupBy("shard").applyInArrow(sift, _PACKED)
+
+    def by_document(self, packed: DataFrame, name: str, values: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+        """One row per document that has records: ``doc_id``, and their integer ``values`` as the list ``name``."""
+
+        def gather(shard: pa.Table) -> pa.Table:
+            records = self._unpack(shard)
+            records = records.take(np.argsort(records["doc_id"]))
+            firsts, matrix = np.flatnonzero(starts_run(records["doc_id"])), np.stack(values(records), axis=1)
+            offsets = pa.array(matrix.shape[1] * np.append(firsts, len(records)), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, matrix.astype(np.int64).ravel())
+            return pa.table({"doc_id": records["doc_id"][firsts], name: lists})
+
+        return packed.groupBy("shard").applyInArrow(gather, f"doc_id long, {name} array<long>")
+
+    def _homewards(self, records: np.ndarray) -> pa.RecordBatch:
+        return self._pack(records, scramble(records["doc_id"].astype(np.uint64)))
+
+    def _pack(self, records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+        shard = (addresses % self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(shard, kind="stable")
+        firsts = np.flatnonzero(starts_run(shard[order]))
+        packed = binary_array(records.take(order).tobytes(), np.append(firsts, len(records)) * self.dtype.itemsize)
+        return pa.record_batch([shard[order[firsts]].astype(np.int64), packed], ["shard", "records"])
 
-def record_type(**fields: str) -> np.dtype:
-    """A record with ``fields``, a well-mixed ``key`` and the flag ``recurs``, which callers leave unset."""
-    return np.dtype([("key", "<u8"), ("recurs", "?"), *fields.items()])
-
-
-def recurring_records(
-    table: DataFrame,
-    make_records: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]],
-    dtype: np.dtype,
-    expected_records: int,
-    report: Callable[[np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """What ``report`` makes of those records of ``table`` that share their key with another.
-
-    Records cross the shuffle packed, in shards of about ``SHARD_RECORDS``. Of the records that share a
-    key within a sender's buffer, only one goes to the key's shard. The others are already known to
-    recur and are dealt evenly over all shards, so a frequent key overloads none. Rows are first sorted
-    by their unique ``doc_id``, so that a task that is run again deals alike.
-    """
-    shards = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(expected_records / SHARD_RECORDS))
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _buffered(make_records(batches)):
-            spread = np.arange(len(records), dtype=np.uint64)
-            spread[_mark_recurring(records)] = 0
-            shard = ((records["key"] + spread) % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(shard, kind="stable")
-            firsts = np.flatnonzero(starts_run(shard[order]))
-            packed = binary_array(records.take(order).tobytes(), np.append(firsts, len(records)) * dtype.itemsize)
-            yield pa.record_batch([shard[order[firsts]].astype(np.int64), packed], ["shard", "records"])
-
-    def sift(shard: pa.Table) -> pa.Table:
-        records = np.frombuffer(bytearray().join(shard["records"].to_pylist()), dtype)
-        _mark_recurring(records)
-        return pa.Table.from_batches([report(records.compress(records["recurs"]))])
-
-    dealt = table.sortWithinPartitions("doc_id").mapInArrow(deal, "shard long, records binary")
-    return dealt.groupBy("shard").applyInArrow(sift, schema)
+    def _unpack(self, shard: pa.Table) -> np.ndarray:
+        return np.frombuffer(bytearray().join(shard["records"].to_pylist()), self.dtype)
 
 
 def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -29,7 +29,7 @@ from tabreg.llm.arrays import as_batches, each_row, offsets_of, stands_alone, st
 from tabreg.llm.burrows_wheeler import MAX_PREFIX, suffix_array
 from tabreg.llm.documents import document_texts, total_bytes
 from tabreg.llm.passages import anchor_bytes, cut_passages
-from tabreg.llm.recurring import record_type, recurring_records
+from tabreg.llm.recurring import RecordShuffle, keyed_record
 from tabreg.llm.workspace import Store, scratch_tables
 from tabreg.sources.storage import shared_folder, stored
 
@@ -38,8 +38,8 @@ CHUNK_BYTES = 4 * 2**20
 # An anchor with more distinct passages than this is spread over collections, window by window.
 CROWDED_PASSAGES = 2048
 
-_ANCHOR_RECORD = record_type(doc_id="<i8", start="<i4", windows="u1")
-_EDGES = "doc_id long, edges array<int>"
+_ANCHOR_RECORD = keyed_record(start="<i4", windows="u1")
+_RUN_RECORD = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("windows", "u1")])
 _STRETCHES = "doc_id long, start long, end long, text binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CLEANED = "doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary"
@@ -66,12 +66,13 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, work_folder: str |
     work_folder = work_folder or f"{shared_folder(spark)}/tabreg"
     with scratch_tables(spark, "repeated-bytes") as store:
         stretches = store(_suspect_stretches(texts, window))
-        passages = _spread_crowds(store(_distinct_passages(stretches, window)), window, store)
-        collections = passages.repartition("anchor").sortWithinPartitions("anchor")
-        firsts = collections.mapInArrow(partial(_first_occurrences, window=window, folder=work_folder), _EDGES)
-        suspects = stretches.select("doc_id", F.array("start", "end").cast("array<int>"))
+        passages = store(_distinct_passages(stretches, window))
+        collections = _spread_crowds(passages, window, store).repartition("anchor").sortWithinPartitions("anchor")
+        shuffle = RecordShuffle.sized(spark, _RUN_RECORD, passages.count())
+        firsts = shuffle.every(collections, partial(_first_occurrences, window=window, folder=work_folder))
         # First occurrences lie within the stretches, so together their edges bound the repeats.
-        repeats = stored(_edges_by_document(firsts.union(suspects)))
+        edges = shuffle.by_document(firsts, "edges", _edges).union(stretches.select("doc_id", F.array("start", "end")))
+        repeats = stored(edges.groupBy("doc_id").agg(F.flatten(F.collect_list("edges")).alias("edges")))
     return texts.join(repeats, "doc_id", "left").mapInArrow(partial(_cut_out, window=window), _CLEANED)
 
 
@@ -85,17 +86,14 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
             records["start"], records["windows"] = found.start, found.windows
             yield records
 
-    def as_edges(records: np.ndarray) -> pa.RecordBatch:
-        return _edge_lists(records["doc_id"], records["start"], records["start"] + records["windows"])
-
     def excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             for doc_id, text, runs in _with_runs(*chunk, reach=0):
                 yield from ((doc_id, start, end, text[start : end + window - 1]) for start, end in runs)
 
     expected = 2 * total_bytes(texts) // (window - anchor_bytes(window) + 2)
-    edges = recurring_records(texts, anchor_records, _ANCHOR_RECORD, expected, as_edges, _EDGES)
-    suspects = texts.join(_edges_by_document(edges), "doc_id")
+    shuffle = RecordShuffle.sized(texts.sparkSession, _ANCHOR_RECORD, expected)
+    suspects = texts.join(shuffle.by_document(shuffle.recurring(texts, anchor_records), "edges", _edges), "doc_id")
     return suspects.mapInArrow(lambda batches: as_batches(excerpt(batches), _STRETCHES), _STRETCHES)
 
 
@@ -146,8 +144,8 @@ def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _first_occurrences(batches: Iterable[pa.RecordBatch], window: int, folder: str) -> Iterator[pa.RecordBatch]:
-    """The edges of the runs of windows that no earlier window equals."""
+def _first_occurrences(batches: Iterable[pa.RecordBatch], window: int, folder: str) -> Iterator[np.ndarray]:
+    """The runs of windows that no earlier window equals."""
     for collection in filter(len, _collections(batches)):
         doc_id, start = collection["doc_id"].to_numpy(), collection["start"].to_numpy()
         order = np.lexsort((start, doc_id))
@@ -169,21 +167,14 @@ def _first_occurrences(batches: Iterable[pa.RecordBatch], window: int, folder: s
 
         edges = np.flatnonzero(np.diff(first, prepend=False))
         passage = np.searchsorted(numbers, edges[0::2], side="right") - 1
-        shift = start[passage] - numbers[passage]
-        yield _edge_lists(doc_id[passage], edges[0::2] + shift, edges[1::2] + shift)
-
-
-def _edge_lists(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc_id, kind="stable")
-    firsts = np.flatnonzero(starts_run(doc_id[order]))
-    edges = pa.array(np.stack([start[order], end[order]], axis=1).ravel(), pa.int32())
-    lists = pa.ListArray.from_arrays(pa.array(2 * np.append(firsts, len(order)), pa.int32()), edges)
-    return pa.record_batch([doc_id[order[firsts]], lists], ["doc_id", "edges"])
+        runs = np.empty(len(passage), _RUN_RECORD)
+        runs["doc_id"], runs["windows"] = doc_id[passage], edges[1::2] - edges[0::2]
+        runs["start"] = start[passage] + edges[0::2] - numbers[passage]
+        yield runs
 
 
-def _edges_by_document(edges: DataFrame) -> DataFrame:
-    """Tasks have already combined their edges per document, so the lists are only joined after the shuffle."""
-    return edges.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("edges")).alias("edges"))
+def _edges(runs: np.ndarray) -> list[np.ndarray]:
+    return [runs["start"], runs["start"] + runs["windows"]]
 
 
 def _with_runs(rows: pa.RecordBatch, texts: list[bytes], reach: int) -> Iterator[tuple[int, bytes, list[tuple]]]:
