@@ -74,6 +74,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*flagged).cast("array<string>"))
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with the content of ``columns`` in any row, but not with the rows' order."""
+    cells = [part for name in columns for part in (column(name).isNull(), column(name))]
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28,0)")))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of rows already in hand, such as weights or metrics. Reading it starts no task."""
     struct = StructType.fromDDL(schema)

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from tabreg.errors import SchemaError
-from tabreg.sources.files import WHOLE_NUMBER
+from tabreg.functions.columns import content_digest
+from tabreg.sources.files import REAL_NUMBER, WHOLE_NUMBER
 from tabreg.sources.snapshots import SnapshotStore
 from tabreg.sources.storage import cached
 
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _IDS_PER_TASK = 2**33
 
-# Spark's casts trim white space and accept suffixes such as '1d'; a declared load does not.
-_REAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
-
 
 def write_csv_files(lines: DataFrame, folder: str) -> str:
     """Add the data lines to ``folder`` as new CSV files, and return the folder.
@@ -40,6 +38,23 @@ def write_csv_files(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def land_new_files(lines: DataFrame, folder: str, ledger_folder: str) -> str:
+    """Like ``write_csv_files``, but only for the exports that are new or have changed since the last call.
+
+    The ledger is updated after the files are written, so a stop in between lands them twice rather than never.
+    """
+    ledger = SnapshotStore(lines.sparkSession, ledger_folder)
+    with cached(lines.groupBy("file_id").agg(content_digest(["line_no", "line_text"]).alias("digest"))) as exports:
+        if ledger.latest():
+            changed = exports.subtract(ledger.read("exports"))
+            if not changed.count():
+                return folder
+            lines = lines.join(changed, "file_id", "semi")
+        write_csv_files(lines, folder)
+        ledger.replace("exports", exports)
+    return folder
+
+
 @dataclass(frozen=True)
 class DeclaredLoad:
     """The stored outcome of a declared load. Together, both tables cover every data line."""
@@ -54,7 +69,7 @@ def _parse_strictly(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return F.when(text.rlike(WHOLE_NUMBER), value)
     if isinstance(field.dataType, FractionalType):
-        return F.when(text.rlike(_REAL_NUMBER), value)
+        return F.when(text.rlike(REAL_NUMBER), value)
     return value
 
 

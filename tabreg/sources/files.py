@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, DecimalType, FractionalType, StringType, StructField, StructType, TimestampType
 
 from tabreg.errors import SchemaError
 from tabreg.functions.columns import column
@@ -15,6 +17,11 @@ from tabreg.sources.filesystem import read_document, write_document
 log = logging.getLogger(__name__)
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+# Spark's own parsers also trim white space and accept suffixes, as in '30d' or '4F'.
+REAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
+_NOT_FINITE = r"\A(?:NaN|[+-]?Inf(?:inity)?)\z"
+# The reader's options that give such a value another spelling.
+_SPELLING_OPTIONS = {"nanvalue": "NaN", "positiveinf": "Infinity", "negativeinf": "-Infinity"}
 _DATED = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _DESCRIPTION = "_table.json"
 
@@ -39,45 +46,80 @@ def load_table(
 
     CSV files start with a header. Column types come from ``schema``, else from the description
     that ``export_table`` left in the folder, else from the values in all files, which costs CSV
-    and JSON an extra pass. ``options`` go to Spark's reader.
+    and JSON up to two extra passes. ``options`` go to Spark's reader.
     """
     description = read_document(spark, f"{path}/{_DESCRIPTION}")
     if description is not None:
         schema = schema or StructType.fromJson(description["schema"])
         options = {**description["options"], **options}
     reader = spark.read.format(source_format).options(**{**READ_OPTIONS.get(source_format.lower(), {}), **options})
-    if schema is None and source_format.lower() == "csv":
-        schema = _infer_csv_schema(reader, path)
-    return reader.load(path, schema=schema)
+    if source_format.lower() == "csv":
+        schema = _infer_csv_schema(reader, path, options) if schema is None else schema
+        return load_csv(reader, path, schema, options)
+    table = reader.load(path, schema=schema)
+    return _with_json_numbers(table) if schema is None and source_format.lower() == "json" else table
 
 
-def _infer_csv_schema(reader: DataFrameReader, path: str) -> StructType:
-    """Spark's inferred schema, with any decimal and timestamp columns checked against their text."""
+def load_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType | str, options: Mapping[str, str]
+) -> DataFrame:
+    """A table or stream of CSV files in which a text counts as a real number only if it is written as one."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reals = {field.name: field.dataType for field in schema if isinstance(field.dataType, FractionalType)}
+    texts = StructType([StructField(field.name, StringType()) if field.name in reals else field for field in schema])
+    parsed = {name: _number_text(column(name), options).try_cast(kind).alias(name) for name, kind in reals.items()}
+    return reader.load(path, schema=texts).select(*[parsed.get(name, column(name)) for name in schema.names])
+
+
+def _number_text(text: Column, options: Mapping[str, str]) -> Column:
+    """``text`` if it is a number, NaN or an infinity, and null otherwise."""
+    accepted = F.when(text.rlike(f"{REAL_NUMBER}|{_NOT_FINITE}"), text)
+    for name, spelling in options.items():
+        if name.lower() in _SPELLING_OPTIONS:
+            accepted = accepted.when(text == spelling, _SPELLING_OPTIONS[name.lower()])
+    return accepted
+
+
+def _only_numbers(text: Column, options: Mapping[str, str]) -> Column:
+    return F.count(_number_text(text, options)) == F.count(text)
+
+
+def _with_json_numbers(table: DataFrame) -> DataFrame:
+    """JSON has to quote NaN and infinities, which makes a column that holds them among its numbers look like text."""
+    texts = {field.name: column(field.name) for field in table.schema if isinstance(field.dataType, StringType)}
+    if not texts:
+        return table
+    tests = [_only_numbers(text, {}) & F.bool_or(text.rlike(_NOT_FINITE)) for text in texts.values()]
+    numbers = [name for name, verdict in zip(texts, table.agg(*tests).first()) if verdict]
+    return table.withColumns({name: texts[name].cast("double") for name in numbers}) if numbers else table
+
+
+def _infer_csv_schema(reader: DataFrameReader, path: str, options: Mapping[str, str]) -> StructType:
+    """Spark's inferred schema, with any double, decimal and timestamp columns checked against their text."""
     inferred = reader.option("inferSchema", "true").load(path).schema
-    doubtful = [field for field in inferred if isinstance(field.dataType, (DecimalType, TimestampType))]
+    doubtful = [field for field in inferred if isinstance(field.dataType, (FractionalType, TimestampType))]
     if not doubtful:
         return inferred
     texts = reader.load(path, schema=StructType([StructField(name, StringType()) for name in inferred.names]))
-    verdicts = texts.agg(*map(_checked_type, doubtful)).first()
+    verdicts = texts.agg(*[_checked_type(field, options) for field in doubtful]).first()
     types = {field.name: DataType.fromDDL(verdict) for field, verdict in zip(doubtful, verdicts)}
     return StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in inferred])
 
 
-def _checked_type(field: StructField) -> Column:
-    """An aggregate that names the type which all texts of a supposed decimal or timestamp column fit.
+def _checked_type(field: StructField, options: Mapping[str, str]) -> Column:
+    """An aggregate that names the type which all texts of a supposed double, decimal or timestamp column fit.
 
-    Spark takes '12:30' and '2024-03' for timestamps, and even '2024' if a timestamp came before
-    it. It takes '1.5E1' and '2,5' for whole numbers, and pads decimals to the width of a bigint.
+    Spark takes '12:30' and '2024-03' for timestamps, and even '2024' if a timestamp came before it. It
+    takes '3D' for a double, '1.5E1' and '2,5' for whole numbers, and pads decimals to the width of a bigint.
     """
     text = column(field.name)
     if isinstance(field.dataType, TimestampType):
         return F.when(F.bool_and(text.rlike(_DATED)), "timestamp").otherwise("string")
-    digits = F.max(F.length(F.ltrim(text, F.lit("+-0"))))
-    return (
-        F.when(F.bool_and(text.rlike(WHOLE_NUMBER)), F.format_string("decimal(%d,0)", digits))
-        .when(F.count(text.try_cast("double")) == F.count(text), "double")
-        .otherwise("string")
-    )
+    real_or_text = F.when(_only_numbers(text, options), "double").otherwise("string")
+    if not isinstance(field.dataType, DecimalType):
+        return real_or_text
+    exact = F.format_string("decimal(%d,0)", F.max(F.length(F.ltrim(text, F.lit("+-0")))))
+    return F.when(F.bool_and(text.rlike(WHOLE_NUMBER)), exact).otherwise(real_or_text)
 
 
 def load_expected(
@@ -105,8 +147,8 @@ def load_expected(
 def export_table(table: DataFrame, path: str, target_format: str) -> None:
     """Write ``table`` to a new folder, with a description that lets ``load_table`` restore it.
 
-    Text formats don't record types: without the description, a NaN would turn a JSON column
-    into text, and a CSV column of digit codes would come back as numbers.
+    Text formats don't record types: without the description, a JSON column of dates would come
+    back as text, and a CSV column of digit codes as numbers.
     """
     options = _EXPORT_OPTIONS.get(target_format.lower(), {})
     table.write.format(target_format).options(**options).save(path)
