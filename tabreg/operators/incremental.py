@@ -1,91 +1,128 @@
-"""Stored results that absorb one load at a time, without reading earlier loads again."""
+"""Stored results that absorb one load at a time. A merge reads, shuffles and writes only that load."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.errors import SchemaError
-from tabreg.functions.columns import column, small_table
+from tabreg.functions.columns import column, content_digest, small_table
 from tabreg.operators.profiling import merge_frequencies, profile_frequencies, value_frequencies
-from tabreg.sources.filesystem import list_names
-from tabreg.sources.snapshots import Snapshot, SnapshotStore
-from tabreg.sources.storage import new_folder
+from tabreg.sources.snapshots import SegmentedTable
+from tabreg.sources.storage import checkpointed, new_folder
+
+log = logging.getLogger(__name__)
+
+MAX_SEGMENTS = 16
 
 _LOAD = "tabreg_load"
 
 
-def separate_loads(backlog: DataFrame, name: Column) -> dict[str, DataFrame]:
-    """Store each load of a ``backlog`` on its own, in one pass, so that reading one reads no other.
+class Load(NamedTuple):
+    """Some ``rows`` under a ``name``, and a ``fingerprint`` that changes whenever they do."""
+
+    name: str
+    rows: DataFrame
+    fingerprint: str
+
 
-    ``name`` gives each row the name of its load, which must be fit for a folder.
+def changed_loads(backlog: DataFrame, name: Column, merged: Collection[str] = ()) -> list[Load]:
+    """The loads of a ``backlog`` whose fingerprints are not among those already ``merged``.
+
+    ``name`` gives each row the name of its load, which must be fit for a folder. Only the changed
+    loads are copied, each to a folder of its own, so that reading one reads no other.
     """
-    spark = backlog.sparkSession
-    folder = new_folder(spark, "loads")
-    backlog.withColumn(_LOAD, name).write.partitionBy(_LOAD).parquet(folder)
-    return {
-        entry.removeprefix(f"{_LOAD}="): spark.read.schema(backlog.schema).parquet(f"{folder}/{entry}")
-        for entry in list_names(spark, folder)
-        if entry.startswith(_LOAD)
-    }
+    named = backlog.withColumn(_LOAD, name)
+    digests = named.groupBy(_LOAD).agg(content_digest(backlog.columns)).collect()
+    changed = {load: f"{load}:{digest}" for load, digest in sorted(digests) if f"{load}:{digest}" not in merged}
+    if not changed:
+        return []
+    folder, reader = new_folder(backlog.sparkSession, "loads"), backlog.sparkSession.read.schema(backlog.schema)
+    named.where(F.col(_LOAD).isin(*changed)).write.partitionBy(_LOAD).parquet(folder)
+    return [Load(load, reader.parquet(f"{folder}/{_LOAD}={load}"), mark) for load, mark in changed.items()]
+
+
+def _fingerprint(load: DataFrame) -> str:
+    return load.agg(content_digest(load.columns)).first()[0]
 
 
 class IncrementalProfile:
     """An exact numeric profile of all loads so far.
 
     Distinct counts and percentiles cannot be merged, but the frequencies of the values can, so
-    those are what is stored, together with the names of the loads that they include.
+    those are what is stored, load by load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
-        self._store = SnapshotStore(spark, folder)
+        self._table = SegmentedTable(spark, folder, {"columns": list(columns)})
         self._columns = list(columns)
+        if (stored := self._table.facts()["columns"]) != self._columns:
+            raise SchemaError(f"{folder} holds a profile of other columns: {stored}")
+
+    def fingerprints(self) -> set[str]:
+        """Those of the merged loads."""
+        return set(self._table.fingerprints().values())
 
-    def _frequencies(self, snapshot: Snapshot | None) -> DataFrame:
-        if snapshot is None:
-            return small_table(self._store.spark, [], "column_name string, value double, digits string, n bigint")
-        if snapshot.facts["columns"] != self._columns:
-            raise SchemaError(f"{self._store.folder} holds a profile of other columns: {snapshot.facts['columns']}")
-        return snapshot.read("frequencies")
-
-    def merge(self, name: str, load: DataFrame) -> bool:
-        """Merge the load called ``name`` unless it is already included; tell whether it was new."""
-        earlier = self._store.latest()
-        loads = earlier.facts["loads"] if earlier else []
-        if name in loads:
+    def merge(self, name: str, load: DataFrame, fingerprint: str | None = None) -> bool:
+        """Merge the whole load called ``name``, and tell whether that changed anything.
+
+        A load that comes again with other rows replaces its earlier version.
+        """
+        fingerprint, earlier = fingerprint or _fingerprint(load), self._table.fingerprints().get(name)
+        if fingerprint == earlier:
             return False
-        merged = merge_frequencies(self._frequencies(earlier), value_frequencies(load, self._columns))
-        with self._store.publish() as snapshot:
-            snapshot.write("frequencies", merged)
-            snapshot.facts.update(columns=self._columns, loads=[*loads, name])
+        if earlier:
+            log.warning("the load %s has changed, and replaces its earlier version", name)
+        self._table.put(name, value_frequencies(load, self._columns), fingerprint)
         return True
 
     def read(self) -> DataFrame:
         """The ``numeric_profile`` of all merged loads."""
-        return profile_frequencies(self._frequencies(self._store.latest()), self._columns)
+        stored = self._table.read()
+        if stored is None:
+            stored = small_table(self._table.spark, [], "column_name string, value double, digits string, n bigint")
+        return profile_frequencies(checkpointed(merge_frequencies(stored)), self._columns)
 
 
 class LatestRows:
     """One row per ``key``: of all rows merged so far, the greatest by the columns in ``order``.
 
-    Taking a maximum is idempotent and ignores order, so loads may come late or come again.
+    Taking a maximum is idempotent and ignores order, so loads may come late or come again. Each load's
+    latest rows are stored beside the others and compared on reading; once there are ``MAX_SEGMENTS`` such
+    sets, the next merge folds them into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, order: Sequence[str]) -> None:
-        self._store = SnapshotStore(spark, folder)
+        self._table = SegmentedTable(spark, folder)
         self.key = key
         self.order = list(order)
 
-    def merge(self, load: DataFrame) -> None:
-        """Insert the load's new keys, and update known keys for which it has a later row."""
-        earlier = self._store.latest()
-        rows = load.unionByName(earlier.read("rows")) if earlier else load
-        rest = [name for name in load.columns if name not in (self.key, *self.order)]
-        latest = rows.groupBy(column(self.key)).agg(F.max(F.struct(*map(column, self.order + rest))).alias("_row"))
-        self._store.replace("rows", latest.select(column(self.key), "_row.*").select(*map(column, load.columns)))
+    def fingerprints(self) -> set[str]:
+        """Those of the merged loads."""
+        return set(self._table.fingerprints())
+
+    def merge(self, load: DataFrame, fingerprint: str | None = None) -> bool:
+        """Insert the load's new keys and update those for which it has a later row; tell whether it was new."""
+        fingerprint = fingerprint or _fingerprint(load)
+        if fingerprint in self.fingerprints():
+            return False
+        folding = len(self._table.paths()) >= MAX_SEGMENTS
+        rows = load.unionByName(self._table.read()) if folding else load
+        self._table.put(fingerprint, self._latest(rows), fingerprint, covers_all=folding)
+        return True
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._store.read("rows")
+        rows = self._table.read()
+        if rows is None:
+            raise FileNotFoundError(f"nothing has been merged into {self._table.folder}")
+        return self._latest(rows)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        rest = [name for name in rows.columns if name not in (self.key, *self.order)]
+        latest = rows.groupBy(column(self.key)).agg(F.max(F.struct(*map(column, self.order + rest))).alias("_row"))
+        return latest.select(column(self.key), "_row.*").select(*map(column, rows.columns))

@@ -31,7 +31,7 @@ from tabreg.operators.percentiles import (
     summarize_groups,
     summarize_small_groups,
 )
-from tabreg.sources.storage import checkpointed
+from tabreg.sources.storage import checkpointed, stored
 
 # The percentiles of a numeric profile, by column name, and the profile's figures in report order.
 PERCENTILES = {"p01": 1, "p05": 5, "p10": 10, "p25": 25, "median": 50, "p75": 75, "p85": 85, "p95": 95, "p99": 99}
@@ -112,9 +112,9 @@ def value_frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value", "digits").agg(F.count("*").alias("n"))
 
 
-def merge_frequencies(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The ``value_frequencies`` of two tables taken together."""
-    return first.unionByName(second).groupBy("column_name", "value", "digits").agg(F.sum("n").alias("n"))
+def merge_frequencies(stacked: DataFrame) -> DataFrame:
+    """The ``value_frequencies`` of several tables taken together, from the rows of each one's own."""
+    return stacked.groupBy("column_name", "value", "digits").agg(F.sum("n").alias("n"))
 
 
 def profile_frequencies(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -174,7 +174,7 @@ def profile_many_groups(
 
     Tiny groups have few equal values to combine, so their rows are shuffled just once, and only then stacked.
     """
-    small, large = split_by_size(checkpointed(table.select(*map(column, [*keys, *columns]))), keys, sortable_rows)
+    small, large = split_by_size(stored(table.select(*map(column, [*keys, *columns]))), keys, sortable_rows)
     # Unlike ``unpivot``, ``inline`` lets Spark remember that a group's rows are already together.
     cells = [F.struct(F.lit(name).alias("column_name"), as_number(name).alias("value")) for name in columns]
     values = small.repartition(*map(column, keys)).select(*map(column, keys), F.inline(F.array(*cells)))

@@ -33,10 +33,10 @@ def score_into_table(rows: DataFrame, model_folder: str, keep: Sequence[str], ou
     return SnapshotStore(rows.sparkSession, output).replace("scores", scores)
 
 
-def merge_latest_scores(table: LatestRows, model: Model, load: DataFrame) -> None:
+def merge_latest_scores(table: LatestRows, model: Model, load: DataFrame, fingerprint: str | None = None) -> None:
     """Score a load and merge it into ``table``, skipping rows that lack their key or a place in its order.
 
     Scoring comes first, so that only a status and a prediction per row enter the shuffle.
     """
     keep = [table.key, *table.order]
-    table.merge(model.score(drop_invalid_rows(load, keep), [column(name) for name in keep]))
+    table.merge(model.score(drop_invalid_rows(load, keep), [column(name) for name in keep]), fingerprint)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from tabreg.operators import profiling, sketches
 from tabreg.operators.cleaning import AUDIT_COUNTS, clean, drop_empty_rows
+from tabreg.operators.correlations import pairwise_correlations
 from tabreg.operators.incremental import IncrementalProfile
 from tabreg.operators.profiling import COUNTS, DISTRIBUTION, PERCENTILES
 from tabreg.operators.roles import assign_roles
@@ -194,8 +196,8 @@ def incremental_profile(spark: SparkSession, data_dir: str, folder: str | None =
     """Merge each quarter's load of the feed into the exact profile stored in ``folder``, and return it."""
     profile = IncrementalProfile(spark, folder or new_folder(spark, "feed-profile"), NUMBERS)
     filled = drop_empty_rows(read(spark, data_dir, "bill_feed"), OBSERVATION)
-    for name, load in quarterly_loads(filled, NUMBERS).items():
-        profile.merge(name, each_message(load, NUMBERS))
+    for load in quarterly_loads(filled, NUMBERS, profile.fingerprints()):
+        profile.merge(load.name, each_message(load.rows, NUMBERS), load.fingerprint)
     return profile.read().select("column_name", *COUNTS, "min", "median", "mean", "max")
 
 
@@ -205,6 +207,13 @@ FEED_PROFILE_SQL = f"""
 """
 
 
+def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the usage panel's numbers with each other and with the bill, to find redundant and promising ones."""
+    panel = clean(read(spark, data_dir, "usage_panel"))
+    numbers = [field.name for field in panel.schema if isinstance(field.dataType, NumericType) and field.name != ID]
+    return pairwise_correlations(panel, numbers)
+
+
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the subscribers and list their duplicate counts, numeric profile and mean bill per level."""
     subscribers = read(spark, data_dir, "subscribers")

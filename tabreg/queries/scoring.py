@@ -25,6 +25,8 @@ def latest_score_upsert(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or new_folder(spark, "latest-scores")
     table = LatestRows(spark, folder, ID, ["billed_at", "received_at", "message_id"])
     feed = read(spark, data_dir, "bill_feed")
-    for load in quarterly_loads(feed, [ID, "billed_at", *ROLES.predictors]).values() or [feed]:
-        merge_latest_scores(table, model, load)
+    for load in quarterly_loads(feed, [ID, "billed_at", *ROLES.predictors], table.fingerprints()):
+        merge_latest_scores(table, model, load.rows, load.fingerprint)
+    if not table.fingerprints():
+        merge_latest_scores(table, model, feed.limit(0))
     return table.read().select(ID, "message_id", "billed_at", "status", "prediction")

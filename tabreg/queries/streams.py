@@ -29,7 +29,7 @@ from tabreg.queries.tables import (
     subscriber_holdout,
     table_path,
 )
-from tabreg.sources.csv_lines import write_csv_files
+from tabreg.sources.csv_lines import land_new_files
 from tabreg.sources.storage import new_folder
 from tabreg.streaming.cleaning import distinct_rows, keep_clean_table, once_per_key
 from tabreg.streaming.job import Destination, watch_files
@@ -52,7 +52,8 @@ def _destination(spark: SparkSession, folder: str | None) -> Destination:
 def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pick up the billing system's CSV files as they land, and keep one clean table across all of them."""
     destination = _destination(spark, folder)
-    landing = write_csv_files(read(spark, data_dir, "billing_csv"), f"{destination.folder}/landing")
+    archive = read(spark, data_dir, "billing_csv")
+    landing = land_new_files(archive, f"{destination.folder}/landing", f"{destination.folder}/landed")
     return keep_clean_table(watch_files(spark, landing, BILLING_IMPORT_SCHEMA, "csv"), destination).finish()
 
 

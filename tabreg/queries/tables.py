@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.models.holdout import Holdout
 from tabreg.operators.cleaning import drop_empty_rows, modelling_rows
-from tabreg.operators.incremental import separate_loads
+from tabreg.operators.incremental import Load, changed_loads
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import split_rows
 
@@ -68,7 +68,7 @@ def each_filled_message(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return each_message(drop_empty_rows(feed, OBSERVATION), columns)
 
 
-def quarterly_loads(feed: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-    """The feed's ``message_id``, ``received_at`` and ``columns``, as a load per calendar quarter of receipt."""
+def quarterly_loads(feed: DataFrame, columns: Sequence[str], merged: Collection[str]) -> list[Load]:
+    """The feed's ``message_id``, ``received_at`` and ``columns``, per quarter of receipt that isn't ``merged`` yet."""
     messages = feed.select("message_id", "received_at", *columns)
-    return separate_loads(messages, F.expr("concat(year(received_at), '-Q', quarter(received_at))"))
+    return changed_loads(messages, F.expr("concat(year(received_at), '-Q', quarter(received_at))"), merged)

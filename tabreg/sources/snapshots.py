@@ -8,6 +8,7 @@ that stops halfway leaves the earlier output usable, and a job may read the outp
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -89,3 +90,44 @@ class SnapshotStore:
         """Publish a version that holds just ``table``, and return the stored copy."""
         with self.publish() as snapshot:
             return snapshot.write(name, table)
+
+
+class SegmentedTable:
+    """A table made of named segments, so that adding or replacing one rewrites no other.
+
+    A segment is written to a folder of its own, and counts once a new version of the list names it.
+    ``facts`` are stored with the first version. There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, facts: dict | None = None) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._lists = SnapshotStore(spark, folder)
+        self._initial = {**(facts or {}), "paths": {}, "fingerprints": {}}
+
+    def facts(self) -> dict:
+        """The current list of segments, with the facts that it was started with."""
+        snapshot = self._lists.latest()
+        return snapshot.facts if snapshot else self._initial
+
+    def fingerprints(self) -> dict[str, str]:
+        """By name, the fingerprint with which each segment was put."""
+        return self.facts()["fingerprints"]
+
+    def paths(self) -> list[str]:
+        """The folders that hold the current rows."""
+        return [f"{self.folder}/{path}" for path in self.facts()["paths"].values()]
+
+    def put(self, name: str, rows: DataFrame, fingerprint: str, covers_all: bool = False) -> None:
+        """Add or replace a segment. One that ``covers_all`` stands in for the rows of all others."""
+        facts, path = self.facts(), f"segment-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{path}")
+        paths = {name: path} if covers_all else {**facts["paths"], name: path}
+        fingerprints = {**facts["fingerprints"], name: fingerprint}
+        with self._lists.publish() as snapshot:
+            snapshot.facts.update(facts, paths=paths, fingerprints=fingerprints, schema=rows.schema.jsonValue())
+
+    def read(self) -> DataFrame | None:
+        """The rows of all segments, or ``None`` before the first."""
+        paths = self.paths()
+        return self.spark.read.schema(StructType.fromJson(self.facts()["schema"])).parquet(*paths) if paths else None

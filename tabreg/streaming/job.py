@@ -7,18 +7,20 @@ a late row counts correctly however late it is, and the state that this takes is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabreg.functions.columns import small_table
+from tabreg.functions.columns import column, small_table
+from tabreg.operators.incremental import LatestRows
 from tabreg.session import is_single_machine
-from tabreg.sources.files import READ_OPTIONS
+from tabreg.sources.files import READ_OPTIONS, load_csv
 from tabreg.sources.filesystem import is_file
 from tabreg.sources.snapshots import SnapshotStore
 
@@ -45,7 +47,10 @@ def watch_files(
         # Spark watches only folders and globs, so a single file is named by a glob that matches it alone.
         path = f"{path[:-1]}[{path[-1]}]"
     options = {**READ_OPTIONS.get(source_format.lower(), {}), **limit}
-    return spark.readStream.format(source_format).schema(schema).options(**options).load(path)
+    reader = spark.readStream.format(source_format).options(**options)
+    if source_format.lower() == "csv":
+        return load_csv(reader, path, schema, options)
+    return reader.load(path, schema=schema)
 
 
 @dataclass(frozen=True)
@@ -116,6 +121,21 @@ class Destination:
         nothing = present(small_table(aggregate.sparkSession, [], aggregate.schema.toDDL()))
         return self.for_each_batch(aggregate, "complete", replace, nothing)
 
+    def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamJob:
+        """After each batch, store only those groups of a streaming aggregate that the batch changed."""
+        spark = aggregate.sparkSession
+        table = LatestRows(spark, f"{self.folder}/groups", "key", ["batch_id"])
+
+        def merge(changed: DataFrame, batch_id: int) -> None:
+            key, row = F.struct(*map(column, keys)).alias("key"), F.struct("*").alias("row")
+            if not table.merge(changed.select(key, F.lit(batch_id).cast("long").alias("batch_id"), row), str(batch_id)):
+                # A replayed batch is read too, because the aggregate commits its state only then.
+                changed.write.format("noop").mode("append").save()
+
+        nothing = small_table(spark, [], aggregate.schema.toDDL())
+        query = self._start(spark, aggregate.writeStream.outputMode("update").foreachBatch(merge))
+        return StreamJob(query, lambda: table.read().select("row.*") if table.fingerprints() else nothing)
+
     def for_each_batch(
         self, stream: DataFrame, mode: str, handle: Callable[[SnapshotStore, DataFrame, int], None], nothing: DataFrame
     ) -> StreamJob:

@@ -12,6 +12,7 @@ from tabreg import SchemaError, export_table, load_table
 from tabreg.functions.columns import small_table
 from tabreg.sources.csv_lines import check_lines, write_csv_files
 from tabreg.sources.files import load_expected
+from tabreg.streaming.job import Destination, watch_files
 from tests.comparing import assert_rows
 
 LINES = "file_id bigint, line_no bigint, line_text string"
@@ -54,6 +55,8 @@ def test_inferred_types_fit_every_value_in_any_order(spark, tmp_path, order):
         ("string", "2024-03-01 10:00:00", "2024"),
         ("string", "12:30", "13:45"),
         ("string", "1", "NA"),
+        ("string", "3D", "4F"),
+        ("double", "-Inf", "Infinity"),
         ("string", "1", '"2,5"'),
         ("string", "", ""),
     ]
@@ -71,6 +74,24 @@ def test_expected_types_are_parsed_from_the_text(spark, tmp_path):
         load_expected(spark, str(tmp_path), StructType.fromDDL("absent int"))
 
 
+def test_a_number_with_a_suffix_is_null_in_a_table_and_in_a_stream(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("n,x\n1,30d\n2,5F\n3,1e3\n4,-Inf\n5,NaN\n6,?\n")
+    path, schema = str(tmp_path / "sheet.csv"), "n int, x double"
+    expected = [(1, None), (2, None), (3, 1000.0), (4, -inf), (5, nan), (6, None)]
+    assert_rows(load_expected(spark, path, StructType.fromDDL(schema)), expected)
+    assert_rows(Destination(str(tmp_path / "job")).append(watch_files(spark, path, schema, "csv")).finish(), expected)
+    assert_rows(load_table(spark, path, "csv", schema, nanValue="?").where("n = 6"), [(6, nan)])
+
+
+def test_plain_json_with_nan_and_infinity_loads_as_numbers(spark, tmp_path):
+    rows = [("04", "NaN", 0.1 + 0.2), ("7", "none", nan), ("7", None, -inf), (None, "1", 5e-324)]
+    table = small_table(spark, rows, "code string, note string, `x.y` double")
+    table.write.json(str(tmp_path / "plain"))
+    loaded = load_table(spark, str(tmp_path / "plain"), "json")
+    assert loaded.dtypes == table.dtypes
+    assert_rows(loaded, rows)
+
+
 def test_each_task_writes_its_lines_under_the_header(spark, tmp_path):
     lines = archive(spark, "n,text", *(f"{number}, x " for number in range(10)))
     folder = write_csv_files(lines.repartition(3), str(tmp_path / "files"))
