@@ -1,14 +1,14 @@
 """Cleaning, profiling and regression modelling of large tables on Spark."""
 
 from tabreg.config import RunConfig, Settings
-from tabreg.errors import EmptySideError, InvalidRowsError, SchemaError, TooManyLevelsError
+from tabreg.errors import EmptySideError, InvalidRowsError, NotConvergedError, SchemaError, TooManyLevelsError
 from tabreg.models.base import Model
 from tabreg.models.boosting import fit_boosting
 from tabreg.models.comparison import BOOSTING, FOREST, GLM, LINEAR, assess, compare_models, leaderboard
 from tabreg.models.forest import fit_forest
 from tabreg.models.holdout import Holdout, fit_glm, fit_linear
 from tabreg.models.many_levels import fit_many_levels
-from tabreg.operators.model_tables import encode_rows
+from tabreg.operators.model_tables import encode_rows, spread_features
 from tabreg.operators.roles import Roles, assign_roles
 from tabreg.operators.splitting import split_rows
 from tabreg.plans.exploration import explore
@@ -25,6 +25,7 @@ __all__ = [
     "Holdout",
     "InvalidRowsError",
     "Model",
+    "NotConvergedError",
     "Roles",
     "RunConfig",
     "SchemaError",
@@ -46,4 +47,5 @@ __all__ = [
     "load_table",
     "run_workflow",
     "split_rows",
+    "spread_features",
 ]

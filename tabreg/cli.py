@@ -9,11 +9,12 @@ from dataclasses import fields
 
 from pyspark.errors import AnalysisException
 
-from tabreg.config import INVALID_ROW_POLICIES, LABEL_MODES, SPLIT_MODES, RunConfig, Settings
+from tabreg.config import INVALID_ROW_POLICIES, LABEL_MODES, SOLVERS, SPLIT_MODES, RunConfig, Settings
 from tabreg.plans.workflow import Workflow, run_workflow
 from tabreg.session import start_session
 
 _PRINTED_LEVELS = 200
+_SETTING_CHOICES = {"split_mode": SPLIT_MODES, "solver": SOLVERS}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--on-invalid", choices=INVALID_ROW_POLICIES, default=RunConfig.on_invalid, help="default: %(default)s"
     )
+    parser.add_argument("--drop-empty-predictors", action="store_true", help="go on without columns that have no value")
     parser.add_argument("--folder", help="where stages are stored; name it again to resume a run")
 
     settings = parser.add_argument_group("split and model settings")
@@ -43,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         if isinstance(setting.default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
         else:
-            kind = {"type": type(setting.default), "choices": SPLIT_MODES if setting.name == "split_mode" else None}
+            kind = {"type": type(setting.default), "choices": _SETTING_CHOICES.get(setting.name)}
         flag = "--" + setting.name.replace("_", "-")
         settings.add_argument(flag, default=setting.default, help="default: %(default)s", **kind)
     return parser

@@ -22,6 +22,7 @@ SETTING_RULES = {
 }
 
 SPLIT_MODES = ("keyed", "random")
+SOLVERS = ("exact", "iterative")
 LABEL_MODES = ("value", "rank")
 INVALID_ROW_POLICIES = ("error", "skip")
 
@@ -48,8 +49,8 @@ class Settings:
         elastic_net: L1 share of the elastic net's penalty.
         reg_param: Strength of the penalty of the two linear models.
         split_mode: ``keyed`` keeps all rows of an id together; ``random`` draws row by row.
-        bootstrap_units: The forest resamples up to this many training rows one by one. With k times
-            as many, it resamples blocks of up to k rows that no tree can tell apart.
+        solver: How the two linear models are fitted. ``exact`` takes one pass and up to 4,096 slots;
+            ``iterative`` takes a pass per iteration and any number, and fails unless it converges.
     """
 
     train_split: float = 0.8
@@ -63,12 +64,13 @@ class Settings:
     elastic_net: float = 0.8
     reg_param: float = 0.4
     split_mode: str = "keyed"
-    bootstrap_units: int = 200_000
+    solver: str = "exact"
 
     def __post_init__(self) -> None:
         require_choice("split_mode", self.split_mode, SPLIT_MODES)
+        require_choice("solver", self.solver, SOLVERS)
         faults = []
-        for name, in_range in {**SETTING_RULES, "bootstrap_units": lambda units: units >= 1}.items():
+        for name, in_range in SETTING_RULES.items():
             value = getattr(self, name)
             if value is None or not math.isfinite(value) or not in_range(value):
                 faults.append(f"{name}={value!r}")
@@ -96,6 +98,8 @@ class RunConfig:
         check_schema: Whether to infer the types in spite of a ``source_schema``, and warn if they
             differ. Its columns are then found by name, in any order.
         source_options: Options for Spark's reader, such as ``{"sep": ";"}``.
+        drop_empty_predictors: Whether to go on without predictors that have no value at all, instead
+            of stopping at them.
     """
 
     source_path: str
@@ -111,6 +115,7 @@ class RunConfig:
     source_schema: str | None = None
     check_schema: bool = False
     source_options: Mapping[str, str] = field(default_factory=dict)
+    drop_empty_predictors: bool = False
 
     def __post_init__(self) -> None:
         require_choice("label_mode", self.label_mode, LABEL_MODES)

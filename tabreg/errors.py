@@ -15,3 +15,7 @@ class EmptySideError(ValueError):
 
 class TooManyLevelsError(ValueError):
     """The categorical predictors have more levels than a model can hold."""
+
+
+class NotConvergedError(ValueError):
+    """An iterative fit used up its iterations before its weights had settled."""

@@ -2,46 +2,96 @@
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.config import Settings
-from tabreg.errors import EmptySideError
+from tabreg.errors import EmptySideError, SchemaError
 from tabreg.models.base import Model
-from tabreg.models.linear import LinearModel, linear_fitter
+from tabreg.models.iterative import fit_iteratively
+from tabreg.models.level_weights import ManyLevelModel
+from tabreg.models.linear import LinearFitter, LinearModel, linear_fitter
 from tabreg.models.penalty import Penalty
-from tabreg.operators.cleaning import modelling_rows
-from tabreg.operators.encoding import id_and_label
+from tabreg.operators.cleaning import modelling_rows, require_valid
+from tabreg.operators.encoding import Encoding, fit_encoding, id_and_label
+from tabreg.operators.model_tables import slot_names, spread_features
 from tabreg.operators.roles import Roles
-from tabreg.operators.splitting import TRAIN, Samples, split_rows
-
-log = logging.getLogger(__name__)
+from tabreg.operators.splitting import TEST, TRAIN, Samples, split_rows
 
 TRAIN_PART, TEST_PART = 0, 1
 
 
 class Holdout:
-    """Valid rows split into two samples. Creating it reads them once.
+    """Valid rows split into two samples. What models need to know of them is found out once, when first asked for.
 
-    That pass yields the encoding, which counts the levels of both samples, the size of each
-    sample, and all that the linear models need.
+    The pass for the linear models also yields the encoding and the sizes of the samples. Without it,
+    those are plain counts.
     """
 
     def __init__(self, samples: Samples, roles: Roles) -> None:
-        started = time.perf_counter()
         self.spark = samples.rows.sparkSession
         self.samples = samples
         self.roles = roles
         self.part = F.when(samples.side == TRAIN, TRAIN_PART).otherwise(TEST_PART)
-        self.fitter = linear_fitter(samples.rows, roles, [self.part])
-        self.encoding = self.fitter.encoding
-        self.n_train = self.fitter.count([TRAIN_PART])
-        self.n_test = self.fitter.count([TEST_PART])
-        self.seconds = time.perf_counter() - started
+        self._known = {}
+        self._lock = threading.Lock()
+
+    def _once(self, name: str, compute: Callable):
+        with self._lock:
+            if name not in self._known:
+                self._known[name] = compute()
+            return self._known[name]
+
+    @property
+    def fitter(self) -> LinearFitter:
+        """Fits linear models to either sample."""
+        fitter = self._once("fitter", lambda: linear_fitter(self.samples.rows, self.roles, [self.part]))
+        self._known.update(encoding=fitter.encoding, sizes=fitter.sizes)
+        return fitter
+
+    @property
+    def encoding(self) -> Encoding:
+        """The vector layout, with levels counted over both samples."""
+        return self._once("encoding", lambda: fit_encoding(self.samples.rows, self.roles))
+
+    @property
+    def n_train(self) -> int:
+        """The number of training rows."""
+        return self._sizes().get(TRAIN_PART, 0)
+
+    @property
+    def n_test(self) -> int:
+        """The number of test rows."""
+        return self._sizes().get(TEST_PART, 0)
+
+    def _sizes(self) -> dict[int, int]:
+        return self._once("sizes", lambda: dict(self.samples.rows.groupBy(self.part).count().collect()))
+
+    @classmethod
+    def of_encoded(cls, train: DataFrame, test: DataFrame) -> Holdout:
+        """A caller's own two model tables of ``id``, ``label`` and ``features``. Nothing is split or dropped.
+
+        Each slot becomes a numeric predictor; ``spread_features`` prepares further tables for the models.
+        An empty table, vectors of different lengths and values that aren't finite are errors.
+        """
+        train, test = (table.select("id", "label", "features") for table in (train, test))
+        both = train.withColumn("side", F.lit(TRAIN)).union(test.withColumn("side", F.lit(TEST)))
+        vector = F.unwrap_udt("features")
+        length = F.coalesce(vector["size"], F.size(vector["values"]), F.lit(-1))
+        lengths = {side: ends for side, *ends in both.groupBy("side").agg(F.min(length), F.max(length)).collect()}
+        for side in (TRAIN, TEST):
+            if side not in lengths:
+                raise EmptySideError(f"the {side} table has no rows")
+        n_slots, *others = {*lengths[TRAIN], *lengths[TEST]}
+        if others or n_slots < 0:
+            raise SchemaError(f"the vectors must be present and of one length; their lengths range over {lengths}")
+        roles = Roles("id", "label", continuous=slot_names(n_slots))
+        rows = spread_features(both, n_slots)
+        require_valid(rows, [*roles.continuous, roles.target])
+        return cls(Samples(rows, F.col("side")), roles)
 
     @classmethod
     def of(cls, table: DataFrame, roles: Roles, settings: Settings = Settings()) -> Holdout:
@@ -64,25 +114,18 @@ class Holdout:
         return model.score(self.samples.test, [*id_and_label(self.roles), *keep]).drop("status")
 
 
-def fit_linear(holdout: Holdout, settings: Settings = Settings()) -> LinearModel:
+def fit_linear(holdout: Holdout, settings: Settings = Settings()) -> LinearModel | ManyLevelModel:
     """Fit the elastic-net linear model to the training rows."""
-    return holdout.fitter.fit([TRAIN_PART], Penalty.linear(settings))
+    return _fit_penalised(holdout, Penalty.linear(settings), settings.solver)
 
 
-def fit_glm(holdout: Holdout, settings: Settings = Settings()) -> LinearModel:
+def fit_glm(holdout: Holdout, settings: Settings = Settings()) -> LinearModel | ManyLevelModel:
     """Fit the Gaussian, identity-link generalized linear model to the training rows."""
-    return holdout.fitter.fit([TRAIN_PART], Penalty.glm(settings))
+    return _fit_penalised(holdout, Penalty.glm(settings), settings.solver)
 
 
-def list_weights(holdout: Holdout, penalty: Penalty) -> DataFrame:
-    """The ``coefficients`` of the linear model fitted under ``penalty``.
-
-    A wide table may have no complete row at all. Only the penalty is then left to minimise, so
-    every weight is listed as 0, with a warning.
-    """
-    if holdout.n_train:
-        model = holdout.fitter.fit([TRAIN_PART], penalty)
-    else:
-        log.warning("there are no training rows, so all weights are 0")
-        model = LinearModel.from_slots(holdout.encoding, {}, 0.0)
-    return model.coefficients(holdout.spark)
+def _fit_penalised(holdout: Holdout, penalty: Penalty, solver: str) -> LinearModel | ManyLevelModel:
+    if solver == "exact":
+        return holdout.fitter.fit([TRAIN_PART], penalty)
+    holdout.require_training_rows()
+    return fit_iteratively(holdout.samples, holdout.roles, holdout.n_train, penalty)

@@ -7,24 +7,21 @@ of them to any of the table's parts.
 from __future__ import annotations
 
 import itertools
-import math
 import operator
-from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.errors import EmptySideError
-from tabreg.functions.columns import as_number, constant_array, small_table
+from tabreg.functions.columns import constant_array, small_table
 from tabreg.models.base import Model
 from tabreg.models.moments import Moments, gather_moments
 from tabreg.models.penalty import Penalty, minimise
-from tabreg.operators.encoding import Encoding, Slot, fit_encoding
+from tabreg.operators.encoding import Encoding, Slot
 from tabreg.operators.roles import Roles
 
 INTERCEPT = "(intercept)"
@@ -84,16 +81,20 @@ class LinearModel(Model):
         return cls(encoding, **state)
 
 
-class LinearFitter(ABC):
-    """Fits linear models to the numbered parts of one table.
+class LinearFitter:
+    """Fits linear models to the numbered parts of one table, exactly and with no further Spark job.
 
     Attributes:
         encoding: The vector layout, with levels counted over all parts.
         sizes: The number of rows in each non-empty part.
+        moments: Those of the continuous predictors, the target and the levels in each non-empty part.
     """
 
-    encoding: Encoding
-    sizes: dict[int, int]
+    def __init__(self, roles: Roles, moments: Mapping[int, Moments]) -> None:
+        counts = sum((Counter(part.level_counts) for part in moments.values()), Counter())
+        self.encoding = Encoding.from_counts(roles, counts)
+        self.sizes = {number: part.n for number, part in moments.items()}
+        self.moments = moments
 
     def count(self, parts: Collection[int]) -> int:
         """The number of rows in ``parts``, which must not overlap."""
@@ -104,61 +105,13 @@ class LinearFitter(ABC):
         if not self.count(parts):
             raise EmptySideError("there are no training rows")
         used = self.encoding.without(without)
-        weights, intercept = self._minimise([part for part in parts if part in self.sizes], used, penalty)
-        return LinearModel.from_slots(self.encoding, dict(zip(used.slots, weights)), intercept)
-
-    @abstractmethod
-    def _minimise(self, parts: list[int], used: Encoding, penalty: Penalty) -> tuple[Sequence[float], float]:
-        """The weight of each slot of ``used``, and the intercept."""
-
-
-class MomentFitter(LinearFitter):
-    """Fits exactly, and with no further Spark job, from the moments of the continuous predictors and the target."""
-
-    def __init__(self, roles: Roles, moments: Mapping[int, Moments]) -> None:
-        counts = sum((Counter(part.level_counts) for part in moments.values()), Counter())
-        self.encoding = Encoding.from_counts(roles, counts)
-        self.sizes = {number: part.n for number, part in moments.items()}
-        self.moments = moments
-
-    def _minimise(self, parts: list[int], used: Encoding, penalty: Penalty) -> tuple[Sequence[float], float]:
-        indicators = [slot for slot in used.slots if slot[1] is not None]
-        moments = reduce(operator.add, (self.moments[part] for part in parts)).over(indicators)
-        label = len(self.encoding.continuous)
+        moments = reduce(operator.add, (self.moments[part] for part in parts if part in self.sizes))
+        moments, label = moments.over(used.indicators), len(self.encoding.continuous)
         features = [*range(label + 1, len(moments.sums)), *map(self.encoding.continuous.index, used.continuous)]
-        return minimise(moments, label, features, penalty)
-
-
-class IterativeFitter(LinearFitter):
-    """Fits with MLlib on sparse vectors, one pass per iteration, when there are too many slots for moments."""
-
-    def __init__(self, rows: DataFrame, roles: Roles, parts: Sequence[Column]) -> None:
-        self.encoding = fit_encoding(rows, roles)
-        self.sizes = dict(rows.select(F.explode(F.array(*parts)).alias("part")).groupBy("part").count().collect())
-        self._rows, self._roles, self._parts = rows, roles, parts
-
-    def _minimise(self, parts: list[int], used: Encoding, penalty: Penalty) -> tuple[Sequence[float], float]:
-        train = self._rows.where(reduce(operator.or_, (part.isin(parts) for part in self._parts)))
-        label = as_number(self._roles.target).alias("label")
-        if not used.slots:
-            return [], train.agg(F.avg(label)).first()[0] if penalty.fit_intercept else 0.0
-        # MLlib's iterative solver scales by sample standard deviations, and ``Penalty`` by population ones.
-        ratio = math.sqrt(1 - 1 / self.count(parts)) or 1.0
-        lasso = penalty.lasso * (ratio if penalty.standardize else 1)
-        ridge = penalty.ridge * (ratio if penalty.standardize else 1 / ratio)
-        fitted = LinearRegression(
-            solver="l-bfgs",
-            regParam=lasso + ridge,
-            elasticNetParam=lasso / (lasso + ridge) if lasso else 0.0,
-            standardization=penalty.standardize,
-            fitIntercept=penalty.fit_intercept,
-            maxIter=penalty.max_iter,
-            tol=1e-10,
-        ).fit(used.assemble(used.index(train, [label])))
-        return fitted.coefficients.toArray(), fitted.intercept
+        weights, intercept = minimise(moments, label, features, penalty)
+        return LinearModel.from_slots(self.encoding, dict(zip(used.slots, weights)), intercept)
 
 
 def linear_fitter(rows: DataFrame, roles: Roles, parts: Sequence[Column]) -> LinearFitter:
     """Prepare to fit linear models to the ``parts`` of ``rows``, which must be valid in all roles."""
-    moments = gather_moments(rows, [*roles.continuous, roles.target], roles.categorical, parts)
-    return IterativeFitter(rows, roles, parts) if moments is None else MomentFitter(roles, moments)
+    return LinearFitter(roles, gather_moments(rows, [*roles.continuous, roles.target], roles.categorical, parts))

@@ -8,89 +8,59 @@ the levels and their weights in a distributed table throughout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.config import Settings
-from tabreg.errors import TooManyLevelsError
 from tabreg.functions.columns import as_level, as_number
-from tabreg.models.holdout import TRAIN_PART, Holdout, fit_glm
-from tabreg.models.linear import LinearModel, MomentFitter
+from tabreg.models.holdout import TRAIN_PART, Holdout
+from tabreg.models.level_weights import ManyLevelModel
 from tabreg.models.moments import Moments, gather_moments
 from tabreg.models.penalty import solve
-from tabreg.operators.encoding import MISSING, SCORED, UNSEEN
-from tabreg.operators.levels import look_up
+from tabreg.operators.encoding import Encoding
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import TRAIN, Samples
 from tabreg.sources.storage import checkpointed
 
 
-@dataclass(frozen=True)
-class ManyLevelModel:
-    """A linear model of the ``other`` predictors, plus a table of weights for the levels of ``column``.
-
-    ``level_weights`` has ``column_value``, ``n_rows`` and ``weight`` for each of the ``n_levels``
-    levels. The rarest has no slot, and weighs 0.
-    """
-
-    other: LinearModel
-    column: str
-    level_weights: DataFrame
-    n_levels: int
-    n_train: int
-
-    @property
-    def n_slots(self) -> int:
-        """The number of features."""
-        return len(self.other.weights) + self.n_levels - 1
-
-    def score(self, rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-        """``keep``, ``status`` and ``prediction`` for each row, as ``Model.score`` gives them."""
-        carried = [F.struct(*keep).alias("kept"), as_level(self.column).alias("column_value")]
-        status = (
-            f"CASE WHEN column_value IS NULL THEN '{MISSING}' "
-            f"WHEN status = '{SCORED}' AND weight IS NULL THEN '{UNSEEN}' ELSE status END AS status"
-        )
-        joined = look_up(self.other.score(rows, carried), self.level_weights, ["column_value"])
-        return joined.selectExpr("kept.*", status, "prediction + weight AS prediction")
-
-
 def fit_many_levels(
     samples: Samples, roles: Roles, column: str, reg_param: float = Settings.reg_param
 ) -> ManyLevelModel:
     """Fit the generalized linear model, with an intercept, where ``column`` has very many levels."""
     holdout = Holdout(samples, replace(roles, categorical=tuple(name for name in roles.categorical if name != column)))
+    fitter = holdout.fitter
     holdout.require_training_rows()
-    if not isinstance(holdout.fitter, MomentFitter):
-        raise TooManyLevelsError(f"columns other than {column!r} have many levels too; use fit_glm")
-    indicators = [slot for slot in holdout.encoding.slots if slot[1] is not None]
-    moments = holdout.fitter.moments[TRAIN_PART].over(indicators)
-    label = len(roles.continuous)
-
+    moments = fitter.moments[TRAIN_PART].over(fitter.encoding.indicators)
     levels = checkpointed(_sum_by_level(holdout, column, moments))
-    sums = ["n_train", *(f"sum_{term}" for term in range(len(moments.sums)))]
-    n_levels, rarest = levels.agg(F.count("*"), F.expr("max(struct(-n_rows, column_value)).column_value")).first()
-    if not moments.varies[label]:
-        flat = levels.select("column_value", "n_rows", F.lit(0.0).alias("weight"))
-        return ManyLevelModel(fit_glm(holdout), column, flat, n_levels, moments.n)
+    return absorb_levels(fitter.encoding, moments, column, levels, reg_param)
 
-    ridge = reg_param / np.sqrt(moments.scatter[label, label] / moments.n)
-    count = F.col("n_train")
-    has_slot = (F.col("column_value") != rarest) & count.between(1, moments.n - 1)
-    gain = F.when(has_slot, 1 / (count * (1 + float(ridge) * (1 - count / moments.n)))).otherwise(0.0)
-    absorbed = gather_moments(levels.select(*[(F.sqrt(gain) * F.col(name)).alias(name) for name in sums]), sums)[0]
-    residual = _residual_form(moments, absorbed, label, ridge)
 
-    level_residual = F.expr(" + ".join(f"double('{factor}') * {name}" for factor, name in zip(residual, sums)))
-    level_weights = levels.select("column_value", "n_rows", (gain * level_residual).alias("weight"))
-    terms = [*((name, None) for name in roles.continuous), None, *indicators]
-    intercept = residual[1:] @ moments.mean - residual[0]
-    other = LinearModel.from_slots(holdout.encoding, dict(zip(terms, -residual[1:])), intercept)
-    return ManyLevelModel(other, column, level_weights, n_levels, moments.n)
+def absorb_levels(
+    encoding: Encoding, moments: Moments, column: str, levels: DataFrame, reg_param: float
+) -> ManyLevelModel:
+    """The fit, from the ``moments`` of the encoded predictors and the ``levels`` as ``_sum_by_level`` gives them."""
+    label, count = len(encoding.continuous), F.col("n_train")
+    (rarest,) = levels.selectExpr("max(struct(-n_rows, column_value)).column_value").first()
+    has_slot = F.col("column_value") != rarest
+    by_term, intercept, level_weight = {}, moments.low[label], F.lit(0.0)
+    if moments.varies[label]:
+        ridge = reg_param / np.sqrt(moments.scatter[label, label] / moments.n)
+        shrunk = 1 / (count * (1 + float(ridge) * (1 - count / moments.n)))
+        gain = F.when(has_slot & count.between(1, moments.n - 1), shrunk).otherwise(0.0)
+        sums = ["n_train", *(f"sum_{term}" for term in range(len(moments.sums)))]
+        absorbed = gather_moments(levels.select(*[(F.sqrt(gain) * F.col(name)).alias(name) for name in sums]), sums)[0]
+        residual = _residual_form(moments, absorbed, label, ridge)
+        level_weight = gain * F.expr(" + ".join(f"double('{factor}') * {name}" for factor, name in zip(residual, sums)))
+        terms = [*((name, None) for name in encoding.continuous), None, *encoding.indicators]
+        by_term, intercept = dict(zip(terms, -residual[1:])), residual[1:] @ moments.mean - residual[0]
+
+    figures = "column_value", "n_rows", has_slot.alias("has_slot"), level_weight.alias("weight")
+    level_weights = levels.select(F.lit(column).alias("column_name"), *figures)
+    weights = [float(by_term.get(slot, 0.0)) for slot in encoding.slots]
+    return ManyLevelModel(encoding, weights, float(intercept), [column], level_weights, moments.n)
 
 
 def _sum_by_level(holdout: Holdout, column: str, moments: Moments) -> DataFrame:

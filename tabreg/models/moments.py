@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.errors import TooManyLevelsError
 from tabreg.functions.batches import in_chunks, ship_with_tasks
 from tabreg.functions.columns import as_level, as_number
 
 ship_with_tasks(__name__)
 
-MAX_CELLS = 2**22
-_MERGERS = 16
-_PARTIAL_SCHEMA = "moments binary"
+# The cross products of this many terms take 128 MB.
+MAX_TERMS = 4096
+_FAN_IN = 16
+_PARTIAL_SCHEMA = "part bigint, moments binary"
 
 
 @dataclass(frozen=True)
@@ -99,25 +101,38 @@ class Moments:
 
 def gather_moments(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = (), parts: Sequence[Column] = ()
-) -> dict[int, Moments] | None:
+) -> dict[int, Moments]:
     """The moments of each non-empty part of ``rows``, which must be valid in all columns used.
 
     Each expression in ``parts`` puts every row into one numbered part; without any, all rows form
-    part 0. The result is ``None`` if the matrices of all parts together would have more than
-    ``MAX_CELLS`` cells. Task results are merged in two steps, so what leaves the cluster doesn't
-    grow with the number of tasks.
+    part 0. Task results are merged in rounds, so only one matrix per part leaves the cluster.
     """
     parts = [part.cast("bigint") for part in parts or [F.lit(0)]]
     inputs = [*parts, *map(as_number, numbers), *map(as_level, categories)]
     summarize = partial(_summarize_task, n_parts=len(parts), n_numbers=len(numbers), categories=list(categories))
-    merged = (
-        rows.select(*inputs)
-        .toDF(*[f"input_{position}" for position in range(len(inputs))])
-        .mapInArrow(summarize, _PARTIAL_SCHEMA)
-        .repartition(F.spark_partition_id() % _MERGERS)
-        .mapInArrow(_merge_task, _PARTIAL_SCHEMA)
+    selected = rows.select(*inputs).toDF(*[f"input_{position}" for position in range(len(inputs))])
+    pieces = selected.mapInArrow(summarize, _PARTIAL_SCHEMA)
+    mergers = rows.sparkSession.sparkContext.defaultParallelism
+    while mergers > _FAN_IN:
+        pieces = pieces.repartition("part", F.spark_partition_id() % mergers).mapInArrow(_merge_task, _PARTIAL_SCHEMA)
+        mergers //= _FAN_IN
+    merged = pieces.repartition("part").mapInArrow(_merge_task, _PARTIAL_SCHEMA)
+    totals = _add_up(_unpack(merged.toArrow().to_batches()))
+    if totals is None:
+        raise _too_many_terms()
+    return totals
+
+
+def require_few_terms(n_terms: int) -> None:
+    """Raise ``TooManyLevelsError`` if the cross products of that many terms can't be held."""
+    if n_terms > MAX_TERMS:
+        raise _too_many_terms()
+
+
+def _too_many_terms() -> TooManyLevelsError:
+    return TooManyLevelsError(
+        f"an exact fit takes up to {MAX_TERMS} numbers and levels; use fit_many_levels or the iterative solver"
     )
-    return _add_up(_unpack(merged.toArrow().to_batches()))
 
 
 def _summarize_block(numbers: np.ndarray, codes: list[np.ndarray], levels: list[list[tuple[str, str]]]) -> Moments:
@@ -148,7 +163,7 @@ def _summarize_batches(
     for batch in in_chunks(batches):
         numbers = np.array([values.to_numpy() for values in batch.columns[n_parts : n_parts + n_numbers]])
         coded = [values.dictionary_encode() for values in batch.columns[n_parts + n_numbers :]]
-        if (n_numbers + sum(len(values.dictionary) for values in coded)) ** 2 > MAX_CELLS:
+        if n_numbers + sum(len(values.dictionary) for values in coded) > MAX_TERMS:
             yield None
             return
         codes = [values.indices.to_numpy().astype(np.intp) for values in coded]
@@ -160,21 +175,24 @@ def _summarize_batches(
 
 
 def _add_up(pieces: Iterable[tuple[int, Moments] | None]) -> dict[int, Moments] | None:
-    """Sum the pieces of each part; give up at the first sign that they outgrow ``MAX_CELLS``."""
+    """Sum the pieces of each part; give up at the first sign that the table has more than ``MAX_TERMS``."""
     totals: dict[int, Moments] = {}
+    levels = set()
     for piece in pieces:
         if piece is None:
             return None
         part, moments = piece
-        totals[part] = totals[part] + moments if part in totals else moments
-        if sum(total.scatter.size for total in totals.values()) > MAX_CELLS:
+        levels.update(moments.levels)
+        if len(moments.low) + len(levels) > MAX_TERMS:
             return None
+        totals[part] = totals[part] + moments if part in totals else moments
     return totals
 
 
 def _pack(totals: dict[int, Moments] | None) -> pa.RecordBatch:
     pieces = [None] if totals is None else [pickle.dumps((part, vars(total))) for part, total in totals.items()]
-    return pa.record_batch({"moments": pa.array(pieces, pa.binary())})
+    parts = pa.array([None] if totals is None else list(totals), pa.int64())
+    return pa.record_batch({"part": parts, "moments": pa.array(pieces, pa.binary())})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments] | None]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from tabreg.models.moments import Moments
 
 _TOLERANCE = 1e-10
 _DAMPING = 1e-11
+_LEAST_PIVOT = 1e-3
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,12 @@ def minimise(moments: Moments, label: int, features: list[int], penalty: Penalty
 def solve(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """Solve normal equations. Collinear features without a penalty share their weight."""
     scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
-    return np.linalg.lstsq(curvature / np.outer(scale, scale), pull / scale, rcond=1e-12)[0] / scale
+    scaled = curvature / np.outer(scale, scale)
+    # Where the solution is unique, elimination finds it many times faster than singular values do.
+    with suppress(np.linalg.LinAlgError):
+        if np.linalg.cholesky(scaled).diagonal().min(initial=1) > _LEAST_PIVOT:
+            return np.linalg.solve(scaled, pull / scale) / scale
+    return np.linalg.lstsq(scaled, pull / scale, rcond=1e-12)[0] / scale
 
 
 def _descend(curvature: np.ndarray, pull: np.ndarray, lasso: np.ndarray, max_iter: int) -> np.ndarray:

@@ -46,11 +46,15 @@ class Encoding:
             levels[name].append(level)
         return cls(levels, list(roles.continuous))
 
+    @cached_property
+    def indicators(self) -> list[tuple[str, str]]:
+        """The column and level of each 0/1 slot."""
+        return [(name, level) for name, levels in self.levels.items() for level in levels[:-1]]
+
     @cached_property
     def slots(self) -> list[Slot]:
         """The column and level that each slot stands for; the level is ``None`` for a number."""
-        indicators = [(name, level) for name, levels in self.levels.items() for level in levels[:-1]]
-        return indicators + [(name, None) for name in self.continuous]
+        return self.indicators + [(name, None) for name in self.continuous]
 
     @property
     def predictors(self) -> list[str]:
@@ -131,7 +135,7 @@ def fit_encoding(rows: DataFrame, roles: Roles) -> Encoding:
     """Count the levels of all categorical predictors in one pass and lay out the vector.
 
     An encoding travels with every model, so its size is measured before it is gathered. Levels
-    beyond ``MAX_VOCABULARY_BYTES`` are for ``encode_rows`` and ``fit_many_levels``.
+    beyond ``MAX_VOCABULARY_BYTES`` are for ``encode_rows``, ``fit_many_levels`` and the iterative solver.
     """
     with cached(count_levels(rows, roles.categorical)) as counts:
         weight = F.sum(F.octet_length("column_value") + _LEVEL_BYTES)
@@ -139,7 +143,7 @@ def fit_encoding(rows: DataFrame, roles: Roles) -> Encoding:
         if sizes.total() > MAX_VOCABULARY_BYTES:
             raise TooManyLevelsError(
                 f"the column {sizes.most_common(1)[0][0]!r} has too many levels for a model to carry; "
-                "exclude it, or model it with fit_many_levels"
+                "exclude it, or model it with fit_many_levels or the iterative solver"
             )
         names, levels, n_rows = counts.select(*LEVEL, "n_rows").toArrow().to_pydict().values()
     return Encoding.from_counts(roles, dict(zip(zip(names, levels), n_rows)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +21,29 @@ from tabreg.sources.storage import checkpointed
 _LAYOUT_SCHEMA = "slot int, column_name string, column_value string, n_non_zero bigint"
 
 
-def model_table(rows: DataFrame, roles: Roles, encoding: Encoding) -> DataFrame:
+def model_table(rows: DataFrame, roles: Roles, encoding: Encoding, keep: Sequence[str] = ()) -> DataFrame:
     """The model table of ``rows`` under a fitted ``encoding``. Reading it fails on a row that can't be encoded."""
-    indexed = encoding.index(rows, id_and_label(roles))
+    indexed = encoding.index(rows, [*id_and_label(roles), *keep])
     complaint = F.concat_ws(" ", F.lit("cannot encode a row with"), "status", F.lit("values; its id is"), "id")
     encodable = F.assert_true(F.col("status") == SCORED, complaint).isNull()
-    return encoding.assemble(indexed.where(encodable)).select("id", "label", "features")
+    return encoding.assemble(indexed.where(encodable)).select("id", "label", "features", *keep)
 
 
-def encode_rows(rows: DataFrame, roles: Roles) -> DataFrame:
+def encode_rows(rows: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
     """The model table of valid ``rows`` under their own levels, however many. The rows are read twice."""
     try:
         encoding = fit_encoding(rows, roles)
     except TooManyLevelsError:
-        return _encode_by_joins(rows, roles)
-    return model_table(rows, roles, encoding)
+        return encode_by_layout(rows, roles, checkpointed(feature_layout(rows, roles)), keep)
+    return model_table(rows, roles, encoding, keep)
 
 
-def _encode_by_joins(rows: DataFrame, roles: Roles) -> DataFrame:
-    """The same vectors, from a layout that stays a distributed table."""
-    layout = checkpointed(feature_layout(rows, roles))
+def encode_by_layout(rows: DataFrame, roles: Roles, layout: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The same vectors, from a stored ``feature_layout`` that stays a distributed table."""
     n_slots = layout.count()
     table = rows.select(
         *id_and_label(roles),
+        *keep,
         F.array(*map(as_level, roles.categorical)).alias("levels"),
         F.array(*map(as_number, roles.continuous)).alias("numbers"),
         F.array().alias("hot"),
@@ -52,7 +54,7 @@ def _encode_by_joins(rows: DataFrame, roles: Roles) -> DataFrame:
         table = found.withColumn("hot", F.expr("array_compact(concat(hot, array(slot)))")).drop("slot")
     indices = F.concat("hot", constant_array(range(n_slots - len(roles.continuous), n_slots), "int"))
     values = F.expr("concat(array_repeat(1D, size(hot)), numbers)")
-    return table.select("id", "label", _sparse_vector(n_slots, indices, values).alias("features"))
+    return table.select("id", "label", _sparse_vector(n_slots, indices, values).alias("features"), *keep)
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -82,6 +84,18 @@ def feature_layout(rows: DataFrame, roles: Roles) -> DataFrame:
     return small_table(rows.sparkSession, numbers, _LAYOUT_SCHEMA).union(indicators)
 
 
+def slot_names(n_slots: int) -> tuple[str, ...]:
+    """The columns in which ``spread_features`` puts the slots."""
+    return tuple(f"slot_{slot}" for slot in range(n_slots))
+
+
+def spread_features(table: DataFrame, n_slots: int) -> DataFrame:
+    """A model table with a number per slot in place of its vector, as models of ``Holdout.of_encoded`` score it."""
+    others = [quoted(name) for name in table.columns if name != "features"]
+    listed = table.withColumn("features", vector_to_array(F.col("features")))
+    return listed.selectExpr(*others, *[f"features[{slot}] AS {name}" for slot, name in enumerate(slot_names(n_slots))])
+
+
 def list_features(table: DataFrame) -> DataFrame:
     """A model table as plain rows, one per non-zero slot: ``n_slots``, ``slot`` and ``slot_value``.
 

@@ -23,7 +23,7 @@ from tabreg.models.holdout import TEST_PART, TRAIN_PART, Holdout
 from tabreg.models.linear import LinearFitter, linear_fitter, weighted_sum
 from tabreg.models.penalty import Penalty
 from tabreg.operators.encoding import Encoding, label_column
-from tabreg.operators.levels import rank_labels, with_ranked_target
+from tabreg.operators.levels import BROADCAST_BYTES, rank_labels, with_ranked_target
 from tabreg.operators.roles import Roles
 from tabreg.operators.splitting import Samples, split_rows
 from tabreg.session import side_by_side
@@ -48,13 +48,17 @@ def run_trials(
     rows: DataFrame, roles: Roles, parts: Sequence[Column], fitter: LinearFitter, trials: Sequence[Trial]
 ) -> list[tuple]:
     """Each trial's key, ``n_train``, ``n_test`` and unrounded metrics, which are null if a side is empty."""
-    weights = []
-    for number, trial in enumerate(trials):
-        if fitter.count(trial.train) and fitter.count(trial.test):
+    encoding, metrics = fitter.encoding, {}
+    sided = [pair for pair in enumerate(trials) if fitter.count(pair[1].train) and fitter.count(pair[1].test)]
+    most_parts = max((len(trial.test) for _, trial in sided), default=1)
+    trial_bytes = 8 * most_parts * (len(encoding.slots) + len(encoding.predictors) + 1)
+    for group in itertools.batched(sided, max(1, BROADCAST_BYTES // trial_bytes)):
+        weights = []
+        for number, trial in group:
             model = fitter.fit(trial.train, trial.penalty, trial.without)
             weights += [(part, number, model.intercept, *model.lookup_tables()) for part in trial.test]
+        metrics |= _test_together(rows, roles, parts, encoding, weights)
 
-    metrics = _test_together(rows, roles, parts, fitter.encoding, weights) if weights else {}
     untested = [None] * len(METRICS)
     return [
         (*trial.key, fitter.count(trial.train), fitter.count(trial.test), *metrics.get(number, untested))
@@ -67,8 +71,8 @@ def _test_together(
 ) -> dict[int, list]:
     """The metrics of each trial, given the ``weights`` of its model for each part that it is tested on.
 
-    Rows meet their part's models in a broadcast join. Its size is that of the weights, which
-    depends on the trials and on the encoding's checked size but not on the number of rows.
+    Rows meet their part's models in a broadcast join. The caller measures the weights, and tests in
+    several passes if they take more than ``BROADCAST_BYTES``.
     """
     if len(parts) == 1:
         rows = rows.where(parts[0].isin(sorted({part for part, *_ in weights})))
@@ -114,7 +118,7 @@ def penalty_sweep(
 def predictor_ablation(holdout: Holdout, penalty: Penalty = Penalty.glm()) -> DataFrame:
     """Refit without each predictor in turn; ``full_rmse`` is the error with none removed."""
     trials = [
-        Trial((name, len(holdout.encoding.without([name]).slots)), [TRAIN_PART], [TEST_PART], penalty, [name])
+        Trial((name, len(holdout.fitter.encoding.without([name]).slots)), [TRAIN_PART], [TEST_PART], penalty, [name])
         for name in (None, *holdout.roles.predictors)
     ]
     (*_, full_rmse, _), *reduced = _run_on_holdout(holdout, trials)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabreg.operators.cleaning import AUDIT_COUNTS, audit_tally, clean_tally, tally_rows
 from tabreg.operators.profiling import COUNTS, DISTRIBUTION, category_profile, numeric_profile
 from tabreg.operators.roles import Roles, describe_roles
-from tabreg.sources.storage import checkpointed
+from tabreg.sources.storage import stored
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Exploration:
 
 def explore(table: DataFrame, roles: Roles) -> Exploration:
     """Clean and profile ``table``. It is read and deduplicated once, whatever its width."""
-    tally = checkpointed(tally_rows(table))
+    tally = stored(tally_rows(table))
     clean = clean_tally(tally)
     return Exploration(
         roles=roles,

@@ -53,10 +53,6 @@ class Attempt:
         log.info("stage %s took %.1f s and is stored in %s", name, time.perf_counter() - started, snapshot.path)
         return snapshot
 
-    def can_reuse(self, name: str, inputs: list) -> bool:
-        """Whether ``stage`` would find its result already stored."""
-        return self._store(name, inputs).latest() is not None
-
     def _store(self, name: str, inputs: list) -> SnapshotStore:
         digest = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:32]
         return SnapshotStore(self._spark, f"{self._folder}/{name}/{digest}")

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabreg.config import RunConfig, require_choice
+from tabreg.errors import InvalidRowsError
 from tabreg.functions.columns import quoted, small_table
 from tabreg.models.base import Model
 from tabreg.models.comparison import LEARNERS, Learner, Summary, assess, leaderboard
 from tabreg.models.holdout import Holdout
 from tabreg.operators.cleaning import audit_tally, clean_tally, drop_invalid_rows, require_valid, tally_rows
-from tabreg.operators.encoding import Encoding, fit_encoding
 from tabreg.operators.levels import rank_labels, with_ranked_target
-from tabreg.operators.model_tables import model_table
+from tabreg.operators.model_tables import encode_rows
 from tabreg.operators.profiling import category_profile, numeric_profile
 from tabreg.operators.roles import Roles, assign_roles, describe_roles, empty_predictors
 from tabreg.operators.splitting import TRAIN, Samples, split_rows
@@ -81,7 +81,7 @@ class Workflow:
 
     @property
     def roles(self) -> Roles:
-        """The roles with which the models are fitted: predictors without any value are left out."""
+        """The roles with which the models are fitted: under ``drop_empty_predictors``, without the empty ones."""
         return self._roles_of(self._clean_rows).without_empty(self._finished["encode"].facts["empty"])
 
     @property
@@ -97,7 +97,7 @@ class Workflow:
     @property
     def model_table(self) -> DataFrame:
         """``id``, ``label`` and ``features`` of every modelling row."""
-        return model_table(self.samples.rows, self.roles, Encoding(**self._finished["encode"].facts["encoding"]))
+        return encode_rows(self.samples.rows, self.roles)
 
     @property
     def samples(self) -> Samples:
@@ -115,6 +115,15 @@ class Workflow:
         """Each model's test accuracy and time."""
         return leaderboard(self.spark, [Summary(**stage.facts["summary"]) for stage in self._model_stages.values()])
 
+    @property
+    def predictions(self) -> DataFrame:
+        """Every modelling row with its ``side`` and each model's ``<stage>_prediction``, null in training rows."""
+        train, test = (rows.withColumnRenamed(_SIDE, "side") for rows in (self.samples.train, self.samples.test))
+        for name, model in self.models.items():
+            scored = model.score(test, [F.struct("*").alias("row")])
+            test = scored.select("row.*", F.col("prediction").alias(f"{name}_prediction"))
+        return test.unionByName(train, allowMissingColumns=True)
+
     @property
     def progress(self) -> DataFrame:
         """Per finished stage: the ``attempt`` that computed it, its ``n_rows``, and a model's ``rmse``."""
@@ -145,8 +154,7 @@ class Workflow:
     def _run_models(self, attempt: Attempt, learners: list[Learner]) -> None:
         split, settings = self._finished["split"].path, asdict(self.config.settings)
         inputs = {learner.name: [split, *map(settings.get, learner.settings)] for learner in learners}
-        all_stored = all(attempt.can_reuse(*stage) for stage in inputs.items())
-        holdout = None if all_stored else Holdout(self.samples, self.roles)
+        holdout = Holdout(self.samples, self.roles)
 
         def model_stage(learner: Learner) -> Snapshot:
             return attempt.stage(learner.name, inputs[learner.name], partial(self._fit, learner, holdout))
@@ -195,6 +203,8 @@ class Workflow:
         n_rows = self._valid_rows(roles).count()
         if not n_rows:
             empty = empty_predictors(self._clean_rows, roles)
+            if empty and not self.config.drop_empty_predictors:
+                raise InvalidRowsError(f"the predictors {empty} are empty; exclude them or set drop_empty_predictors")
             roles = roles.without_empty(empty)
             n_rows = self._valid_rows(roles).count()
         left_out = self._finished["clean"].facts["n_rows"] - n_rows
@@ -204,7 +214,7 @@ class Workflow:
         rows = self._valid_rows(roles)
         if self.config.label_mode == "rank":
             stage.write("ranks", rank_labels(rows, roles.target))
-        stage.facts.update(n_rows=n_rows, empty=empty, encoding=asdict(fit_encoding(rows, roles)))
+        stage.facts.update(n_rows=n_rows, empty=empty)
 
     def _split(self, stage: Snapshot) -> None:
         roles = self.roles

@@ -12,7 +12,7 @@ from tabreg.operators.cleaning import drop_invalid_rows, modelling_rows
 from tabreg.operators.roles import Roles, assign_roles, empty_predictors
 from tabreg.queries.sql_parts import MESSAGES_SQL, VALID_SUBSCRIBERS_SQL, stacked_sql
 from tabreg.queries.tables import CATEGORIES, ID, NUMBERS, ROLES, TARGET, each_message, read, valid_subscribers
-from tabreg.sources.storage import checkpointed
+from tabreg.sources.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ LABEL_INDEX_SQL = f"""
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each modelling row its ``rank`` mode label beside the bill that the label stands for."""
-    rows = checkpointed(valid_subscribers(spark, data_dir).select(ID, TARGET))
+    rows = stored(valid_subscribers(spark, data_dir).select(ID, TARGET))
     return levels.with_ranked_target(rows.withColumn("label", F.col(TARGET)), "label", levels.rank_labels(rows, TARGET))
 
 
@@ -84,7 +84,7 @@ def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed_model_table(table: DataFrame, roles: Roles) -> DataFrame:
-    vectors = model_tables.encode_rows(checkpointed(modelling_rows(table, roles.columns)), roles)
+    vectors = model_tables.encode_rows(stored(modelling_rows(table, roles.columns)), roles)
     log.info("the model table is a %s and leaves out %s", vectors.schema.simpleString(), dict(roles.left_out))
     return model_tables.list_features(vectors)
 

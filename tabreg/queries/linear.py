@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.config import Settings
+from tabreg.errors import EmptySideError
 from tabreg.models.comparison import GLM, LINEAR, assess
-from tabreg.models.holdout import Holdout, fit_glm, fit_linear, list_weights
+from tabreg.models.holdout import Holdout, fit_glm, fit_linear
+from tabreg.models.linear import LinearModel
 from tabreg.models.many_levels import fit_many_levels
-from tabreg.models.penalty import Penalty
 from tabreg.models.per_group import fit_glm_per_group
 from tabreg.operators.cleaning import drop_invalid_rows
 from tabreg.operators.evaluation import regression_metrics
@@ -20,7 +22,9 @@ from tabreg.operators.splitting import split_rows
 from tabreg.queries.loading import csv_files
 from tabreg.queries.tables import CATEGORIES, ID, NUMBERS, ROLES, TARGET, each_message, read, subscriber_holdout
 from tabreg.sources.files import load_table
-from tabreg.sources.storage import checkpointed
+from tabreg.sources.storage import stored
+
+log = logging.getLogger(__name__)
 
 DEALER_NUMBERS = ("usage.gb", "label", "auto_pay")
 DEALER_CATEGORIES = ("Tariff Name", "features")
@@ -38,12 +42,12 @@ def glm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the elastic net's weights by column and level."""
-    return list_weights(subscriber_holdout(spark, data_dir), Penalty.linear())
+    return fit_linear(subscriber_holdout(spark, data_dir)).coefficients(spark)
 
 
 def glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the generalized linear model's weights by column and level."""
-    return list_weights(subscriber_holdout(spark, data_dir), Penalty.glm())
+    return fit_glm(subscriber_holdout(spark, data_dir)).coefficients(spark)
 
 
 def linear_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +63,32 @@ def glm_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_linear_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the elastic net to the wide, partly collinear usage panel and show which features it keeps."""
+    """Fit the elastic net to the wide, partly collinear usage panel and show which features it keeps.
+
+    So wide a table may have no complete training row. No feature is then selected, with a warning.
+    """
     panel = read(spark, data_dir, "usage_panel")
     holdout = Holdout.of(panel, assign_roles(panel.schema, ID, TARGET))
-    return list_weights(holdout, Penalty.linear(Settings(max_iter=10_000))).withColumn("selected", F.col("weight") != 0)
+    try:
+        model = fit_linear(holdout, Settings(max_iter=10_000))
+    except EmptySideError:
+        log.warning("there are no training rows, so all weights are 0")
+        model = LinearModel.from_slots(holdout.encoding, {}, 0.0)
+    return model.coefficients(spark).withColumn("selected", F.col("weight") != 0)
 
 
 def csv_chosen_predictors_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the generalized linear model to five chosen columns of the dealers' CSV sheets."""
     sheets = load_table(spark, csv_files(spark, data_dir, "dealer_csv"), "csv")
     roles = assign_roles(sheets.schema, ID, TARGET, DEALER_NUMBERS + DEALER_CATEGORIES, categorical=DEALER_CATEGORIES)
-    return list_weights(Holdout.of(sheets, roles), Penalty.glm())
+    return fit_glm(Holdout.of(sheets, roles)).coefficients(spark)
 
 
 def many_level_glm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and test the generalized linear model on the feed, with a weight for each of thousands of masts."""
     roles = replace(ROLES, categorical=("cell_site", *CATEGORIES))
     messages = drop_invalid_rows(each_message(read(spark, data_dir, "bill_feed"), roles.columns))
-    samples = split_rows(checkpointed(messages.drop("message_id")), ID)
+    samples = split_rows(stored(messages.drop("message_id")), ID)
     model = fit_many_levels(samples, roles, "cell_site")
     metrics = regression_metrics(model.score(samples.test, [F.col(TARGET).alias("label")]))
     return metrics.selectExpr(

@@ -10,7 +10,7 @@ from tabreg.config import Settings
 from tabreg.operators import splitting
 from tabreg.queries.sql_parts import FILLED_MESSAGES_SQL, TRAINS_SQL, VALID_SUBSCRIBERS_SQL, stacked_sql
 from tabreg.queries.tables import CATEGORIES, ID, NUMBERS, ROLES, TARGET, each_filled_message, read, valid_subscribers
-from tabreg.sources.storage import checkpointed
+from tabreg.sources.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ KEYED_SPLIT_SQL = f"""
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a seeded side for each modelling row on its own, and log the size of each sample."""
     samples = splitting.split_rows(valid_subscribers(spark, data_dir), ID, Settings(split_mode="random"))
-    sides = checkpointed(samples.rows.select(ID, TARGET, samples.side.alias("side")))
+    sides = stored(samples.rows.select(ID, TARGET, samples.side.alias("side")))
     log.info("the samples have these numbers of rows: %s", splitting.Samples(sides, sides.side).counts())
     return sides
 

@@ -7,17 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.errors import TooManyLevelsError
+from tabreg.config import Settings
 from tabreg.functions.columns import column, small_table
 from tabreg.models.base import Model
-from tabreg.models.linear import COEFFICIENT_SCHEMA, MomentFitter
-from tabreg.models.moments import MAX_CELLS, Moments, gather_moments
-from tabreg.models.penalty import Penalty
+from tabreg.models.level_sums import LevelSums
+from tabreg.models.linear import COEFFICIENT_SCHEMA
 from tabreg.operators.cleaning import drop_invalid_rows
 from tabreg.operators.evaluation import regression_metrics
 from tabreg.operators.roles import Roles
 from tabreg.plans.scoring import publish_model, published_model
 from tabreg.sources.snapshots import SnapshotStore
+from tabreg.sources.storage import cached
 from tabreg.streaming.cleaning import once_per_key
 from tabreg.streaming.job import RESULT, Destination, StreamJob
 
@@ -41,36 +41,32 @@ def keep_daily_metrics(scored: DataFrame, time_column: str, by: Sequence[str], d
     """Keep the metrics of a scored stream per ``day`` and group. A late row updates its own day."""
     usable = drop_invalid_rows(scored, [time_column, "label", "prediction"])
     dated = usable.select(F.to_date(column(time_column)).alias("day"), *map(column, by), "label", "prediction")
-    return destination.publish(regression_metrics(dated, ["day", *by]).drop("n_skipped"))
+    return destination.upsert(regression_metrics(dated, ["day", *by]).drop("n_skipped"), ["day", *by])
 
 
 def keep_model_fitted(
-    stream: DataFrame, roles: Roles, destination: Destination, penalty: Penalty = Penalty.glm()
+    stream: DataFrame, roles: Roles, destination: Destination, reg_param: float = Settings.reg_param
 ) -> StreamJob:
-    """Keep a linear model fitted to all valid rows so far; the result is its coefficients.
+    """Keep the generalized linear model fitted to all valid rows so far; the result is its coefficients.
 
-    Each batch's moments are added to the stored ones, so a refit reads no earlier row and equals
+    Each batch's sums are added to the stored ones, so a refit reads no earlier row and equals
     one fit on all of them, late levels included. ``<folder>/published`` also serves
     ``published_model``.
     """
     spark = stream.sparkSession
 
     def refit(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is read too, because stateful steps before this one commit only then.
-        gathered = gather_moments(batch, [*roles.continuous, roles.target], roles.categorical)
         earlier = store.latest()
-        if gathered == {} or (earlier and earlier.facts["batch_id"] >= batch_id):
-            return
-        moments = gathered and gathered[0]
-        if moments and earlier:
-            moments += Moments.from_document(earlier.facts["moments"])
-        if moments is None or moments.scatter.size > MAX_CELLS:
-            raise TooManyLevelsError("the categorical predictors have too many levels for a model fitted on a stream")
-        model = MomentFitter(roles, {0: moments}).fit([0], penalty)
-        with store.publish() as snapshot:
-            model.save(spark, snapshot.path)
-            snapshot.write(RESULT, model.coefficients(spark).coalesce(1))
-            snapshot.facts.update(batch_id=batch_id, moments=moments.to_document())
+        # A replayed batch is read too, because stateful steps before this one commit only then.
+        with cached(batch):
+            sums = LevelSums.of(batch, roles, earlier and LevelSums.load(earlier, roles))
+            if sums is None or (earlier and earlier.facts["batch_id"] >= batch_id):
+                return
+            with store.publish() as snapshot:
+                model = sums.save(snapshot).fit_glm(reg_param)
+                model.save(spark, snapshot.path)
+                snapshot.write(RESULT, model.coefficients(spark))
+                snapshot.facts["batch_id"] = batch_id
 
     valid = drop_invalid_rows(stream, [*roles.predictors, roles.target])
     return destination.for_each_batch(valid, "append", refit, small_table(spark, [], COEFFICIENT_SCHEMA))

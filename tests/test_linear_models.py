@@ -8,16 +8,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
 from tabreg import GLM, EmptySideError, Holdout, Model, Settings, assess, assign_roles, fit_glm, fit_linear
+from tabreg.errors import InvalidRowsError, NotConvergedError, SchemaError, TooManyLevelsError
 from tabreg.functions.columns import small_table
-from tabreg.models import moments
-from tabreg.models.holdout import list_weights
-from tabreg.models.linear import IterativeFitter
 from tabreg.models.many_levels import fit_many_levels
 from tabreg.models.moments import Moments, gather_moments
 from tabreg.models.penalty import Penalty, minimise
 from tabreg.models.per_group import fit_glm_per_group
-from tabreg.operators.model_tables import model_table
-from tabreg.plans.experiments import cross_validate, penalty_sweep
+from tabreg.operators.model_tables import encode_rows, model_table
+from tabreg.plans.experiments import cross_validate, monthly_backtest, penalty_sweep
 from tests import brute_force as plain
 from tests.comparing import assert_rows, count_jobs
 
@@ -117,10 +115,8 @@ def test_an_empty_side_is_named(signal, train_split, side):
         assess(GLM, holdout_of(signal, Settings(train_split=train_split)))
 
 
-def test_without_a_complete_row_weights_are_listed_as_zero_but_no_model_is_fitted(signal, caplog):
+def test_without_a_complete_row_no_model_is_fitted(signal):
     holdout = holdout_of(signal.withColumn("x1", F.expr("double('NaN')")))
-    assert_rows(list_weights(holdout, Penalty.linear()), [(name, None, 0.0) for name in ("x1", "x2", "(intercept)")])
-    assert "no training rows" in caplog.text
     with pytest.raises(EmptySideError):
         fit_linear(holdout)
 
@@ -139,13 +135,65 @@ def test_a_stored_model_scores_alike(spark, noisy, tmp_path):
         model.save(spark, str(tmp_path))
 
 
-def test_too_many_slots_for_moments_are_fitted_iteratively(spark, noisy, monkeypatch):
-    table = noisy.withColumn("site", F.expr("string(hash(id) % 12)")).coalesce(1)
-    exact = fit_glm(holdout_of(table))
-    monkeypatch.setattr(moments, "MAX_CELLS", 100)
-    holdout = holdout_of(table)
-    assert isinstance(holdout.fitter, IterativeFitter)
-    assert_rows(fit_glm(holdout).coefficients(spark), exact.coefficients(spark), 1e-3)
+def test_the_iterative_solver_agrees_with_the_exact_one_or_fails(spark, noisy):
+    holdout = holdout_of(noisy.withColumn("site", F.expr("string(hash(id) % 12)")).coalesce(1))
+    exact, iterated = fit_glm(holdout), fit_glm(holdout, Settings(solver="iterative"))
+    assert_rows(iterated.coefficients(spark), exact.coefficients(spark), 1e-3)
+    assert_rows(holdout.score(iterated), holdout.score(exact), 1e-3)
+    with pytest.raises(NotConvergedError):
+        fit_glm(holdout, Settings(solver="iterative", max_iter=2))
+
+
+def many_sites(spark, n_rows: int, n_sites: int):
+    inputs = spark.range(0, n_rows, 1, 1).selectExpr("id", f"string(id % {n_sites}) AS site", "hash(id) % 50 AS x")
+    return inputs.selectExpr("*", "x + hash(site) % 9 + hash(id, 1) % 5D AS label")
+
+
+def ridge_weights(features, labels):
+    covariance = np.cov(np.column_stack([features, labels]).T, bias=True)
+    penalised = covariance[:-1, :-1] + np.diag(0.4 / labels.std() * covariance.diagonal()[:-1] + 1e-30)
+    weights = np.linalg.solve(penalised, covariance[:-1, -1])
+    return weights, labels.mean() - features.mean(axis=0) @ weights
+
+
+def site_matrix(table, encoding):
+    columns = table.toArrow()
+    sites = np.array(columns["site"].to_pylist(), int)[:, None] == np.array(encoding.levels["site"][:-1], int)
+    return np.column_stack([sites, columns["x"]]), columns["label"].to_numpy()
+
+
+def test_thousands_of_slots_are_fitted_exactly_and_more_are_refused(spark):
+    holdout = holdout_of(many_sites(spark, 7500, 2500))
+    model = fit_glm(holdout)
+    weights, intercept = ridge_weights(*site_matrix(holdout.samples.train, model.encoding))
+    assert [*model.weights, model.intercept] == pytest.approx([*weights, intercept], abs=1e-7)
+    with pytest.raises(TooManyLevelsError, match="iterative"):
+        fit_glm(holdout_of(many_sites(spark, 5000, 5000)))
+
+
+def test_the_number_of_months_does_not_change_the_method(spark):
+    table = many_sites(spark, 24 * 700, 600)
+    dated = table.withColumn("day", F.expr("add_months(date'2022-01-01', int(id div 700))"))
+    outcomes = sorted(monthly_backtest(dated, holdout_of(table).roles, "day").collect())
+    features, labels = site_matrix(table, holdout_of(table).encoding)
+    assert len(outcomes) == 23
+    for month in (1, 23):
+        weights, intercept = ridge_weights(features[: 700 * month], labels[: 700 * month])
+        errors = (labels - features @ weights - intercept)[700 * month :][:700]
+        assert outcomes[month - 1].mse == pytest.approx(np.mean(errors**2), rel=1e-8)
+
+
+def test_a_callers_own_model_tables_give_the_same_fit_or_a_clear_error(noisy):
+    split = holdout_of(noisy)
+    train, test = (model_table(rows, split.roles, split.encoding) for rows in (split.samples.train, split.samples.test))
+    supplied = Holdout.of_encoded(train, test)
+    assert_rows(supplied.score(fit_linear(supplied)), split.score(fit_linear(split)))
+    with pytest.raises(EmptySideError, match="test table"):
+        Holdout.of_encoded(train, test.limit(0))
+    with pytest.raises(SchemaError, match="one length"):
+        Holdout.of_encoded(train, encode_rows(noisy, holdout_of(noisy.drop("g")).roles))
+    with pytest.raises(InvalidRowsError, match="label"):
+        Holdout.of_encoded(train.withColumn("label", F.expr("double('NaN')")), test)
 
 
 def test_more_penalties_take_no_more_jobs(spark, noisy):

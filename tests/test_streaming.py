@@ -8,15 +8,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tabreg import Holdout, Roles, Settings, fit_boosting, fit_forest
+from tabreg import Holdout, Roles, Settings, fit_boosting, fit_forest, fit_many_levels
 from tabreg.functions.columns import small_table
 from tabreg.models.linear import LinearModel
+from tabreg.operators import incremental
 from tabreg.operators.cleaning import clean
 from tabreg.operators.encoding import Encoding
 from tabreg.operators.evaluation import regression_metrics
 from tabreg.operators.incremental import LatestRows
 from tabreg.operators.profiling import category_profile, numeric_summary
+from tabreg.operators.splitting import Samples
 from tabreg.plans.scoring import published_model
 from tabreg.sources import snapshots
 from tabreg.streaming.cleaning import keep_clean_table, once_per_key
@@ -176,13 +179,31 @@ def test_a_running_job_serves_its_model_and_leaves_the_session_as_it_was(spark,
         job.query.stop()
 
 
+def test_a_model_that_grows_to_thousands_of_levels_across_a_restart_equals_the_batch_fit(spark, feed):
+    rng = random.Random(1)
+    for ids, n_levels in ((range(300), 10), (range(300, 12_000), 5000)):
+        feed.deliver([(key, None, str(key % n_levels), key % 13, key % 13 + key % 5 + rng.random()) for key in ids])
+        weights = keep_model_fitted(feed.stream(), ROLES, feed.destination).finish()
+    assert weights.count() == 5001
+    assert_rows(weights, fit_many_levels(Samples(feed.so_far(), F.lit("train")), ROLES, "plan").coefficients(spark))
+
+
+def test_daily_metrics_store_only_the_days_that_a_batch_changed(spark, feed):
+    for day in (1, 2, 3):
+        feed.deliver([(day, datetime.datetime(2024, 3, day), "a", 1.0, 2.0)])
+    assert keep_daily_metrics(feed.stream(), "made_at", ["plan"], feed.destination).finish().count() == 3
+    assert spark.read.parquet(f"{feed.destination.folder}/groups/segment-*").count() == 3
+
+
 def test_jobs_without_input(feed):
     assert keep_clean_table(feed.stream(), feed.destination).finish().collect() == []
     summary = keep_numeric_summary(feed.stream(), ["label"], Destination(f"{feed.destination.folder}-2")).finish()
     assert_rows(summary, [("label", 0, 0, None, None, None)])
 
 
-def test_latest_rows_ignore_the_order_and_repeats_of_loads_and_survive_a_failure(spark, tmp_path):
+@pytest.mark.parametrize("segments", [1, 16])
+def test_latest_rows_ignore_the_order_and_repeats_of_loads_and_survive_failure(spark, tmp_path, monkeypatch, segments):
+    monkeypatch.setattr(incremental, "MAX_SEGMENTS", segments)
     schema = "note string, key int, version int"
     table = LatestRows(spark, str(tmp_path), "key", ["version"])
     newer, older = [("new", 1, 5), (None, 2, 9)], [("old", 1, 4), ("old", 2, 1), ("only", 3, 1)]

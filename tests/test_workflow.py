@@ -7,6 +7,7 @@ import pytest
 from tabreg import EmptySideError, InvalidRowsError, RunConfig, SchemaError, Settings, run_workflow
 from tabreg.cli import main
 from tabreg.models.linear import LinearModel
+from tabreg.operators import encoding
 from tests.comparing import assert_rows
 
 TINY = Settings(n_trees=3, max_iter=3, max_depth=2)
@@ -22,7 +23,7 @@ def source(tmp_path):
 
 @pytest.fixture
 def config(source) -> RunConfig:
-    return RunConfig(str(source), settings=TINY, on_invalid="skip")
+    return RunConfig(str(source), settings=TINY, on_invalid="skip", drop_empty_predictors=True)
 
 
 def attempts(workflow) -> list[int]:
@@ -77,6 +78,7 @@ def test_a_half_written_stage_is_done_again(spark, config, tmp_path, monkeypatch
     ("changes", "error", "complaint"),
     [
         ({"on_invalid": "error"}, InvalidRowsError, "'usage.gb'"),
+        ({"drop_empty_predictors": False}, InvalidRowsError, "'fax'"),
         ({"target_column": "price"}, SchemaError, "no column 'price'"),
         ({"settings": replace(TINY, train_split=1e-9)}, EmptySideError, "no training rows"),
     ],
@@ -86,6 +88,15 @@ def test_faults_are_named(spark, config, changes, error, complaint):
         run_workflow(spark, replace(config, **changes))
 
 
+def test_the_iterative_solver_needs_no_vocabulary_in_one_place(spark, config, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_VOCABULARY_BYTES", 0)
+    config = replace(config, settings=Settings(solver="iterative"))
+    first = run_workflow(spark, config, stop_after="linear")
+    assert first.model_table.where("id = 4").first().features.toArray().tolist() == [1, 4]
+    assert first.leaderboard.first().r2 > 0.95
+    assert_rows(run_workflow(spark, config, first.folder, stop_after="linear").predictions, first.predictions)
+
+
 def test_a_source_is_read_with_the_given_schema_and_options(spark, tmp_path):
     (tmp_path / "bills.csv").write_text("id;zone;AvgBill\n1;04;2.5\n2;4;3\n")
     config = RunConfig(str(tmp_path), source_schema="id int, zone string, AvgBill double", source_options={"sep": ";"})
@@ -94,7 +105,8 @@ def test_a_source_is_read_with_the_given_schema_and_options(spark, tmp_path):
 
 
 def test_command_line(spark, source, capsys):
-    main([str(source), *"--on-invalid skip --n-trees 2 --max-iter 2 --max-depth 1 --standardize".split()])
+    options = "--on-invalid skip --drop-empty-predictors --n-trees 2 --max-iter 2 --max-depth 1 --standardize"
+    main([str(source), *options.split()])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("usage.gb", "rows_before", "1 rows left out", "Gradient Boosting"))
     with pytest.raises(SystemExit):
