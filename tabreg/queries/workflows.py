@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabreg.config import RunConfig, Settings
+from tabreg.models.comparison import compare_models, leaderboard
+from tabreg.models.holdout import Holdout
+from tabreg.operators.cleaning import drop_invalid_rows
+from tabreg.operators.model_tables import encode_rows
 from tabreg.plans.stored_runs import check_settings, run_configurations
 from tabreg.plans.workflow import Workflow, run_workflow
 from tabreg.queries.loading import csv_files
-from tabreg.queries.tables import BILLING_IMPORT_SCHEMA, ID, ROLES, TARGET, read, table_path, valid_subscribers
-from tabreg.sources.storage import checkpointed, new_folder
+from tabreg.queries.tables import (
+    BILLING_IMPORT_SCHEMA,
+    ID,
+    ROLES,
+    TARGET,
+    each_message,
+    read,
+    table_path,
+    valid_subscribers,
+)
+from tabreg.sources.storage import stored, new_folder
 
 QUICK_LOOK = Settings(n_trees=20, max_iter=10, max_depth=5)
 
@@ -43,6 +59,25 @@ def regression_workflow_ranked_label(spark: SparkSession, data_dir: str, setting
     return board.select(*board.columns[:2], n_labels, *board.columns[2:])
 
 
+def random_split_workflow(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Run the whole workflow on a row-by-row random split; return each row's side and its four test predictions."""
+    workflow = _billing_workflow(spark, data_dir, replace(settings, split_mode="random"), "value")
+    predictions = [f"{name}_prediction" for name in workflow.models]
+    return workflow.predictions.select(*StructType.fromDDL(BILLING_IMPORT_SCHEMA).names, "side", *predictions)
+
+
+def supplied_tables_comparison(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Fit the four models on a model table of the subscribers, and compare them on one of the feed's messages."""
+    messages = each_message(read(spark, data_dir, "bill_feed"), ROLES.columns).drop("message_id")
+    test = drop_invalid_rows(messages, [*ROLES.predictors, TARGET]).withColumn("trains", F.lit(False))
+    both = stored(valid_subscribers(spark, data_dir).withColumn("trains", F.lit(True)).unionByName(test))
+    encoded = stored(encode_rows(both, ROLES, keep=["trains"]))
+
+    holdout = Holdout.of_encoded(encoded.where("trains"), encoded.where("NOT trains"))
+    board = leaderboard(spark, [assessment.summary for assessment in compare_models(holdout, settings)])
+    return board.select(*board.columns[:2], F.lit(len(holdout.roles.continuous)).alias("n_slots"), *board.columns[2:])
+
+
 def workflow_resume(spark: SparkSession, data_dir: str, settings: Settings = QUICK_LOOK) -> DataFrame:
     """Stop a workflow after its first model, start it again, and tell which start computed each stage."""
     config = RunConfig(table_path(data_dir, "subscribers"), "parquet", ID, TARGET, settings, on_invalid="skip")
@@ -77,5 +112,5 @@ SETTINGS_CHECK_SQL = """
 
 def configured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four models on the subscribers once per valid stored configuration; log the invalid ones."""
-    rows = checkpointed(valid_subscribers(spark, data_dir))
+    rows = stored(valid_subscribers(spark, data_dir))
     return run_configurations(rows, ROLES, read(spark, data_dir, "run_settings")).summaries.drop("minutes")
