@@ -51,7 +51,8 @@ def test_hostile_and_odd_turns_are_read_back(spark):
 
     rows = [(1, turn, draw.choice(["assistant", "user", hostile()]), hostile()) for turn in range(-5, 700)]
     rows += [(2, 0, None, None), (2, 1, "assistant", "a"), (2, 1, "assistant", "a"), (2, 1, "assistant", "b")]
-    rows += [(2, 1, "user", ""), (2, None, "assistant", LONG_TEXT), (None, 0, "user", "no id"), (3, 9, "assistant", None)]
+    rows += [(2, 1, "user", ""), (2, None, "assistant", LONG_TEXT)]
+    rows += [(None, 0, "user", "no id"), (3, 9, "assistant", None)]
 
     def expected(conv_id):
         turns = [(role or "", text or "") for conversation, _, role, text in rows if conversation == conv_id]

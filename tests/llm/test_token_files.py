@@ -14,7 +14,8 @@ from tests.llm.samples import ODD_ROWS, documents, frame, table_rows
 
 
 def expected_corpus(texts, name, end_id):
-    encodings = Tokenizer.from_file(vocabulary_file(name)).encode_batch_fast([*texts.values()], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(vocabulary_file(name))
+    encodings = tokenizer.encode_batch_fast([*texts.values()], add_special_tokens=False)
     ids = [[*encoding.ids, end_id] for encoding in encodings]
     return list(zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), ids))
 
