@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.arrays import as_batches, each_row, offsets_of, stands_alone, starts_run, text_chunks
+from tabreg.llm.arrays import as_batches, each_row, offsets_of, stands_alone, text_chunks
 from tabreg.llm.burrows_wheeler import MAX_PREFIX, suffix_array
 from tabreg.llm.documents import document_texts, total_bytes
 from tabreg.llm.passages import anchor_bytes, cut_passages
