@@ -3,6 +3,8 @@
 A text is split into pieces by ``SPLIT_PATTERN``. Pieces of similar length become the rows of one padded
 matrix of token ids. Each round, every row merges its leftmost pair of lowest rank; the matrix loses a
 column, finished rows leave it, and only the two pairs beside each merge are looked up again.
+
+Which of the most recently encoded characters count as letters depends on the version of ``regex``.
 """
 
 from __future__ import annotations
