@@ -3,22 +3,23 @@
 A text is split into pieces by ``SPLIT_PATTERN``. Pieces of similar length become the rows of one padded
 matrix of token ids. Each round, every row merges its leftmost pair of lowest rank; the matrix loses a
 column, finished rows leave it, and only the two pairs beside each merge are looked up again.
-
-Which of the most recently encoded characters count as letters depends on the version of ``regex``.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import re
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tabreg.llm.arrays import HashTable, binary_array, offsets_of, ranges, text_chunks, token_column, token_type
 from tabreg.llm.documents import row_texts
@@ -32,6 +33,37 @@ MATRIX_CELLS = 2**17
 MAX_ROW_BYTES = 1024
 
 _NO_TOKEN = np.iinfo(np.int32).max
+_CLASSES = (r"\s", r"\p{L}", r"\p{N}")
+_PLANE, _SURROGATES = 2**16, range(0xD800, 0xE000)
+
+
+def piece_pattern() -> re.Pattern:
+    """``SPLIT_PATTERN``, with its classes spelled out by the Unicode tables of the tokenizers library.
+
+    Regular expression engines follow different versions of Unicode, and so split recently encoded
+    letters differently. Ids must be those that the tokenizer of a trained model gives.
+    """
+
+    def runs_of(pattern: str) -> Split:
+        return Split(Regex(pattern), "removed", invert=True)
+
+    any_class, runs = runs_of("|".join(f"{name}+" for name in _CLASSES)), []
+    higher_planes = (range(start, start + _PLANE) for start in range(_PLANE, sys.maxunicode, _PLANE))
+    for codes in (range(_SURROGATES.start), range(_SURROGATES.stop, _PLANE), *higher_planes):
+        characters = np.arange(codes.start, codes.stop, dtype="<u4").tobytes().decode("utf-32-le")
+        runs += [(run[0], run[-1]) for run, _ in any_class.pre_tokenize_str(characters)]
+    spaces, letters, numbers = (
+        "".join(f"{re.escape(first)}-{re.escape(last)}" for first, last in runs if members.pre_tokenize_str(first))
+        for members in map(runs_of, _CLASSES)
+    )
+    spelled = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{spaces}]",
+        r"\S": f"[^{spaces}]",
+    }
+    return re.compile(re.sub("|".join(map(re.escape, spelled)), lambda name: spelled[name[0]], SPLIT_PATTERN))
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,7 +77,7 @@ class BytePairCodec:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
-        self._split = regex.compile(SPLIT_PATTERN)
+        self._split = piece_pattern()
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())

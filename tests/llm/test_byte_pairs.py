@@ -40,6 +40,13 @@ def test_white_space_and_contractions_split_as_in_tiktoken(codec, expected, text
     assert encode(codec, text) == expected(text)
 
 
+def test_every_code_point_splits_as_in_tiktoken(codec, expected):
+    # An apostrophe joins a mark before it, but begins a contraction after a letter or a digit.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    text = " ".join(f"{chr(code)}'s" for code in codes)
+    assert encode(codec, text) == expected(text)
+
+
 @pytest.mark.parametrize("size", [MAX_ROW_BYTES, MAX_ROW_BYTES + 1, 20_000])
 @pytest.mark.parametrize("letters", ["a", "etaoinshr", "=-"])
 def test_long_pieces_merge_leftmost_first(codec, expected, size, letters):
