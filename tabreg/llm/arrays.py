@@ -39,6 +39,15 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` values in a row, by doubling the reach."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Flags the values that differ from the one before them, and the first."""
     flags = np.ones(len(values), bool)

@@ -113,8 +113,8 @@ def chat_digests(messages: DataFrame) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove each line of five words or more that occurs earlier, keeping the offsets of what was removed."""
-    return remove_repeated_units(read(spark, data_dir, "documents"))
+    """Remove each line of five words or more and each passage of 50 that occurs earlier, keeping their offsets."""
+    return remove_repeated_units(read(spark, data_dir, "documents"), passage_words=50)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabreg.llm.arrays import GOLDEN, offsets_of
+from tabreg.llm.arrays import GOLDEN, offsets_of, sliding_minima
 from tabreg.llm.words import eight_bytes_from, hash_spans
 
 CHUNK_BYTES = 2**19
@@ -77,10 +77,6 @@ def _anchor_distances(data: bytes, window: int) -> np.ndarray:
     for start in range(0, len(distance), _BLOCK_BYTES):
         block = distance[start : start + _BLOCK_BYTES]
         hashes = (eights[start : start + len(block) + choices - 1] * GOLDEN) >> 48
-        least = (hashes.astype(np.uint32) << 16) | positions[: len(hashes)]
-        covered = 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        least = sliding_minima((hashes.astype(np.uint32) << 16) | positions[: len(hashes)], choices)
         block[:] = least - positions[: len(block)]
     return distance

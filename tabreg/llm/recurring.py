@@ -7,8 +7,9 @@ shard, and a task holds one shard of about ``SHARD_RECORDS`` at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tabreg.llm.arrays import binary_array, scramble, stands_alone, starts_run
 SHARD_RECORDS = 500_000
 
 RecordMaker = Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
+# Sets ``recurs`` in some records, and returns the position of the one that stands for each key.
+Marker = Callable[[np.ndarray], np.ndarray]
 
 _PACKED = "shard long, records binary"
 
@@ -51,16 +54,22 @@ class RecordShuffle:
         others are already known to recur and are dealt evenly over all shards, so a frequent key overloads
         none. Rows are first sorted by their unique ``doc_id``, so that a task that is run again deals alike.
         """
+        return self._marked(table, make_records, _mark_recurring)
 
+    def later(self, table: DataFrame, make_records: RecordMaker, order: Sequence[str]) -> DataFrame:
+        """As ``recurring``, but without each key's earliest record by the fields in ``order``."""
+        return self._marked(table, make_records, partial(_mark_later, order=order))
+
+    def _marked(self, table: DataFrame, make_records: RecordMaker, mark: Marker) -> DataFrame:
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in _buffered(make_records(batches)):
                 spread = np.arange(len(records), dtype=np.uint64)
-                spread[_mark_recurring(records)] = 0
+                spread[mark(records)] = 0
                 yield self._pack(records, records["key"] + spread)
 
         def sift(shard: pa.Table) -> pa.Table:
             records = self._unpack(shard)
-            _mark_recurring(records)
+            mark(records)
             return pa.Table.from_batches([self._homewards(records.compress(records["recurs"]))])
 
         dealt = table.sortWithinPartitions("doc_id").mapInArrow(deal, _PACKED)
@@ -112,3 +121,11 @@ def _mark_recurring(records: np.ndarray) -> np.ndarray:
     keys = keys[order]
     records["recurs"][order[~stands_alone(keys)]] = True
     return np.minimum.reduceat(order, np.flatnonzero(starts_run(keys)))
+
+
+def _mark_later(records: np.ndarray, order: Sequence[str]) -> np.ndarray:
+    """Set ``recurs`` in all but the earliest of each key's ``records``, and return where the earliest are."""
+    ranked = np.lexsort([records[field] for field in (*reversed(order), "key")])
+    earliest = starts_run(records["key"][ranked])
+    records["recurs"][ranked[~earliest]] = True
+    return ranked[earliest]

@@ -1,39 +1,66 @@
-"""Removing lines or paragraphs that occur earlier in the corpus."""
+"""Removing lines, paragraphs and long passages that occur earlier in the corpus.
+
+All are found alike: units are normalised, their digests are grouped over the whole corpus, and every
+occurrence but the earliest is cut out of its document.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabreg.llm.arrays import text_chunks
-from tabreg.llm.documents import one_row_per_id, row_texts
+from tabreg.llm.documents import one_row_per_id, row_texts, total_bytes
+from tabreg.llm.recurring import RecordShuffle
+from tabreg.llm.word_windows import ANCHOR_RECORD, WINDOW_RECORD, Windows, covered, normalised
+from tabreg.llm.workspace import scratch_tables
+from tabreg.sources.storage import stored
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 # What ends a unit: a line break, or a line break followed by blank lines.
 SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[^\S\n]*\n)+"}
 
-_OCCURRENCES = "digest binary, rank double, doc_id long, start int"
-_CLEANED = (
-    "doc_id long, text string, n_removed_units long, n_removed_chars long, removed array<struct<start:long,end:long>>"
+Span = tuple[int, int]
+
+_WORD = re.compile(r"\S+[^\S\n]*")
+_OCCURRENCES = pa.schema({"digest": pa.binary(), "rank": pa.float64(), "doc_id": pa.int64(), "start": pa.int32()})
+_CLEANED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "n_removed_units": pa.int64(),
+        "n_removed_chars": pa.int64(),
+        "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+    }
 )
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 5, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 5,
+    rank: Column | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Keep only the earliest occurrence of each line or paragraph, within and across documents.
 
     Units are equal if their words are, ignoring case and the white space between them. Occurrences are
     ordered by the number ``rank`` (lowest first, null last), then by ``doc_id``, then by position. Units
-    of fewer than ``min_words`` words recur by chance and always stay. A unit takes its separator with it.
+    of fewer than ``min_words`` words recur by chance and don't count. A unit takes its separator with it.
+
+    A passage that was pasted into the middle of a line repeats no line. With ``passage_words``, every
+    run of that many words of the given text is therefore a unit too, unless all its words already go
+    with their lines. Such runs may overlap and cross lines, and are compared by 64-bit digests. The words
+    of all but the earliest go, each stretch of them as one unit with the blanks that follow it.
 
     The result has a row per document: ``doc_id``, the remaining ``text``, ``n_removed_units``,
     ``n_removed_chars`` and ``removed``, each removed unit's code point offsets in the original text.
@@ -41,51 +68,114 @@ def remove_repeated_units(
     and of rows that share one the greatest text counts. Other columns are ignored. An empty table
     gives an empty result.
 
-    Digests are combined within each task, and only the winning occurrence is sent back to its document,
-    so a line that every document holds loads no task more than another.
+    Equal digests are combined within each task, so a unit that every document holds loads no task more
+    than another.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    separator = re.compile(SEPARATORS[unit])
-    occurrence_schema, cleaned_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_OCCURRENCES, _CLEANED))
-
-    def units(text: str) -> Iterator[tuple[int, int]]:
-        bounds = pairwise([0, *(match.end() for match in separator.finditer(text)), len(text)])
-        return ((start, end) for start, end in bounds if len(text[start:end].split(None, min_words)) >= min_words)
-
-    def list_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, CHUNK_BYTES):
-            decoded = (text.decode(errors="replace") for text in texts)
+    if min_words < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("min_words and passage_words must be at least 1")
+    units = _Units(re.compile(SEPARATORS[unit]), min_words, passage_words)
+    order = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("nan")))
+    texts = row_texts(one_row_per_id(docs), order.alias("rank"))
+
+    occurrences = texts.mapInArrow(units.occurrences, from_arrow_schema(_OCCURRENCES))
+    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc_id", "start")).alias("place"))
+    winners = earliest.select("place.*").groupBy("doc_id").agg(F.collect_list("start").alias("staying"))
+    if passage_words:
+        verdicts = _with_repeated_windows(winners, texts, units)
+    else:
+        verdicts = winners.withColumn("repeats", F.lit(None).cast("array<long>"))
+    return texts.drop("rank").join(verdicts, "doc_id", "left").mapInArrow(units.clean, from_arrow_schema(_CLEANED))
+
+
+def _with_repeated_windows(winners: DataFrame, texts: DataFrame, units: _Units) -> DataFrame:
+    """Add ``repeats``: the words of a document at which a window starts that also occurs earlier."""
+    spark = texts.sparkSession
+    with scratch_tables(spark, "repeated-units") as store:
+        winners = store(winners)
+        # A window's length holds about three anchors, and a word about six bytes.
+        anchors = RecordShuffle.sized(spark, ANCHOR_RECORD, total_bytes(texts) // (2 * units.passage_words))
+        recurring = anchors.recurring(texts, units.anchors)
+        suspects = store(anchors.by_document(recurring, "suspects", lambda runs: [runs["start"], runs["end"]]))
+
+        # Starts and ends alternate, so this adds up the ranges' lengths.
+        n_windows = F.aggregate("suspects", F.lit(0).cast("long"), lambda total, edge: edge - total)
+        windows = RecordShuffle.sized(spark, WINDOW_RECORD, suspects.agg(F.sum(n_windows)).first()[0] or 0)
+        searched = texts.join(suspects.join(winners, "doc_id", "left"), "doc_id")
+        later = windows.later(searched, units.windows, order=("rank", "doc_id", "start"))
+        repeats = windows.by_document(later, "repeats", lambda records: [records["start"]])
+        return stored(winners.join(repeats, "doc_id", "full"))
+
+
+@dataclass(frozen=True)
+class _Units:
+    """The work within tasks. A document's ``staying`` lists where its earliest lines or paragraphs start."""
+
+    separator: re.Pattern
+    min_words: int
+    passage_words: int | None
+
+    def occurrences(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in _decoded(batches):
             found = [
                 {"digest": _digest(text[start:end]), "rank": order, "doc_id": doc_id, "start": start}
-                for doc_id, order, text in zip(rows["doc_id"].to_pylist(), rows["rank"].to_pylist(), decoded)
-                for start, end in units(text)
+                for doc_id, order, text in zip(rows["doc_id"].to_pylist(), rows["rank"].to_pylist(), texts)
+                for start, end in self._spans(text)
             ]
-            yield pa.RecordBatch.from_pylist(found, occurrence_schema)
+            yield pa.RecordBatch.from_pylist(found, _OCCURRENCES)
 
-    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, CHUNK_BYTES):
-            cleaned = []
-            for doc_id, starts, raw in zip(rows["doc_id"].to_pylist(), rows["starts"].to_pylist(), texts):
-                text, staying = raw.decode(errors="replace"), set(starts or ())
-                cleaned.append(_cut_out(doc_id, text, [span for span in units(text) if span[0] not in staying]))
-            yield pa.RecordBatch.from_pylist(cleaned, cleaned_schema)
+    def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for rows, texts in _decoded(batches):
+            yield Windows(rows, texts, self.passage_words).anchors()
 
-    order = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("nan")))
-    texts = row_texts(one_row_per_id(docs), order.alias("rank"))
-    occurrences = texts.mapInArrow(list_occurrences, _OCCURRENCES)
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc_id", "start")).alias("place"))
-    winners = earliest.select("place.*").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    return texts.drop("rank").join(winners, "doc_id", "left").mapInArrow(clean, _CLEANED)
+    def windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for rows, texts in _decoded(batches):
+            spans = map(self._spans, texts, rows["staying"].to_pylist())
+            gone = pa.array(map(_in_words, texts, spans), pa.list_(pa.int64()))
+            yield Windows(rows, texts, self.passage_words).digests(rows["suspects"], gone)
+
+    def clean(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in _decoded(batches):
+            cleaned = []
+            for text, row in zip(texts, rows.drop_columns("text").to_pylist()):
+                spans = self._spans(text, row["staying"])
+                if row["repeats"]:
+                    spans = sorted(spans + self._passages(text, np.array(row["repeats"]), spans))
+                cleaned.append(_cut_out(row["doc_id"], text, spans))
+            yield pa.RecordBatch.from_pylist(cleaned, _CLEANED)
+
+    def _spans(self, text: str, staying: Sequence[int] | None = None) -> list[Span]:
+        """The lines or paragraphs that are long enough to count, without those that are ``staying``."""
+        bounds = pairwise([0, *(match.end() for match in self.separator.finditer(text)), len(text)])
+        spared, least = set(staying or ()), self.min_words
+        others = ((start, end) for start, end in bounds if start not in spared)
+        return [(start, end) for start, end in others if len(text[start:end].split(None, least)) >= least]
+
+    def _passages(self, text: str, repeats: np.ndarray, gone: list[Span]) -> list[Span]:
+        """The stretches of words that lie in a repeated window and are not ``gone`` already."""
+        words, taken = list(_WORD.finditer(text)), np.array(_in_words(text, gone), np.int64)
+        repeated = covered(repeats, repeats + self.passage_words, len(words))
+        repeated &= ~covered(taken[0::2], taken[1::2], len(words))
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+        return [(words[first].start(), words[last - 1].end()) for first, last in edges]
+
+
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    for rows, texts in text_chunks(batches, CHUNK_BYTES):
+        yield rows, [text.decode(errors="replace") for text in texts]
 
 
 def _digest(unit: str) -> bytes:
-    return hashlib.sha256(" ".join(unit.casefold().split()).encode()).digest()[:16]
+    return hashlib.sha256(normalised(unit)).digest()[:16]
+
+
+def _in_words(text: str, spans: list[Span]) -> list[int]:
+    """The number of words before each start and end of ``spans``, which lie between words."""
+    return list(accumulate(len(text[start:end].split()) for start, end in pairwise(chain([0], *spans))))
 
 
-def _cut_out(doc_id: int, text: str, spans: list[tuple[int, int]]) -> dict:
+def _cut_out(doc_id: int, text: str, spans: list[Span]) -> dict:
     gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
     left = "".join(text[before[1] : after[0]] for before, after in gaps)
     counts = {"n_removed_units": len(spans), "n_removed_chars": len(text) - len(left)}

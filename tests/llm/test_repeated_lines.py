@@ -1,13 +1,15 @@
-"""Line and paragraph removal, against one pass in order."""
+"""Line, paragraph and passage removal, against one pass in order."""
 
+import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabreg.llm import jobs
 from tabreg.llm.repeated_lines import remove_repeated_units
-from tests.llm.samples import ODD_ROWS, by_id, documents, frame, table_rows
+from tests.llm.samples import ODD_ROWS, by_id, documents, frame, prose, table_rows
 
 
 def one_pass(texts):
@@ -25,6 +27,48 @@ def one_pass(texts):
     return cleaned
 
 
+def with_passages(texts, size):
+    seen, cleaned = set(), {}
+    for doc_id, (*_, lines) in one_pass(texts).items():
+        text = texts[doc_id]
+        words = list(re.finditer(r"\S+[^\S\n]*", text))
+        cut = {place for span in lines for place in range(*span)}
+        folded, alive = text.casefold().split(), [word.start() not in cut for word in words]
+        repeated = [False] * len(words)
+        for first in range(len(words) - size + 1):
+            window = slice(first, first + size)
+            if any(alive[window]):
+                if (passage := " ".join(folded[window])) in seen:
+                    repeated[window] = alive[window]
+                seen.add(passage)
+        runs = [list(run) for goes, run in groupby(range(len(words)), repeated.__getitem__) if goes]
+        removed = sorted(lines + [(words[run[0]].start(), words[run[-1]].end()) for run in runs])
+        cut = {place for span in removed for place in range(*span)}
+        left = "".join(character for place, character in enumerate(text) if place not in cut)
+        cleaned[doc_id] = (doc_id, left, len(removed), len(cut), removed)
+    return cleaned
+
+
+def test_passages_within_lines_go_and_shorter_ones_stay(spark, tiny_batches):
+    passage = prose(2000, 50)
+    rewrapped, shorter = passage.upper().replace(" ", "\n", 20), passage.partition(" ")[2]
+    rows = [(100 + number, f"before{number} {passage} after{number}") for number in range(40)]
+    rows += [(200, f"é {rewrapped} ü"), (201, f"x {shorter} y"), *ODD_ROWS]
+    found = by_id(remove_repeated_units(frame(spark, rows), passage_words=50))
+    assert found == with_passages(documents(rows), 50)
+    assert [found[doc_id].text for doc_id in (139, 200)] == ["before39 after39", "é ü"]
+    assert found[100].removed == found[201].removed == []
+
+
+@pytest.mark.parametrize("size", [1, 9])
+def test_overlapping_passages_stay_in_the_best_ranked_document(spark, size):
+    draw = random.Random(size)
+    rows = [(doc_id, "".join(draw.choices(["a ", "B ", "b\n", "c\u2003"], k=doc_id))) for doc_id in range(90)]
+    rank = F.when(F.col("doc_id") >= 10, -F.col("doc_id"))
+    found = by_id(remove_repeated_units(frame(spark, rows), rank=rank, passage_words=size))
+    assert found == with_passages(dict(rows[:9:-1] + rows[:10]), size)
+
+
 def test_odd_rows_lose_only_later_occurrences(spark, tiny_batches):
     found = by_id(remove_repeated_units(frame(spark, ODD_ROWS)))
     assert found == one_pass(documents(ODD_ROWS))
@@ -39,8 +83,11 @@ def test_paragraphs_stay_in_the_best_ranked_document(spark):
     assert found[1].removed == [(7, 21)]
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeated_units(frame(spark, [])).collect() == []
+@pytest.mark.parametrize("passage_words", [None, 50])
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_tables_without_text_stay_as_they_are(spark, rows, passage_words):
+    found = remove_repeated_units(frame(spark, rows), passage_words=passage_words).collect()
+    assert found == [(1, "", 0, 0, [])] * len(rows)
 
 
 def test_an_unknown_unit_is_refused(spark):
@@ -49,4 +96,5 @@ def test_an_unknown_unit_is_refused(spark):
 
 
 def test_the_job_cleans_the_whole_corpus(spark, corpus_dir):
-    assert by_id(jobs.repeated_line_removal(spark, corpus_dir)) == one_pass(dict(sorted(table_rows(corpus_dir))))
+    expected = with_passages(dict(sorted(table_rows(corpus_dir))), 50)
+    assert by_id(jobs.repeated_line_removal(spark, corpus_dir)) == expected
