@@ -24,8 +24,8 @@ from tabreg.sources.storage import new_folder, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, fitted on the folder's ``labels``, rejects."""
-    return drop_low_quality(docs, read(spark, sf_dir, "labels"), *document_site())
+    """Drop what the quality classifier, fitted on the folder's ``labels``, rejects as junk or as toxic."""
+    return drop_low_quality(docs, read(spark, sf_dir, "labels"), *document_site(), toxic_label="toxic")
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,8 +76,9 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by its text and by the other documents of its source and language."""
-    return score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), *document_site())
+    """Judge whether each document is junk or toxic, by its text and by the others of its source and language."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return score_quality(docs, labels, *document_site(), toxic_label="toxic")
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

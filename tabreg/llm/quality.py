@@ -5,6 +5,9 @@ A logistic regression on measurements of the text, fitted to labelled documents,
 is the share of good documents at its path, shrunk towards that of its host, which is shrunk towards that
 of the corpus. How strongly is estimated from how much sites really differ (empirical Bayes), so a site
 with few documents inherits its parent's rate, and a large one speaks for itself.
+
+Abusive prose has the shape of any other. If the labels mark it, the same priors are applied to evidence
+from a document's words.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.functions.columns import column
 from tabreg.llm.arrays import scramble, starts_run, sums_between, text_chunks
 from tabreg.llm.documents import one_row_per_id, row_texts, without
+from tabreg.llm.wording import with_word_odds
 from tabreg.llm.words import hash_grams, hash_words
 from tabreg.sources.storage import stored
 
@@ -80,6 +86,7 @@ def score_quality(
     path: Column,
     threshold: float = 0.5,
     max_labels: int = MAX_LABELS,
+    toxic_label: str | None = None,
 ) -> DataFrame:
     """The probability that each document is good.
 
@@ -94,29 +101,37 @@ def score_quality(
     null, empty or blank one has quality 0 and no other figures. A null host or path is the empty one.
     Rows without an id are left out, and of rows that share one the greatest text counts. Other columns
     are ignored. An empty table gives an empty result.
+
+    ``toxic_label`` names a second column of ``labels``, 1 for toxic documents, with a sample of its own
+    by the same rules; a tie is toxic. The result then also has ``toxicity``, a probability, and a
+    document is not kept if that is above one half. If no document has that label, none is toxic.
     """
     site = [F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in (("host", host), ("path", path))]
-    schema = "doc_id long, host string, path string, measures array<float>"
-    measured = stored(row_texts(one_row_per_id(docs), *site).mapInArrow(_measure, schema))
+    texts = row_texts(one_row_per_id(docs), *site)
+    if toxic_label:
+        toxic = _draw_sample(texts, labels, toxic_label, max_labels)
+        texts = with_word_odds(texts, toxic.of(texts), toxic.label_odds)
+    schema = texts.drop("text").withColumn("measures", F.array().cast("array<float>")).schema.simpleString()
+    measured = stored(texts.mapInArrow(_measure, schema))
     has_words = F.col("measures")[0] > 0
 
-    evidence, label_odds = _fit_classifier(measured.where(has_words), labels, max_labels)
-    judged = measured.where(has_words).select("doc_id", "host", "path", evidence.alias("evidence"))
-    rated = _with_site_rates(judged.withColumn("good", _probability(F.col("evidence") + label_odds)))
-    prior = F.greatest(F.lit(_CERTAINTY), F.least(F.lit(1 - _CERTAINTY), "path_rate"))
-    quality = _probability(F.col("evidence") + F.log(prior / (1 - prior)))
+    judged, figures, kept = measured.where(has_words), ["quality"], F.col("quality") >= threshold
+    good = _draw_sample(judged, labels, "quality", max_labels)
+    evidence = _fit_classifier(judged, good)
+    judged = judged.withColumn("evidence", evidence).drop("measures")
+    if toxic_label:
+        judged, figures, kept = _with_toxicity(judged, toxic), [*figures, "toxicity"], kept & (F.col("toxicity") <= 0.5)
+    rated = _with_posterior(judged, "quality", F.col("evidence"), good.label_odds)
 
-    scored = rated.select("doc_id", "evidence", "host_rate", "path_rate", quality.alias("quality"))
+    scored = rated.select("doc_id", "evidence", "host_rate", "path_rate", *figures, kept.alias("kept"))
     blank = measured.where(~has_words).select("doc_id", F.lit(0.0).alias("quality"))
-    return scored.unionByName(blank, allowMissingColumns=True).withColumn("kept", F.col("quality") >= threshold)
+    return scored.unionByName(blank.withColumn("kept", F.lit(threshold <= 0)), allowMissingColumns=True)
 
 
-def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5
-) -> DataFrame:
-    """All columns of the documents that ``score_quality`` keeps, one row each."""
+def drop_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, **settings) -> DataFrame:
+    """All columns of the documents that ``score_quality`` keeps under the same ``settings``, one row each."""
     docs = one_row_per_id(docs)
-    return without(docs, score_quality(docs, labels, host, path, threshold).where(~F.col("kept")))
+    return without(docs, score_quality(docs, labels, host, path, **settings).where(~F.col("kept")))
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,28 +144,61 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit_classifier(measured: DataFrame, labels: DataFrame, max_labels: int) -> tuple[Column, float]:
-    """The evidence as an expression of ``measures``, and the log odds of a good label."""
-    given = labels.select("doc_id", F.col("quality").cast("double")).where(F.col("quality").isin(0.0, 1.0))
-    verdicts = given.groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("double").alias("label"))
-    labelled = measured.join(verdicts, "doc_id")
+class _Sample(NamedTuple):
+    """The ``verdicts`` of ``doc_id`` and ``label`` on at most ``max_labels`` documents, and how many are 1 and 0."""
+
+    verdicts: DataFrame
+    ones: int
+    zeros: int
+
+    @property
+    def label_odds(self) -> float:
+        return math.log((self.ones + 1) / (self.zeros + 1))
+
+    def of(self, docs: DataFrame) -> DataFrame:
+        return docs.join(F.broadcast(self.verdicts), "doc_id")
+
+
+def _draw_sample(docs: DataFrame, labels: DataFrame, name: str, max_labels: int) -> _Sample:
+    given = labels.select("doc_id", column(name).cast("double").alias("label")).where(F.col("label").isin(0.0, 1.0))
+    verdicts = given.groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("double").alias("label"))
+    labelled = docs.select("doc_id").join(verdicts, "doc_id")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    thinned = labelled.where(draw * labelled.count() < max_labels).orderBy(draw, "doc_id").limit(max_labels)
-    sample = stored(thinned.select("measures", "label"))
+    sample = stored(labelled.where(draw * labelled.count() < max_labels).orderBy(draw, "doc_id").limit(max_labels))
     counts = dict(sample.groupBy("label").count().collect())
-    label_odds = math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1))
-    if len(counts) < 2:
-        return F.lit(0.0), label_odds
-    vectors = sample.select(array_to_vector("measures").alias("features"), "label")
+    return _Sample(sample, counts.get(1.0, 0), counts.get(0.0, 0))
+
+
+def _fit_classifier(measured: DataFrame, sample: _Sample) -> Column:
+    """The evidence for a good label, as an expression of ``measures``."""
+    if not (sample.ones and sample.zeros):
+        return F.lit(0.0)
+    # The sample is a few numbers per label, and the fit passes over it many times.
+    labelled = stored(sample.of(measured).select("doc_id", "measures", "label").orderBy("doc_id"))
+    vectors = labelled.select(array_to_vector("measures").alias("features"), "label")
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
     terms = (F.col("measures")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
-    return sum(terms, F.lit(model.intercept - label_odds)), label_odds
+    return sum(terms, F.lit(model.intercept - sample.label_odds))
+
+
+def _with_toxicity(judged: DataFrame, sample: _Sample) -> DataFrame:
+    if not sample.ones:
+        return judged.withColumn("toxicity", F.lit(0.0))
+    rated = _with_posterior(judged, "toxicity", F.col("word_odds") - sample.label_odds, sample.label_odds)
+    return rated.select(*judged.columns, "toxicity")
+
+
+def _with_posterior(judged: DataFrame, name: str, evidence: Column, label_odds: float) -> DataFrame:
+    """Add the rates of a label at each document's sites and, as ``name``, its probability given the ``evidence``."""
+    rated = _with_site_rates(judged.withColumn("chance", _probability(evidence + label_odds)))
+    prior = F.greatest(F.lit(_CERTAINTY), F.least(F.lit(1 - _CERTAINTY), "path_rate"))
+    return rated.withColumn(name, _probability(evidence + F.log(prior / (1 - prior))))
 
 
 def _with_site_rates(judged: DataFrame) -> DataFrame:
-    """Add the posterior means ``host_rate`` and ``path_rate``, from the probabilities in ``good``."""
-    good, n, total = F.col("good"), F.col("n"), F.col("total")
-    sums = F.count("*").cast("double").alias("n"), F.sum(good).alias("total"), F.sum(good * good).alias("squares")
+    """Add the posterior means ``host_rate`` and ``path_rate``, from the probabilities in ``chance``."""
+    own, n, total = F.col("chance"), F.col("n"), F.col("total")
+    sums = F.count("*").cast("double").alias("n"), F.sum(own).alias("total"), F.sum(own * own).alias("squares")
     paths = stored(judged.groupBy("host", "path").agg(*sums))
     carried = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
     spread = {"groups": F.count("*"), "explained": F.sum(total * total / n), "bulk": F.sum(n * n) / F.sum(n)}
@@ -158,7 +206,7 @@ def _with_site_rates(judged: DataFrame) -> DataFrame:
     by_path, by_host = F.struct(*map(F.sum, spread)).alias("paths"), F.struct(*spread.values()).alias("hosts")
     corpus = hosts.agg(*carried, by_path, by_host).first()
     if not corpus.n:
-        return judged.withColumns({"host_rate": good, "path_rate": good})
+        return judged.withColumns({"host_rate": own, "path_rate": own})
 
     host_weight = _prior_weight(corpus.n, corpus.squares, corpus.hosts, (1, corpus.total**2 / corpus.n))
     path_weight = _prior_weight(corpus.n, corpus.squares, corpus.paths, corpus.hosts[:2])
@@ -166,7 +214,7 @@ def _with_site_rates(judged: DataFrame) -> DataFrame:
     sites = stored(paths.drop("squares").join(parents, "host"))
 
     def shrunk(count: Column, mass: Column, weight: float, prior: Column | float) -> Column:
-        return (mass - good + weight * prior) / (count - 1 + weight)
+        return (mass - own + weight * prior) / (count - 1 + weight)
 
     host_rate = shrunk(F.col("host_n"), F.col("host_total"), host_weight, corpus.total / corpus.n)
     rates = {"host_rate": host_rate, "path_rate": shrunk(n, total, path_weight, host_rate)}

@@ -13,7 +13,7 @@ WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES, re
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "count", "row", "kept", "key", "node", "root", "group", "rank", "start", "host", "path", "quality", "label",
-    "keep_id", "item_id", "n_tokens", "token_ids", "edges", "odd.name",
+    "keep_id", "item_id", "n_tokens", "token_ids", "edges", "odd.name", "words", "features", "toxicity", "repeats",
 )
 
 

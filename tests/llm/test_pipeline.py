@@ -12,20 +12,23 @@ ITEM = prose(5000, 30)
 CLEAN = [(doc_id, prose(doc_id, 5 + 7 * (doc_id - 100))) for doc_id in range(100, 140)]
 # Deliberately corrupted texts, made up for the test.
 JUNK = [(doc_id, f"{prose(doc_id, 1)}### " * (doc_id - 190)) for doc_id in range(200, 400, 10)]
+# The insult is made up for the test.
+TOXIC = [(doc_id, f"{prose(doc_id, 60)} grobnik.") for doc_id in range(400, 416)]
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     planted = [(500, CLEAN[20][1]), (501, edited(CLEAN[30][1], 2, 0)), (502, f"{prose(1, 50)} {edited(ITEM, 3, 0)}")]
-    frame(spark, [*CLEAN, *JUNK, *planted, (503, None), CLEAN[5]]).write.parquet(f"{path}/documents.parquet")
-    labels = [(doc_id, 1) for doc_id, _ in CLEAN[::2]] + [(doc_id, 0) for doc_id, _ in JUNK[::2]]
-    small_table(spark, labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    frame(spark, [*CLEAN, *JUNK, *TOXIC, *planted, (503, None), CLEAN[5]]).write.parquet(f"{path}/documents.parquet")
+    kinds = (CLEAN, 1, 0), (JUNK, 0, 0), (TOXIC, 1, 1)
+    labels = [(doc_id, quality, toxic) for rows, quality, toxic in kinds for doc_id, _ in rows[::2]]
+    small_table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     small_table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
-def test_junk_copies_and_leaks_go_and_the_rest_is_encoded(spark, folder):
+def test_junk_abuse_copies_and_leaks_go_and_the_rest_is_encoded(spark, folder):
     expected = dict(CLEAN)
     expected[500] = expected.pop(120)
     found = by_id(corpus_pipeline.run(spark, folder))

@@ -7,7 +7,7 @@ from tabreg.functions.columns import small_table
 from tabreg.llm import jobs
 from tabreg.llm.quality import score_quality, site_of
 from tabreg.queries.tables import read
-from tests.llm.samples import ODD_ROWS, by_id, documents, frame, prose, table_rows
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, by_id, documents, frame, prose, table_rows
 
 LABELS = "doc_id long, quality int"
 
@@ -26,6 +26,35 @@ def test_held_out_documents_are_judged_right(spark, corpus_dir):
         assert sum(verdicts) / len(verdicts) >= least
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, corpus_dir):
+    docs, training = read(spark, corpus_dir, "documents"), read(spark, corpus_dir, "labels").where("doc_id % 3 > 0")
+    found = by_id(score_quality(docs, training, *jobs.document_site(), toxic_label="toxic"))
+    labels = table_rows(corpus_dir, "labels", ("doc_id", "quality", "toxic"))
+    held_out = [(doc_id, toxic) for doc_id, quality, toxic in labels if quality and doc_id % 3 == 0]
+    # Some thirty toxic examples teach only the commoner words.
+    for label, least in ((0, 0.98), (1, 0.5)):
+        verdicts = [found[doc_id].kept != label for doc_id, toxic in held_out if toxic == label]
+        assert sum(verdicts) / len(verdicts) >= least
+
+
+def test_abusive_words_are_learnt_and_found_at_the_end_of_a_long_text(spark):
+    # The insult is made up for the test.
+    rows = [(doc_id, prose(doc_id, 50) + " you Grobnik!" * (doc_id % 5 == 0)) for doc_id in range(100, 300)]
+    verdicts = [(doc_id, 1, int(doc_id % 5 == 0)) for doc_id in range(100, 250)] + [(0, 1, None), (None, 1, 1)]
+    rows += [(1000, f"{LONG_TEXT} GROBNIK, you"), *ODD_ROWS]
+    labels = small_table(spark, verdicts, f"{LABELS}, abusive int")
+    found = by_id(score_quality(frame(spark, rows), labels, *jobs.document_site(), toxic_label="abusive"))
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == {1, 2, 3, *range(100, 300, 5), 1000}
+    assert found[1] == (1, None, None, None, 0.0, None, False)
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 1, 0), (4, 1, None)]])
+def test_nothing_is_toxic_without_a_toxic_label(spark, labels):
+    labels = small_table(spark, labels, f"{LABELS}, toxic int")
+    found = score_quality(frame(spark, ODD_ROWS), labels, *jobs.document_site(), toxic_label="toxic").collect()
+    assert {(row.toxicity, row.kept) for row in found} == {(0.0, True), (None, False)}
+
+
 def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark):
     sites = [("good.example/news", 60, 0), ("mixed.example/blog", 27, 3), ("mixed.example/ads", 3, 27)]
     sites += [("bad.example/shop", 3, 57), ("tiny.example/home", 0, 0)]
