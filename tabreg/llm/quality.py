@@ -153,10 +153,12 @@ class _Sample(NamedTuple):
 
     @property
     def label_odds(self) -> float:
+        """The log odds of label 1."""
         return math.log((self.ones + 1) / (self.zeros + 1))
 
     def of(self, docs: DataFrame) -> DataFrame:
-        return docs.join(F.broadcast(self.verdicts), "doc_id")
+        """The sampled rows of ``docs`` with their labels, gathered from the corpus's many partitions into few."""
+        return docs.join(F.broadcast(self.verdicts), "doc_id").hint("rebalance", "doc_id")
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, name: str, max_labels: int) -> _Sample:
@@ -173,8 +175,7 @@ def _fit_classifier(measured: DataFrame, sample: _Sample) -> Column:
     """The evidence for a good label, as an expression of ``measures``."""
     if not (sample.ones and sample.zeros):
         return F.lit(0.0)
-    # The sample is a few numbers per label, and the fit passes over it many times.
-    labelled = stored(sample.of(measured).select("doc_id", "measures", "label").orderBy("doc_id"))
+    labelled = stored(sample.of(measured).select("measures", "label"))
     vectors = labelled.select(array_to_vector("measures").alias("features"), "label")
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
     terms = (F.col("measures")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
