@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.columns import column
 from tabreg.llm.arrays import scramble, starts_run, sums_between, text_chunks
 from tabreg.llm.documents import one_row_per_id, row_texts, without
+from tabreg.llm.hot_keys import HotKeys
 from tabreg.llm.wording import with_word_odds
 from tabreg.llm.words import hash_grams, hash_words
 from tabreg.sources.storage import stored
@@ -218,7 +219,8 @@ def _with_site_rates(judged: DataFrame) -> DataFrame:
 
     host_rate = shrunk(F.col("host_n"), F.col("host_total"), host_weight, corpus.total / corpus.n)
     rates = {"host_rate": host_rate, "path_rate": shrunk(n, total, path_weight, host_rate)}
-    return judged.join(sites, ["host", "path"]).withColumns(rates)
+    large = HotKeys(sites.select("host", "path", "n"))
+    return large.join(judged, sites, ["host", "path"], "doc_id").withColumns(rates)
 
 
 def _prior_weight(n: float, squares: float, level: Sequence[float], parent: Sequence[float]) -> float:
