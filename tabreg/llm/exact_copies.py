@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.columns import small_table
 from tabreg.llm.arrays import as_batches, each_row, text_chunks
 from tabreg.llm.documents import document_texts, one_row_per_id, without
+from tabreg.llm.hot_keys import HotKeys
 from tabreg.llm.workspace import releasing_shuffles
 from tabreg.sources.filesystem import list_names, read_document, write_document
 from tabreg.sources.storage import new_folder, stored
@@ -163,7 +164,8 @@ class CopyIndex:
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         report = ("doc_id", "keep_id", "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256"))
         entries = self.entries()
-        found = keyed.join(entries.where("chain_length = 1"), "key").select(*report)
+        common = HotKeys(entries.select("key", "group_size"))
+        found = common.join(keyed, entries.where("chain_length = 1"), ["key"], "doc_id").select(*report)
         chained = entries.where("chain_length > 1")
         if not chained.count():
             return found
