@@ -2,7 +2,7 @@
 
 Both steps keep components intact while moving edges towards each component's smallest node (Kiveris et
 al., "Connected Components in MapReduce and Beyond", 2014). They need only a minimum per node and a join,
-so no task ever gathers the neighbours of a node.
+which is salted for nodes with many edges, so no task ever gathers the neighbours of a node.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.llm.hot_keys import HotKeys
 from tabreg.llm.workspace import Store
 from tabreg.sources.storage import stored
 
@@ -24,7 +25,8 @@ def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
     edges = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
     edges = store(edges.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = store(_small_star(_large_star(edges)).distinct())
+        hubs = HotKeys(edges.select(F.explode(F.array("high", "low")).alias("node")).groupBy("node").count())
+        edges = store(_small_star(_large_star(edges, hubs), hubs).distinct())
     return edges.toDF("node", "root")
 
 
@@ -32,16 +34,16 @@ def _smallest_neighbours(edges: DataFrame, node_name: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(node_name, "smallest")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node of its neighbourhood."""
-    handed = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+    handed = hubs.join(edges, _smallest_neighbours(edges, "low"), ["low"], "high", "left")
     return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    handed = edges.join(_smallest_neighbours(edges, "high"), "high")
+    handed = hubs.join(edges, _smallest_neighbours(edges, "high"), ["high"], "low")
     return handed.select(moved.alias("high"), F.col("smallest").alias("low"))
 
 

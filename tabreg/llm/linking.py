@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import as_batches, each_row
+from tabreg.llm.hot_keys import HotKeys
 from tabreg.llm.workspace import Store
 
 # Given the position of one member and those of others, flags the others that it is linked with.
@@ -37,14 +38,16 @@ def link_groups(
     ``payloads`` has ``node`` and ``payload``; ``make_test`` gets the payloads that meet in a task.
     """
     hub = F.max_by("node", F.struct("centrality", "node")).alias("hub")
-    large = store(members.groupBy("group").agg(_blocks(block_bytes).alias("blocks"), hub).where("blocks > 1"))
-    seated = members.join(large, "group", "left").fillna(1, ["blocks"])
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(block_bytes).alias("blocks"), hub)
+    large = store(groups.where("blocks > 1"))
+    hot = HotKeys(large.select("group", "size"))
+    seated = hot.join(members, large.drop("size"), ["group"], "node", "left").fillna(1, ["blocks"])
     home = F.when(F.col("node") == F.col("hub"), _every("blocks")).otherwise(F.array(_own("blocks")))
     links = store(_search_tiles(seated.withColumn("tile", F.explode(home)), payloads, make_test))
     if not large.count():
         return links.select("node", "root")
 
-    dealt = members.join(large, "group").where("node != hub")
+    dealt = seated.where("node != hub")
     strays = store(dealt.join(links.withColumnRenamed("origin", "hub"), ["group", "node", "hub"], "left_anti"))
     if not strays.count():
         return links.select("node", "root")
@@ -52,8 +55,8 @@ def link_groups(
     grid = store(strays.groupBy("group").agg(_blocks(block_bytes).alias("rows")))
     whole_row = F.transform(_every("blocks"), lambda place: _own("rows") * F.col("blocks") + place)
     whole_column = F.transform(_every("rows"), lambda place: place * F.col("blocks") + _own("blocks"))
-    visitors = strays.join(grid, "group").withColumn("tile", F.explode(whole_row))
-    hosts = dealt.join(grid, "group").withColumn("tile", F.explode(whole_column))
+    visitors = hot.join(strays, grid, ["group"], "node").withColumn("tile", F.explode(whole_row))
+    hosts = hot.join(dealt, grid, ["group"], "node").withColumn("tile", F.explode(whole_column))
     return links.union(_search_tiles(visitors.unionByName(hosts), payloads, make_test)).select("node", "root")
 
 

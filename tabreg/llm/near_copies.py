@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tabreg.llm.arrays import GOLDEN, binary_array, offsets_of, ranges, scramble, stands_alone, starts_run, text_chunks
 from tabreg.llm.components import connected_components
 from tabreg.llm.documents import document_texts, one_row_per_id, without
+from tabreg.llm.hot_keys import HotKeys
 from tabreg.llm.linking import PairTest, link_groups
 from tabreg.llm.recurring import RecordShuffle, keyed_record
 from tabreg.llm.words import hash_grams, hash_words
@@ -166,7 +167,8 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         sketches = store(texts.mapInArrow(method.sketch, _SKETCHES))
         filled = sketches.where("n_shingles > 0")
         sets = filled.groupBy("set_digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_docs"))
-        in_same_set = filled.join(store(sets.where("n_docs > 1")), "set_digest")
+        sets = store(sets.where("n_docs > 1"))
+        in_same_set = HotKeys(sets.select("set_digest", "n_docs")).join(filled, sets, ["set_digest"], "doc_id")
         twins = store(in_same_set.where("doc_id != node").select("doc_id", "node"))
 
         clusters = _candidate_clusters(without(filled, twins), sketches.count(), method, store)
@@ -176,7 +178,8 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         nodes = sketches.join(twins, "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
         component = F.coalesce("root", "node")
         report = ("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
-        return stored(nodes.join(roots, "node", "left").select(*report))
+        rooted = HotKeys(sets.select("node", "n_docs")).join(nodes, roots, ["node"], "doc_id", "left")
+        return stored(rooted.select(*report))
 
 
 def drop_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tabreg.functions.columns import small_table
-from tabreg.llm import jobs, near_copies
+from tabreg.llm import hot_keys, jobs, near_copies
 from tabreg.llm.components import connected_components
 from tabreg.llm.near_copies import MinHash, find_near_copies
 from tests.llm.samples import ODD_ROWS, by_id, documents, edited, frame, prose, unordered
@@ -45,7 +45,9 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
     assert [found[doc_id].component_id for doc_id in (2, 5, 9, 130, 202, 203)] == [2, -7, 8, 125, 201, 203]
 
 
-def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("share_rows", [hot_keys.MIN_SHARE_ROWS, 4])
+def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch, share_rows):
+    monkeypatch.setattr(hot_keys, "MIN_SHARE_ROWS", share_rows)
     monkeypatch.setattr(near_copies, "SIGNATURE_BLOCK_BYTES", 3000)
     monkeypatch.setattr(near_copies, "TEXT_BLOCK_BYTES", 6000)
     base, passage = prose(1, 100), prose(2, 70)
