@@ -114,7 +114,7 @@ def chat_digests(messages: DataFrame) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove each line of five words or more and each passage of 50 that occurs earlier, keeping their offsets."""
+    """Remove repeated lines and 50-word passages, keeping their offsets; short lines that recur by chance stay."""
     return remove_repeated_units(read(spark, data_dir, "documents"), passage_words=50)
 
 

@@ -1,12 +1,13 @@
 """Removing lines, paragraphs and long passages that occur earlier in the corpus.
 
 All are found alike: units are normalised, their digests are grouped over the whole corpus, and every
-occurrence but the earliest is cut out of its document.
+occurrence but the earliest is cut out of its document, unless chance explains how often a short unit recurs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,19 +21,31 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabreg.llm.arrays import text_chunks
 from tabreg.llm.documents import one_row_per_id, row_texts, total_bytes
+from tabreg.llm.hot_keys import HotKeys
 from tabreg.llm.recurring import RecordShuffle
 from tabreg.llm.word_windows import ANCHOR_RECORD, WINDOW_RECORD, Windows, covered, normalised
-from tabreg.llm.workspace import scratch_tables
+from tabreg.llm.words import Words, hash_words
+from tabreg.llm.workspace import Store, scratch_tables
 from tabreg.sources.storage import stored
 
 CHUNK_BYTES = 2**20
+# Chance explains a short unit's copies unless it makes that many with a probability below this.
+SIGNIFICANCE = 1e-3
 # What ends a unit: a line break, or a line break followed by blank lines.
 SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[^\S\n]*\n)+"}
 
 Span = tuple[int, int]
 
 _WORD = re.compile(r"\S+[^\S\n]*")
-_OCCURRENCES = pa.schema({"digest": pa.binary(), "rank": pa.float64(), "doc_id": pa.int64(), "start": pa.int32()})
+_OCCURRENCES = pa.schema(
+    {
+        "digest": pa.binary(),
+        "rank": pa.float64(),
+        "doc_id": pa.int64(),
+        "start": pa.int32(),
+        "words": pa.list_(pa.int64()),
+    }
+)
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -54,8 +67,11 @@ def remove_repeated_units(
     """Keep only the earliest occurrence of each line or paragraph, within and across documents.
 
     Units are equal if their words are, ignoring case and the white space between them. Occurrences are
-    ordered by the number ``rank`` (lowest first, null last), then by ``doc_id``, then by position. Units
-    of fewer than ``min_words`` words recur by chance and don't count. A unit takes its separator with it.
+    ordered by the number ``rank`` (lowest first, null last), then by ``doc_id``, then by position. Every
+    unit that isn't blank counts, and takes its separator with it.
+
+    A unit of fewer than ``min_words`` words may recur by chance. Its copies stay only if there are no more
+    of them than the frequencies of its words in the corpus explain: a stray "the." stays, a footer goes.
 
     A passage that was pasted into the middle of a line repeats no line. With ``passage_words``, every
     run of that many words of the given text is therefore a unit too, unless all its words already go
@@ -68,8 +84,8 @@ def remove_repeated_units(
     and of rows that share one the greatest text counts. Other columns are ignored. An empty table
     gives an empty result.
 
-    Equal digests are combined within each task, so a unit that every document holds loads no task more
-    than another.
+    Equal digests are combined within each task and joins on them are salted, so a unit that every
+    document holds loads no task more than another.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
@@ -79,51 +95,97 @@ def remove_repeated_units(
     order = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("nan")))
     texts = row_texts(one_row_per_id(docs), order.alias("rank"))
 
-    occurrences = texts.mapInArrow(units.occurrences, from_arrow_schema(_OCCURRENCES))
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc_id", "start")).alias("place"))
-    winners = earliest.select("place.*").groupBy("doc_id").agg(F.collect_list("start").alias("staying"))
-    if passage_words:
-        verdicts = _with_repeated_windows(winners, texts, units)
-    else:
-        verdicts = winners.withColumn("repeats", F.lit(None).cast("array<long>"))
+    with scratch_tables(texts.sparkSession, "repeated-units") as store:
+        winners = _staying(texts, units, store).groupBy("doc_id").agg(F.collect_set("start").alias("staying"))
+        if passage_words:
+            verdicts = stored(_with_repeated_windows(store(winners), texts, units, store))
+        else:
+            verdicts = stored(winners).withColumn("repeats", F.lit(None).cast("array<long>"))
     return texts.drop("rank").join(verdicts, "doc_id", "left").mapInArrow(units.clean, from_arrow_schema(_CLEANED))
 
 
-def _with_repeated_windows(winners: DataFrame, texts: DataFrame, units: _Units) -> DataFrame:
+def _staying(texts: DataFrame, units: _Units, store: Store) -> DataFrame:
+    """``doc_id`` and ``start`` of each unit's earliest occurrence, and of all that chance explains."""
+    occurrences = store(texts.mapInArrow(units.occurrences, from_arrow_schema(_OCCURRENCES)))
+    earliest = F.min(F.struct("rank", "doc_id", "start")).alias("place")
+    groups = occurrences.groupBy("digest").agg(earliest, F.count("*").alias("n"), F.first("words").alias("words"))
+    groups, is_short = store(groups), F.col("words").isNotNull()
+
+    word_counts = texts.select("text").mapInArrow(units.word_counts, "word long, uses long")
+    by_chance = store(_recurring_by_chance(groups.where(is_short), word_counts, occurrences.count(), store))
+    hot = HotKeys(groups.where(is_short).select("digest", "n"))
+    spared = hot.join(occurrences.where(is_short), by_chance, ["digest"], "doc_id")
+    return groups.select("place.doc_id", "place.start").union(spared.select("doc_id", "start"))
+
+
+def _recurring_by_chance(short: DataFrame, word_counts: DataFrame, n_units: int, store: Store) -> DataFrame:
+    """The ``digest`` of each of the ``short`` units that recurs, but no more often than its words would meet.
+
+    Were all units of its length filled with words drawn from the corpus, a unit's later copies would follow
+    a Poisson distribution. Those copies don't count as uses of its words, so a footer can't explain itself.
+    """
+    vocabulary = store(word_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    n_inner_words = (vocabulary.agg(F.sum("uses")).first()[0] or 0) - n_units
+    short = short.withColumn("length", F.size("words"))
+    peers = short.groupBy("length").agg(F.sum("n").alias("peers"))
+
+    words = short.where(F.col("n") > 1).withColumn("word", F.explode("words"))
+    counted = HotKeys(words.groupBy("word").count()).join(words, vocabulary, ["word"], "digest")
+    copies = F.col("n") - 1
+    own_uses = copies * F.size(F.filter("words", lambda word: word == F.col("word")))
+    rated = counted.groupBy("digest", "n", "length").agg(F.sum(F.log(F.col("uses") - own_uses)).alias("log_uses"))
+
+    log_choices = math.log(max(1, n_units)) + (F.col("length") - 1) * math.log(max(1, n_inner_words))
+    log_mean = F.log("peers") + F.col("log_uses") - log_choices
+    # Chernoff's bound on the probability of that many copies or more, which holds above the mean.
+    log_tail = copies * (1 + log_mean - F.log(copies)) - F.exp(log_mean)
+    explained = (copies <= F.exp(log_mean)) | (log_tail >= math.log(SIGNIFICANCE))
+    return rated.join(F.broadcast(peers), "length").where(explained).select("digest")
+
+
+def _with_repeated_windows(winners: DataFrame, texts: DataFrame, units: _Units, store: Store) -> DataFrame:
     """Add ``repeats``: the words of a document at which a window starts that also occurs earlier."""
     spark = texts.sparkSession
-    with scratch_tables(spark, "repeated-units") as store:
-        winners = store(winners)
-        # A window's length holds about three anchors, and a word about six bytes.
-        anchors = RecordShuffle.sized(spark, ANCHOR_RECORD, total_bytes(texts) // (2 * units.passage_words))
-        recurring = anchors.recurring(texts, units.anchors)
-        suspects = store(anchors.by_document(recurring, "suspects", lambda runs: [runs["start"], runs["end"]]))
-
-        # Starts and ends alternate, so this adds up the ranges' lengths.
-        n_windows = F.aggregate("suspects", F.lit(0).cast("long"), lambda total, edge: edge - total)
-        windows = RecordShuffle.sized(spark, WINDOW_RECORD, suspects.agg(F.sum(n_windows)).first()[0] or 0)
-        searched = texts.join(suspects.join(winners, "doc_id", "left"), "doc_id")
-        later = windows.later(searched, units.windows, order=("rank", "doc_id", "start"))
-        repeats = windows.by_document(later, "repeats", lambda records: [records["start"]])
-        return stored(winners.join(repeats, "doc_id", "full"))
+    # A window's length holds about three anchors, and a word about six bytes.
+    anchors = RecordShuffle.sized(spark, ANCHOR_RECORD, total_bytes(texts) // (2 * units.passage_words))
+    recurring = anchors.recurring(texts, units.anchors)
+    suspects = store(anchors.by_document(recurring, "suspects", lambda runs: [runs["start"], runs["end"]]))
+
+    # Starts and ends alternate, so this adds up the ranges' lengths.
+    n_windows = F.aggregate("suspects", F.lit(0).cast("long"), lambda total, edge: edge - total)
+    windows = RecordShuffle.sized(spark, WINDOW_RECORD, suspects.agg(F.sum(n_windows)).first()[0] or 0)
+    searched = texts.join(suspects.join(winners, "doc_id", "left"), "doc_id")
+    later = windows.later(searched, units.windows, order=("rank", "doc_id", "start"))
+    repeats = windows.by_document(later, "repeats", lambda records: [records["start"]])
+    return winners.join(repeats, "doc_id", "full")
 
 
 @dataclass(frozen=True)
 class _Units:
-    """The work within tasks. A document's ``staying`` lists where its earliest lines or paragraphs start."""
+    """The work within tasks. A document's ``staying`` lists where the lines or paragraphs that it keeps start."""
 
     separator: re.Pattern
     min_words: int
     passage_words: int | None
 
     def occurrences(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per unit; only the short ones have ``words``."""
         for rows, texts in _decoded(batches):
             found = [
-                {"digest": _digest(text[start:end]), "rank": order, "doc_id": doc_id, "start": start}
+                {"unit": normalised(text[start:end]), "rank": order, "doc_id": doc_id, "start": start}
                 for doc_id, order, text in zip(rows["doc_id"].to_pylist(), rows["rank"].to_pylist(), texts)
                 for start, end in self._spans(text)
             ]
-            yield pa.RecordBatch.from_pylist(found, _OCCURRENCES)
+            short = [row for row in found if row["unit"].count(b" ") + 1 < self.min_words]
+            hashes, _, offsets = _unit_words([row["unit"] for row in short])
+            for row, (first, last) in zip(short, pairwise(offsets)):
+                row["words"] = hashes[first:last].tolist()
+            yield pa.RecordBatch.from_pylist([row | {"digest": _digest(row["unit"])} for row in found], _OCCURRENCES)
+
+    def word_counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _decoded(batches):
+            words = _unit_words([normalised(text[start:end]) for text in texts for start, end in self._spans(text)])
+            yield pa.record_batch(list(np.unique(words.hashes, return_counts=True)), ["word", "uses"])
 
     def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows, texts in _decoded(batches):
@@ -146,11 +208,10 @@ class _Units:
             yield pa.RecordBatch.from_pylist(cleaned, _CLEANED)
 
     def _spans(self, text: str, staying: Sequence[int] | None = None) -> list[Span]:
-        """The lines or paragraphs that are long enough to count, without those that are ``staying``."""
+        """The lines or paragraphs that aren't blank, without those that are ``staying``."""
         bounds = pairwise([0, *(match.end() for match in self.separator.finditer(text)), len(text)])
-        spared, least = set(staying or ()), self.min_words
-        others = ((start, end) for start, end in bounds if start not in spared)
-        return [(start, end) for start, end in others if len(text[start:end].split(None, least)) >= least]
+        spared = set(staying or ())
+        return [(start, end) for start, end in bounds if start not in spared and text[start:end].strip()]
 
     def _passages(self, text: str, repeats: np.ndarray, gone: list[Span]) -> list[Span]:
         """The stretches of words that lie in a repeated window and are not ``gone`` already."""
@@ -166,8 +227,16 @@ def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
         yield rows, [text.decode(errors="replace") for text in texts]
 
 
-def _digest(unit: str) -> bytes:
-    return hashlib.sha256(normalised(unit)).digest()[:16]
+def _digest(unit: bytes) -> bytes:
+    return hashlib.sha256(unit).digest()[:16]
+
+
+def _unit_words(units: Sequence[bytes]) -> Words:
+    """The words of normalised units, with signed hashes. Last words carry the full stops, so they count apart."""
+    words = hash_words(units)
+    hashes = words.hashes.view(np.int64)
+    hashes[words.offsets[1:] - 1] ^= -1
+    return words._replace(hashes=hashes)
 
 
 def _in_words(text: str, spans: list[Span]) -> list[int]:

@@ -1,7 +1,9 @@
 """Line, paragraph and passage removal, against one pass in order."""
 
+import math
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -12,13 +14,26 @@ from tabreg.llm.repeated_lines import remove_repeated_units
 from tests.llm.samples import ODD_ROWS, by_id, documents, frame, prose, table_rows
 
 
+def beyond_chance(texts):
+    lines = [words for text in texts.values() for line in text.split("\n") if (words := tuple(line.casefold().split()))]
+    inner, last = Counter(word for words in lines for word in words[:-1]), Counter(words[-1] for words in lines)
+    lengths, found = Counter(map(len, lines)), set()
+    for words, count in Counter(lines).items():
+        if len(words) < 5 and (copies := count - 1):
+            shares = [(inner[word] - copies * words[:-1].count(word)) / inner.total() for word in words[:-1]]
+            mean = lengths[len(words)] * math.prod(shares) * (last[words[-1]] - copies) / len(lines)
+            if copies > mean and copies - mean - copies * math.log(copies / mean) < math.log(1e-3):
+                found.add(words)
+    return found
+
+
 def one_pass(texts):
-    seen, cleaned = set(), {}
+    seen, cleaned, boilerplate = set(), {}, beyond_chance(texts)
     for doc_id, text in texts.items():
         left, removed = "", []
         for line in re.finditer(r"[^\n]*\n?", text):
             words = tuple(line[0].casefold().split())
-            if len(words) >= 5 and words in seen:
+            if (len(words) >= 5 or words in boilerplate) and words in seen:
                 removed.append(line.span())
             else:
                 left += line[0]
@@ -49,6 +64,21 @@ def with_passages(texts, size):
     return cleaned
 
 
+@pytest.mark.parametrize(("unit", "gap", "passage_words"), [("line", "\n", 50), ("paragraph", "\n\n", None)])
+def test_short_footers_go_and_chance_repeats_stay(spark, unit, gap, passage_words):
+    # The footers are made up for the test. Many lines end in "the.", so it may well stand alone now and then.
+    footers = gap.join(["All rights reserved.", "Back to the top", "Advertisement", "* * *"])
+    bodies = [f"{prose(number, 20)} the.{gap}" + f"the.{gap}" * (number % 30 == 0) for number in range(300)]
+    rows = [(number, body + footers) for number, body in enumerate(bodies)]
+    found = by_id(remove_repeated_units(frame(spark, rows), unit, passage_words=passage_words))
+    assert [found[number].text for number in range(300)] == [rows[0][1], *bodies[1:]]
+
+
+def test_a_short_line_does_not_explain_its_own_copies_and_blank_lines_stay(spark):
+    found = by_id(remove_repeated_units(frame(spark, [(number, "menu\n \n") for number in range(20)])))
+    assert [found[number].text for number in range(20)] == ["menu\n \n"] + [" \n"] * 19
+
+
 def test_passages_within_lines_go_and_shorter_ones_stay(spark, tiny_batches):
     passage = prose(2000, 50)
     rewrapped, shorter = passage.upper().replace(" ", "\n", 20), passage.partition(" ")[2]
