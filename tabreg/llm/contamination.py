@@ -9,12 +9,14 @@ keeps its seeds. Texts are never shuffled.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _WIDE_SEPARATORS = (re.compile(rb"\xc2[\x80-\xbf]"), re.compile(rb"\xe2\x80[\x80-\xbf]"))
 _MATCHES = "doc_id long, item_id long, score long, similarity double"
 _ABSENT, _PADDING = -1, -2
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,13 @@ class LeakRule:
     """What counts as a copy. An alignment scores 2 per equal word and -1 per replaced or skipped one.
 
     A passage copies an item if it reaches ``min_similarity`` of the item's full score, or the score of
-    ``sure_words`` words in a row; but never below that of ``min_words`` words, which could be chance.
+    ``sure_words`` words in a row. Fewer than ``min_words`` equal words could be chance, so they suffice only
+    if they are too rare to meet more than ``max_chance_copies`` times in the whole corpus. A shorter item
+    whose words together are not that rare can't be told from ordinary text; a warning counts such items.
 
     An n-gram of ``seed_words`` words is a seed if its words would meet by chance at most ``max_chance``
     of the time and the items hold it at most ``max_uses`` times. The rarer half of an item's always are.
+    Items too short to keep such an n-gram through an edit have shorter seeds.
     """
 
     seed_words: int = 3
@@ -56,10 +62,26 @@ class LeakRule:
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    max_chance_copies: float = 1e-3
 
-    def least_score(self, item_words: np.ndarray) -> np.ndarray:
-        """The score that makes a passage a copy of items of these lengths."""
-        return MATCH * np.maximum(self.min_words, np.minimum(self.min_similarity * item_words, self.sure_words))
+    def telling_words(self, shares: np.ndarray, corpus_words: int) -> int:
+        """How many equal words rule out chance, even the commonest, for an item whose words have these shares."""
+        meetings = float(corpus_words)
+        for count, share in enumerate(sorted(shares.tolist(), reverse=True)[: self.min_words - 1], 1):
+            meetings *= share
+            if math.comb(len(shares), count) * meetings <= self.max_chance_copies:
+                return count
+        return self.min_words
+
+    def least_score(self, item_words: np.ndarray, telling: np.ndarray) -> np.ndarray:
+        """The score that makes a passage a copy of items of these lengths and ``telling_words``."""
+        # One point less still takes as many equal words, and allows for an edit between them.
+        floor = MATCH * telling - (telling < np.minimum(item_words, self.min_words))
+        return np.maximum(floor, MATCH * np.minimum(self.min_similarity * item_words, self.sure_words))
+
+    def seed_size(self, item_words: np.ndarray, telling: np.ndarray) -> np.ndarray:
+        """The words in each item's seeds: at most the whole item, or half of it if an edited copy counts."""
+        return np.clip(np.where(telling < item_words, item_words // 2, item_words), 1, self.seed_words)
 
 
 def _words(texts: Sequence[bytes]) -> Words:
@@ -94,8 +116,8 @@ class _Items:
         self.n_distinct = len(distinct)
         self.numbers = HashTable(distinct, np.arange(len(distinct)), _ABSENT)
 
-    def word_shares(self, texts: DataFrame) -> np.ndarray:
-        """The share of all words of ``texts`` that each numbered word makes up."""
+    def word_shares(self, texts: DataFrame) -> tuple[np.ndarray, int]:
+        """The share of all words of ``texts`` that each numbered word makes up, and how many those are."""
         numbers, size = self.numbers, self.n_distinct + 1
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,26 +129,37 @@ class _Items:
         totals = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").sum("n").toArrow()
         counts = np.zeros(size)
         counts[totals[0].to_numpy()] = totals[1].to_numpy()
-        return counts[1:] / max(1, counts.sum())
+        return counts[1:] / max(1, counts.sum()), int(counts.sum())
 
 
 class _SeedIndex:
     """The seeds of a block of items, sorted by their hash, with the item and position of each."""
 
-    def __init__(self, items: _Items, shares: np.ndarray, rule: LeakRule) -> None:
-        self.items, self.rule = items, rule
-        counts = np.maximum(items.lengths - rule.seed_words + 1, 0)
+    def __init__(self, items: _Items, shares: np.ndarray, corpus_words: int, rule: LeakRule) -> None:
+        self.items, shares = items, shares[items.words]
+        telling = np.array([rule.telling_words(shares[a:b], corpus_words) for a, b in pairwise(items.offsets)], int)
+        self.least_score, sizes = rule.least_score(items.lengths, telling), rule.seed_size(items.lengths, telling)
+        findable = telling <= items.lengths
+        self.n_too_common = np.count_nonzero(items.lengths[~findable])
+
+        counts = (items.lengths - sizes + 1) * findable
         item, at = np.repeat(np.arange(len(counts)), counts), ranges(items.offsets[:-1], counts)
-        chance = np.prod([shares[items.words[at + step]] for step in range(rule.seed_words)], axis=0)
-        item, at, chance = (values[chance > 0] for values in (item, at, chance))
-        grams = hash_grams(items.hashes, rule.seed_words)[at]
+        chance, grams = np.zeros(len(at)), np.zeros(len(at), np.uint64)
+        self.sizes = sorted({rule.seed_words, *sizes[findable].tolist()})
+        for size in self.sizes:
+            some = sizes[item] == size
+            chance[some] = np.prod([shares[at[some] + step] for step in range(size)], axis=0)
+            grams[some] = hash_grams(items.hashes, size)[at[some]]
+        item, at, chance, grams = (values[chance > 0] for values in (item, at, chance, grams))
         _, gram, uses = np.unique(grams, return_inverse=True, return_counts=True)
         widespread = uses[gram] > rule.max_uses
 
         counts = np.bincount(item, minlength=len(counts))
         rank = np.empty(len(item), np.int64)
         rank[np.lexsort((chance, widespread, item))] = ranges(0, counts)
-        seeds = np.flatnonzero((2 * rank < counts[item]) | ((chance <= rule.max_chance) & ~widespread))
+        # One edit breaks as many n-grams as each has words, so an item keeps more seeds than that.
+        rarest = (2 * rank < counts[item]) | (rank <= sizes[item])
+        seeds = np.flatnonzero(rarest | ((chance <= rule.max_chance) & ~widespread))
         seeds = seeds[np.argsort(grams[seeds])]
         firsts = np.flatnonzero(starts_run(grams[seeds]))
         self.numbers = HashTable(grams[seeds[firsts]], np.arange(len(firsts)), _ABSENT)
@@ -146,7 +179,7 @@ class _SeedIndex:
 
             pairs = np.flatnonzero(starts_run(doc) | starts_run(item))
             score = np.maximum.reduceat(score, pairs)
-            copied = score >= self.rule.least_score(length[pairs])
+            copied = score >= self.least_score[item[pairs]]
             pairs, score = pairs[copied], score[copied]
             ids = rows["doc_id"].take(doc[pairs]), self.items.ids[item[pairs]]
             columns = [*ids, score, score / (MATCH * length[pairs])]
@@ -154,14 +187,18 @@ class _SeedIndex:
 
     def _candidates(self, words: Words) -> np.ndarray:
         """The sorted, distinct triples of document, item and band: where a copy would start, in item lengths."""
-        number = self.numbers.get(hash_grams(words.hashes, self.rule.seed_words))
+        return np.unique(np.concatenate([self._hits(words, size) for size in self.sizes]), axis=0).T
+
+    def _hits(self, words: Words, size: int) -> np.ndarray:
+        """A row of document, item and band for each occurrence of a seed of ``size`` words."""
+        number = self.numbers.get(hash_grams(words.hashes, size))
         at = np.flatnonzero(number != _ABSENT)
         doc = np.searchsorted(words.offsets, at, side="right") - 1
         first = self.bounds[number[at]]
-        counts = (self.bounds[number[at] + 1] - first) * (at + self.rule.seed_words <= words.offsets[doc + 1])
+        counts = (self.bounds[number[at] + 1] - first) * (at + size <= words.offsets[doc + 1])
         seed, doc, at = ranges(first, counts), np.repeat(doc, counts), np.repeat(at, counts)
         band = (at - words.offsets[doc] - self.position[seed]) // self.items.lengths[self.item[seed]]
-        return np.unique(np.stack([doc, self.item[seed], band], axis=1), axis=0).T
+        return np.stack([doc, self.item[seed], band], axis=1)
 
     def _scores(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Align the passages with their items, in matrices of bounded size, the longest items first."""
@@ -224,6 +261,8 @@ def _leaks_in(texts: DataFrame, benchmark: DataFrame, rule: LeakRule, block_byte
     for number in range(blocks):
         block = wanted.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == number).toArrow()
         items = _Items(block["doc_id"].to_numpy(), block["text"].to_pylist())
-        index = _SeedIndex(items, items.word_shares(texts), rule)
+        index = _SeedIndex(items, *items.word_shares(texts), rule)
+        if index.n_too_common:
+            _LOG.warning("%d benchmark items are too short and common to be told from chance", index.n_too_common)
         found.append(stored(texts.mapInArrow(index.search, _MATCHES)))
     return reduce(DataFrame.union, found)

@@ -55,6 +55,20 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark):
     assert len(expected) == 6 * len(items)
 
 
+def test_short_items_are_found_unless_their_words_meet_by_chance(spark, caplog):
+    items = {size: [f"rare{size}x{place}" for place in range(size)] for size in range(2, 10)}
+    copies = [(size, item, 2 * size) for size, item in items.items()]
+    for size in range(4, 10):
+        copies += [(size, [*items[size][:at], "um", *items[size][at + 1 :]], 2 * size - 3) for at in range(1, size - 1)]
+    common = "so it was, is it so, and it is so"
+    rows = [(seed, f"{prose(seed, 200)} {' '.join(copy)} {common}") for seed, (_, copy, _) in enumerate(copies)]
+    rows += [(100, "rare2x0"), (101, "rare2x1"), (102, " ".join(reversed(items[7])))]
+    benchmark = small_table(spark, [(0, "It is so."), *((size, " ".join(item)) for size, item in items.items())], ITEMS)
+    expected = [(doc_id, size, score, score / (2 * size)) for doc_id, (size, _, score) in enumerate(copies)]
+    assert sorted(find_leaks(frame(spark, rows), benchmark).collect()) == expected
+    assert "1 benchmark items are too short and common" in caplog.text
+
+
 def test_odd_rows_odd_items_and_a_mass_leak(spark):
     leaked = prose(3000, 20)
     rows = ODD_ROWS + [(doc_id, leaked) for doc_id in range(100, 400)]
@@ -62,7 +76,7 @@ def test_odd_rows_odd_items_and_a_mass_leak(spark):
     items += [(7, leaked), (6, leaked), (6, leaked)]
     found = by_id(flag_contaminated(frame(spark, rows), small_table(spark, items, ITEMS)))
     assert found.keys() == documents(rows).keys()
-    assert {doc_id for doc_id, row in found.items() if row.contaminated} == {10, *range(100, 400)}
+    assert {doc_id for doc_id, row in found.items() if row.contaminated} == {8, 9, 10, *range(100, 400)}
     assert (found[100], found[1]) == ((100, True, 2, 6, 40, 1.0), (1, False, 0, None, 0, 0.0))
 
 
