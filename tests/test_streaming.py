@@ -213,3 +213,15 @@ def test_latest_rows_ignore_the_order_and_repeats_of_loads_and_survive_failure(s
     with pytest.raises(Exception, match="damaged load"):
         table.merge(damaged)
     assert_rows(table.read(), [*newer, older[-1]])
+
+
+def test_a_summary_is_published_and_resumed_when_no_join_is_broadcast(spark, feed, uncoalesced):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        for rows in deliveries()[::2]:
+            feed.deliver(rows)
+            result = keep_numeric_summary(once_per_key(feed.stream(), "id", COLUMNS), ["label"], feed.destination)
+            assert_rows(result.finish(), numeric_summary(feed.so_far(), ["label"]))
+    finally:
+        spark.conf.unset(setting)
