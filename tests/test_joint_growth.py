@@ -30,6 +30,21 @@ def test_counts_are_independent_poisson_draws():
     assert np.abs(np.corrcoef(counts[:, :10].T) - np.eye(10)).max() < 0.01
 
 
+def test_counts_that_are_drawn_at_once_are_independent():
+    totals = bootstrap_counts([2], 2_000_000, 4).sum(axis=1, dtype=int)
+    expected = np.array([len(totals) * 4**total / math.e**4 / math.factorial(total) for total in range(17)])
+    assert (np.abs(np.bincount(totals)[:17] - expected) < 4 * np.sqrt(expected)).all()
+
+
+def test_the_rows_of_a_node_lie_in_few_tasks_of_even_size(spark, monkeypatch):
+    monkeypatch.setattr(joint_growth, "_MAX_ROWS_PER_TASK", 500)
+    grid, located = fit_grid(all_training(noisy_rows(spark, 4000)), 5)
+    rows = joint_growth._lay_out(grid, located, 4000).collect()
+    assert list(Counter(row.part for row in rows).values()) == pytest.approx([500] * 8, rel=0.2)
+    assert len({(row.part, *row.features) for row in rows}) < 16 + 8
+    assert joint_growth._lay_out(grid, located.repartition(3), 4000).collect() == rows
+
+
 def test_slices_ignore_the_earlier_batches():
     rows = pa.record_batch({"n": range(10)})
     slices = in_slices([rows[:1], rows[1:9], rows[9:9], rows[9:]], 4)
