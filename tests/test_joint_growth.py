@@ -1,6 +1,7 @@
 """Trees that are grown together are those that each bootstrap sample gives by itself."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,20 @@ def test_the_rows_of_a_node_lie_in_few_tasks_of_even_size(spark, monkeypatch):
     assert joint_growth._lay_out(grid, located.repartition(3), 4000).collect() == rows
 
 
+def test_a_node_that_no_other_tree_has_is_summed_without_spelling_out_each_rows_terms():
+    rng = np.random.default_rng(1)
+    counts, flags, labels = rng.poisson(size=(1, 512)), rng.random((512, 200)) < 0.5, rng.normal(size=512)
+    terms, sums = np.column_stack([flags, flags * labels[:, None], labels**2]), np.ones((1, 401))
+    tracemalloc.start()
+    try:
+        joint_growth._add_rows(sums, counts.astype(float), flags, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sums == pytest.approx(1 + counts @ terms)
+    assert peak < 0.6 * terms.nbytes
+
+
 def test_slices_ignore_the_earlier_batches():
     rows = pa.record_batch({"n": range(10)})
     slices = in_slices([rows[:1], rows[1:9], rows[9:9], rows[9:]], 4)
