duplicate_audit: shuffle a digest of each row instead of the row

Symptom: duplicate_audit shuffled 199 MB to count the rows of 59 MB of Parquet.
Evidence: It grouped on every column. Nearly all rows are distinct, so combining before the shuffle removed little: bill_feed alone wrote 100 MB for 1,034,131 of 1,051,862 rows.
Fix: audit_duplicates groups on one SHA-256 digest of a row's numbers, times and full texts, as the streams do; lists and structs are still compared as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 365 s, shuffle 2.03 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1181 -> 1074 s, shuffle 12.18 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 410 -> 341 s, shuffle 2.02 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabreg.errors import InvalidRowsError
 from tabreg.functions.columns import column, names_where, quoted
+from tabreg.functions.digests import is_plain, row_digest
 from tabreg.functions.validity import all_missing, all_valid, fields_of, is_invalid
 from tabreg.operators.levels import look_up
 from tabreg.sources.snapshots import SnapshotStore
@@ -23,9 +24,11 @@ from tabreg.sources.storage import checkpointed
 AUDIT_COUNTS = ("rows_before", "distinct_before", "rows_after", "distinct_after")
 
 _COPIES = "_tabreg_copies"
+_DIGEST = "_tabreg_digest"
 _EMPTY = "_tabreg_empty"
 _ID = "_tabreg_id"
 _REPEATED = "_tabreg_repeated"
+_WAS_EMPTY = "_tabreg_was_empty"
 
 
 def drop_duplicate_rows(table: DataFrame) -> DataFrame:
@@ -72,8 +75,15 @@ def audit_tally(tally: DataFrame) -> DataFrame:
 
 
 def audit_duplicates(table: DataFrame) -> DataFrame:
-    """One row with the exact numbers of rows and of distinct rows before and after cleaning."""
-    return audit_tally(tally_rows(table))
+    """One row with the exact numbers of rows and of distinct rows before and after cleaning.
+
+    Counting needs no values, so a row's plain columns are shuffled as one SHA-256 digest, however many
+    and long they are. Other columns, such as lists and structs, are compared as they are.
+    """
+    plain = [field for field in table.schema if is_plain(field)]
+    others = [column(field.name) for field in table.schema if not is_plain(field)]
+    digested = table.select(row_digest(plain).alias(_DIGEST), *others, all_missing(table).alias(_WAS_EMPTY))
+    return audit_tally(tally_rows(digested).withColumn(_EMPTY, F.col(_WAS_EMPTY)))
 
 
 def find_conflicts(table: DataFrame, id_column: str) -> DataFrame:

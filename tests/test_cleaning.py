@@ -1,5 +1,6 @@
 """Repeated, empty, conflicting and invalid rows."""
 
+import re
 from math import inf, nan
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tabreg import InvalidRowsError
 from tabreg.functions.columns import small_table
 from tabreg.operators.cleaning import audit_duplicates, clean, find_conflicts, quarantine_invalid
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 SCHEMA = "id int, `the plan` string, `usage.gb` double"
 KEPT = [(1, "a", 0.0), (1, "A", 0.0), (2, None, nan), (2, None, None), (3, "b", inf), (None, "", None)]
@@ -29,6 +30,41 @@ def test_audit(table):
     assert_rows(audit_duplicates(table.limit(0)), [(0, 0, 0, 0)])
 
 
+def test_audit_shuffles_one_digest_in_place_of_the_plain_columns(table):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(audit_duplicates(table)))
+    assert shuffled
+    assert not [name for name in table.columns for columns in shuffled if f"{name}#" in columns]
+
+
+# The malformed text among these values is made up for the test.
+@pytest.mark.parametrize(
+    ("values", "n_distinct", "n_kept"),
+    [
+        (["NULL", "''", "'null'", "'a'", "'A'", "'a '", "string(x'ff')", "string(x'fe')"], 8, 7),
+        (["repeat('a', 30000) || 'b'", "repeat('a', 30000) || 'c'"], 2, 2),
+        (["'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE"], 1, 1),
+        (["NULL", "double('nan')", "0d", "-0d", "double('inf')", "double('-inf')", "0.3d", "0.1d + 0.2d"], 7, 5),
+        (["NULL", "float('nan')", "0f", "-0f", "1f", "1.0000001f"], 5, 3),
+        (["12345678901234567890BD", "12345678901234567891BD"], 2, 2),
+        (["NULL", "true", "false"], 3, 2),
+        (["date'0001-01-01'", "date'0000-01-01'", "date'-0001-01-01'"], 3, 3),
+        (["timestamp'2024-01-01 00:00:00.000001'", "timestamp'2024-01-01 00:00:00.000002'"], 2, 2),
+        (["timestamp_ntz'2024-01-01 00:00:00.000001'", "timestamp_ntz'2024-01-01 00:00:00.000002'"], 2, 2),
+        (["NULL", "array()", "array(NULL)", "array(0d, 1d)", "array(-0d, 1d)", "array(1d, 0d)"], 5, 4),
+        (["NULL", "struct(double(NULL))", "struct(0d)", "struct(-0d)"], 3, 2),
+    ],
+)
+def test_audit_tells_the_values_of_each_type_apart(spark, values, n_distinct, n_kept):
+    table = spark.range(0, 2, 1, 2).selectExpr(f"explode(array({', '.join(values)})) AS value")
+    assert_rows(audit_duplicates(table), [(2 * len(values), n_distinct, n_kept, n_kept)])
+
+
+def test_audit_keeps_values_in_their_columns_whatever_the_id(spark):
+    texts = [("ab", "c"), ("a", "bc"), ("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), ("a", ""), (None, None)]
+    rows = [(key, *pair) for key in (1, 1, None) for pair in texts]
+    assert_rows(audit_duplicates(small_table(spark, rows, "id int, one string, other string")), [(24, 16, 15, 15)])
+
+
 def test_null_and_nan_disagree_but_exact_repeats_do_not(table):
     assert_rows(find_conflicts(table, "id"), [(1, 3, 2, "the plan"), (2, 3, 2, "usage.gb")])
 
