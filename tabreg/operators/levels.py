one_hot_encode: deduplicate the messages once instead of twice

Symptom: one_hot_encode wrote 35 MB of shuffle and read 39 MB to encode two columns of a 34 MB feed.
Evidence: Two stages each scanned the feed and shuffled the same 1,034,131 rows (15 MB), because one_hot computed its input to count the levels and again to encode the rows.
Fix: one_hot stores the columns that it needs as Parquet in the shared folder, and both passes read that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 337 s, shuffle 0.92 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.37 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 269 -> 118 MB; at 6 GB of input CPU 1407 -> 872 s, shuffle 5.35 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 2.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 478 MB; with hot keys, at 1 GB of input CPU 361 -> 296 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.36 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 269 -> 101 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.columns import as_level, as_number, column, stack_levels
-from tabreg.sources.storage import checkpointed
+from tabreg.sources.storage import checkpointed, stored
 
 LEVEL = ("column_name", "column_value")
 BROADCAST_BYTES = 32 * 2**20
@@ -84,10 +84,13 @@ def one_hot(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Da
 
     A column of k levels gives vectors of width k - 1 with a single 1 at ``hot_slot``. The rarest
     level is all zeros and has no ``hot_slot``. Null values give no row.
+
+    Counting and encoding each take a pass, so the needed columns are stored and ``table`` is computed only once.
     """
-    values = stack_levels(table, columns, keep=[column(name) for name in keep]).where("column_value IS NOT NULL")
+    rows = stored(table.select(*map(column, dict.fromkeys([*keep, *columns]))))
+    values = stack_levels(rows, columns, keep=[column(name) for name in keep]).where("column_value IS NOT NULL")
     width = F.col("n_levels") - 1
-    return look_up(values, index_levels(table, columns), LEVEL).select(
+    return look_up(values, index_levels(rows, columns), LEVEL).select(
         *map(column, keep), "column_name", width.alias("width"), F.nullif("level_index", width).alias("hot_slot")
     )
 

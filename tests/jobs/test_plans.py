@@ -27,6 +27,11 @@ def test_only_the_needed_columns_of_the_feed_are_read(spark, billing_dir, job):
     assert "account_id" in scan and "tariff" not in scan and "received_at" not in scan
 
 
+def test_messages_are_not_deduplicated_again_once_their_levels_are_counted(spark, billing_dir):
+    plan = plan_of(encoding.one_hot_encode(spark, billing_dir))
+    assert not re.search(r"hashpartitioning\(.*message_id", plan)
+
+
 def test_scoring_shuffles_only_the_test_rows_and_stays_in_the_jvm(spark, billing_dir):
     plan = plan_of(linear.linear_holdout_scores(spark, billing_dir))
     before_shuffle, _ = re.split(r"\(\d+\) Exchange", plan)

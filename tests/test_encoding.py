@@ -125,6 +125,17 @@ def test_one_hot_of_the_rarest_and_of_the_only_level(spark):
     assert_rows(one_hot(table, ["code", "brand"], ["key"]), expected)
 
 
+def test_one_hot_keeps_repeated_rows_and_null_keys(spark):
+    rows = [(1, "b"), (1, "b"), (1, ""), (None, "a"), (2, None), (None, None)]
+    table = small_table(spark, rows, "key int, `the.code` string")
+    slots = [(1, "b", 0), (1, "b", 0), (1, "", 1), (None, "a", None)]
+    expected = [(key, code, "the.code", 2, slot) for key, code, slot in slots]
+    assert_rows(one_hot(table, ["the.code"], table.columns), expected)
+    assert_rows(one_hot(table.limit(0), ["the.code"], ["key"]), [])
+    assert_rows(one_hot(table.withColumn("void", F.lit(None)), ["void"], ["key"]), [])
+    assert_rows(one_hot(table, [], ["key"]), [])
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_the_dominant_key(spark, uncoalesced):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id, 1)) AS key")
     levels = rows.where("key < 8000").groupBy("key").agg(F.count("*").alias("n_rows"), F.expr("key * 2 AS twice"))
