one_hot_encode: shuffle only the rows whose level is not broadcast

Symptom: On a 0.34 GB feed, whose levels exceed the broadcast budget, one_hot_encode wrote 757 MB of shuffle and read 812 MB.
Evidence: One stage shuffled all 20,462,430 stacked values (540 MB) into the sort-merge join, even those that the broadcast of frequent levels had already answered.
Fix: look_up can reread stored rows, so that answered ones go straight to the output and only the others are joined. one_hot uses this; other callers and the broadcast budget are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 337 s, shuffle 0.92 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.37 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 269 -> 118 MB; at 6 GB of input CPU 1407 -> 872 s, shuffle 5.35 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 2.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 478 MB; with hot keys, at 1 GB of input CPU 361 -> 296 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.36 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 269 -> 101 MB.

@@ -50,13 +50,18 @@ def index_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.selectExpr(*LEVEL, "n_rows", "CAST(position + offset AS INT) AS level_index", "n_levels")
 
 
-def look_up(rows: DataFrame, levels: DataFrame, keys: Sequence[str], budget: int = BROADCAST_BYTES) -> DataFrame:
+def look_up(
+    rows: DataFrame, levels: DataFrame, keys: Sequence[str], budget: int = BROADCAST_BYTES, reread: bool = False
+) -> DataFrame:
     """Left-join ``rows`` to ``levels``, a stored table with one row and an ``n_rows`` per key.
 
     ``levels`` is measured, and broadcast if it fits ``budget`` bytes. Otherwise a level is broadcast
     only if it takes no greater share of the budget than it has of the rows. The rows that those
     serve are scattered, while the others meet their level in a shuffle. No task then receives all
     rows of a dominant level.
+
+    With ``reread``, the rows that the broadcast serves are not shuffled at all, and a second pass picks
+    out the others. That pays if ``rows`` come straight from a stored table.
     """
     keys = list(keys)
     found = [name for name in levels.columns if name not in (*keys, "n_rows")]
@@ -67,6 +72,12 @@ def look_up(rows: DataFrame, levels: DataFrame, keys: Sequence[str], budget: int
 
     frequent = levels.where(row_bytes / budget <= F.col("n_rows") / all_rows)
     served = rows.join(F.broadcast(frequent.select(*keys, F.struct(*found).alias("_frequent"))), keys, "left")
+    if reread:
+        kept = list(map(column, rows.columns))
+        done = served.where("_frequent IS NOT NULL").select(*kept, "_frequent.*")
+        others = served.where("_frequent IS NULL").join(levels.drop("n_rows").hint("merge"), keys, "left")
+        return done.union(others.select(*kept, *map(column, found)))
+
     scatter = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, rows.columns)), F.lit(_SALTS))
     salted = served.withColumn("_salt", F.when(F.col("_frequent").isNull(), 0).otherwise(scatter))
     # The salt must not be a literal, or Spark turns it into a filter and drops it from the shuffle key.
@@ -90,7 +101,7 @@ def one_hot(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Da
     rows = stored(table.select(*map(column, dict.fromkeys([*keep, *columns]))))
     values = stack_levels(rows, columns, keep=[column(name) for name in keep]).where("column_value IS NOT NULL")
     width = F.col("n_levels") - 1
-    return look_up(values, index_levels(rows, columns), LEVEL).select(
+    return look_up(values, index_levels(rows, columns), LEVEL, reread=True).select(
         *map(column, keep), "column_name", width.alias("width"), F.nullif("level_index", width).alias("hot_slot")
     )
 

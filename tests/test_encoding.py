@@ -1,6 +1,8 @@
 """Level numbers, labels and feature vectors."""
 
+import re
 from collections import Counter
+from functools import partial
 from math import inf, nan
 
 import pytest
@@ -13,7 +15,7 @@ from tabreg.operators import encoding
 from tabreg.operators.encoding import Encoding, fit_encoding
 from tabreg.operators.levels import index_levels, look_up, one_hot, rank_labels, with_ranked_target
 from tabreg.operators.model_tables import encode_rows, feature_layout, list_features, model_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -151,3 +153,22 @@ def test_a_dominant_level_is_spread_even_if_it_is_long_and_its_rows_are_copies(s
     tasks = Counter(task for task, length in dominant if length == 2000)
     assert tasks.total() == 3000
     assert max(tasks.values()) < 1500
+
+
+@pytest.mark.parametrize("budget", [1, 4096])
+def test_a_lookup_that_rereads_keeps_repeats_and_null_or_unknown_keys(spark, budget):
+    rows = spark.range(9000).selectExpr("id div 6 AS id", "if(id % 3 = 0, -1, nullif(id, 1)) AS key")
+    counts = F.count("*").alias("n_rows"), F.expr("if(key > 9, key * 2, NULL) AS twice")
+    levels = rows.where("key < 8000").groupBy("key").agg(*counts)
+    expected = rows.selectExpr("*", "if(key > 9 AND key < 8000, key * 2, NULL)")
+    assert_rows(look_up(rows, levels, ["key"], budget, reread=True), expected)
+
+
+def test_one_hot_with_too_many_levels_to_broadcast_shuffles_only_the_rare_ones(spark, monkeypatch):
+    table = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id, 1)) AS account", "id % 2 AS half")
+    expected = one_hot(table, ["account", "half"], ["id"]).collect()
+    monkeypatch.setattr("tabreg.operators.levels.look_up", partial(look_up, budget=4096))
+    encoded = one_hot(table, ["account", "half"], ["id"])
+    before_shuffle, _ = re.split(r"\) Exchange\nInput .*\bid#", plan_of(encoded))
+    assert "Condition : isnull(_frequent" in before_shuffle
+    assert_rows(encoded, expected)
