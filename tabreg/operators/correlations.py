@@ -8,7 +8,7 @@ a huge scale costs precision.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from tabreg.functions.columns import as_number, small_table
 
 ship_with_tasks(__name__)
 
+# Each pair being summed holds several working copies of its two columns.
+_PAIRS_AT_ONCE = 4
+
 _SIDES = ("a", "b")
 _FIGURES = [f"{figure}_{side}" for side in _SIDES for figure in ("low", "high", "mean")] + ["aa", "bb", "ab"]
 _SUMMARY_SCHEMA = "a long, b long, n long, " + ", ".join(f"{name} double" for name in _FIGURES)
@@ -59,13 +62,19 @@ def _summarize_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         values = chunk["row"].flatten().to_numpy(False).reshape(len(chunk), -1).T.copy() / 2
         finite = np.isfinite(values)
         for a in range(len(values) - 1):
-            b = a + 1 + np.flatnonzero((finite[a] & finite[a + 1 :]).any(axis=1))
-            used = finite[a] & finite[b]
-            *figures_a, x = _standardize(np.broadcast_to(values[a], used.shape), used)
-            *figures_b, y = _standardize(values[b], used)
-            products = np.vecdot(x, x), np.vecdot(y, y), np.vecdot(x, y)
-            summary = [np.full(len(b), a), b, used.sum(axis=1), *figures_a, *figures_b, *products]
-            yield pa.record_batch(summary, [*_SIDES, "n", *_FIGURES])
+            partners = a + 1 + np.flatnonzero((finite[a] & finite[a + 1 :]).any(axis=1))
+            if summaries := [_summarize_pairs(values, finite, a, list(b)) for b in batched(partners, _PAIRS_AT_ONCE)]:
+                yield pa.concat_batches(summaries)
+
+
+def _summarize_pairs(values: np.ndarray, finite: np.ndarray, a: int, b: list[int]) -> pa.RecordBatch:
+    """The summaries of column ``a`` with each of the columns ``b``."""
+    used = finite[a] & finite[b]
+    *figures_a, x = _standardize(np.broadcast_to(values[a], used.shape), used)
+    *figures_b, y = _standardize(values[b], used)
+    products = np.vecdot(x, x), np.vecdot(y, y), np.vecdot(x, y)
+    summary = [np.full(len(b), a), b, used.sum(axis=1), *figures_a, *figures_b, *products]
+    return pa.record_batch(summary, [*_SIDES, "n", *_FIGURES])
 
 
 def _standardize(values: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, ...]:

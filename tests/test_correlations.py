@@ -1,10 +1,12 @@
 """Pairwise correlations against NumPy, and where floating point is awkward."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from tabreg.operators.correlations import pairwise_correlations
+from tabreg.operators.correlations import _summarize_task, pairwise_correlations
 from tabreg.queries.profiling import predictor_correlations
 from tests import brute_force as plain
 from tests.comparing import assert_rows
@@ -36,3 +38,16 @@ def test_offsets_scales_and_partitions_change_nothing(spark):
     ]
     assert_rows(pairwise_correlations(table, table.columns), expected, 1e-12)
     assert_rows(pairwise_correlations(table.limit(0), ["far", "huge"]), [("far", "huge", 0, None)])
+
+
+def test_a_task_holds_few_copies_of_a_wide_chunk():
+    values = np.random.default_rng(0).random((5000, 60))
+    chunk = pa.record_batch({"row": list(values)})
+    tracemalloc.start()
+    try:
+        n_pairs = sum(map(len, _summarize_task([chunk])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_pairs == 60 * 59 // 2
+    assert peak < 3 * values.nbytes
