@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tabreg.queries import cleaning, encoding, evaluation, linear, profiling
+from tabreg.queries.tables import read
 from tests.comparing import plan_of
 
 
@@ -32,6 +33,12 @@ def test_messages_are_not_deduplicated_again_once_their_levels_are_counted(spark
     assert not re.search(r"hashpartitioning\(.*message_id", plan)
 
 
+def test_the_panel_is_shuffled_with_its_columns_in_order_and_nothing_else(spark, billing_dir):
+    plan = plan_of(profiling.predictor_correlations(spark, billing_dir))
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*avgbill.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == read(spark, billing_dir, "usage_panel").columns
+
+
 def test_scoring_shuffles_only_the_test_rows_and_stays_in_the_jvm(spark, billing_dir):
     plan = plan_of(linear.linear_holdout_scores(spark, billing_dir))
     before_shuffle, _ = re.split(r"\(\d+\) Exchange", plan)

@@ -25,6 +25,21 @@ def test_cleaning_keeps_partly_filled_rows_and_is_idempotent(table):
     assert_rows(clean(clean(table)), KEPT)
 
 
+def test_cleaning_keeps_the_schema_and_compares_nested_values(table):
+    nested = table.selectExpr("id AS count", "array(`usage.gb`) AS list", "struct(`the plan`) AS details")
+    assert clean(nested).schema == nested.schema
+    assert sorted(map(repr, clean(nested).collect())) == sorted(map(repr, nested.distinct().collect()))
+    assert clean(table.limit(0)).count() == clean(table.select()).count() == 0
+
+
+def test_a_cleaned_stream_can_be_appended_to_a_table(spark, table, tmp_path):
+    source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
+    table.where("id > 1 OR id IS NULL").write.parquet(source)
+    writer = clean(spark.readStream.schema(table.schema).parquet(source)).writeStream.trigger(availableNow=True)
+    writer.start(output, checkpointLocation=state).awaitTermination()
+    assert_rows(spark.read.parquet(output), KEPT[2:])
+
+
 def test_audit(table):
     assert_rows(audit_duplicates(table), [(12, 8, 6, 6)])
     assert_rows(audit_duplicates(table.limit(0)), [(0, 0, 0, 0)])
